@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators import lake, parse, quality, runs
+from feedlake.operators import lake, metrics, parse, quality, runs
 from feedlake.session import configure
 from feedlake.sources.landed import Landed
 
@@ -218,3 +218,57 @@ def validation_report(spark: SparkSession, base: str) -> DataFrame:
     landed = _landed(spark, base)
     pages = effective_pages(landed).persist()
     return quality.validation_report(pages, effective_records(pages), landed.attempts)
+
+
+# --- requests and stage events -----------------------------------------------------
+
+
+def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    return metrics.request_outcomes(landed.attempts, landed.responses)
+
+
+def request_stats(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.request_stats(_landed(spark, base).attempts)
+
+
+def request_log(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.request_log(all_pages(_landed(spark, base)))
+
+
+def latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.latency_quantiles(_landed(spark, base).attempts)
+
+
+def slug_collision_check(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    return metrics.slug_collisions(landed.run_requests, landed.responses)
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    distinct = runs.distinct_responses(landed.responses.select(*runs.RESPONSE_KEY, "landed_at"))
+    return metrics.late_arrivals(distinct, landed.run_manifests)
+
+
+def source_run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.source_run_metrics(_landed(spark, base).stage_events)
+
+
+def failure_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.failure_ledger(_landed(spark, base).stage_events)
+
+
+def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    return metrics.run_summary(landed.run_requests, metrics.source_run_metrics(landed.stage_events))
+
+
+def run_history(spark: SparkSession, base: str) -> DataFrame:
+    return metrics.run_history(metrics.source_run_metrics(_landed(spark, base).stage_events))
+
+
+def stuck_runs(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    distinct = runs.distinct_responses(landed.responses.select(*runs.RESPONSE_KEY, "landed_at"))
+    return metrics.stuck_runs(distinct, landed.run_manifests, landed.stage_events)
