@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators import lake, metrics, parse, quality, runs
+from feedlake.operators import changes, lake, metrics, parse, quality, runs, state, sweep
+from feedlake.plans import ingest
+from feedlake.plans.context import RunHistory
 from feedlake.session import configure
 from feedlake.sources.landed import Landed
 
@@ -272,3 +274,58 @@ def stuck_runs(spark: SparkSession, base: str) -> DataFrame:
     landed = _landed(spark, base)
     distinct = runs.distinct_responses(landed.responses.select(*runs.RESPONSE_KEY, "landed_at"))
     return metrics.stuck_runs(distinct, landed.run_manifests, landed.stage_events)
+
+
+# --- change detection, sweeps and state ---------------------------------------------
+
+
+def snapshot_change(spark: SparkSession, base: str) -> DataFrame:
+    return changes.snapshot_change(RunHistory(_landed(spark, base)).facts)
+
+
+def validator_change(spark: SparkSession, base: str) -> DataFrame:
+    return changes.validator_change(RunHistory(_landed(spark, base)).facts)
+
+
+def multi_feed_change(spark: SparkSession, base: str) -> DataFrame:
+    h = RunHistory(_landed(spark, base))
+    return changes.multi_feed_change(h.pages, h.facts)
+
+
+def watermark_cut(spark: SparkSession, base: str) -> DataFrame:
+    return sweep.watermark_cut(RunHistory(_landed(spark, base)).sweeps)
+
+
+def sweep_advance(spark: SparkSession, base: str) -> DataFrame:
+    return sweep.sweep_advance(RunHistory(_landed(spark, base)).sweeps)
+
+
+def state_commit(spark: SparkSession, base: str) -> DataFrame:
+    return RunHistory(_landed(spark, base)).commits
+
+
+def current_state(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    h = RunHistory(landed)
+    return state.current_state(landed.sources, h.commits, landed.stage_events)
+
+
+def state_overview(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    h = RunHistory(landed)
+    current = state.current_state(landed.sources, h.commits, landed.stage_events)
+    return state.state_overview(
+        landed.sources,
+        current,
+        sweep.final_sweep_state(h.sweeps, h.facts),
+        changes.last_validators(h.facts),
+        changes.last_applied_snapshot(h.facts),
+        changes.applied_feed_state(h.pages, h.facts),
+        h.facts.select("source").distinct(),
+    )
+
+
+def extraction_summary(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landed(spark, base)
+    h = RunHistory(landed)
+    return ingest.extraction_summary(h, metrics.request_stats(landed.attempts))

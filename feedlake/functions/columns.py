@@ -42,6 +42,11 @@ def sha256_hex(col: Column | str) -> Column:
     return F.sha2(F.col(col) if isinstance(col, str) else col, 256)
 
 
+def body_hash(df) -> Column:
+    """SHA-256 of each response body, reusing a precomputed ``body_hash`` column."""
+    return F.col("body_hash") if "body_hash" in df.columns else sha256_hex("body")
+
+
 def run_slug(col: Column | str) -> Column:
     """Storage slug of a run ID: runs of unsafe characters become one ``_``."""
     c = F.col(col) if isinstance(col, str) else col

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import sha256_hex, sorted_codes
+from feedlake.functions.columns import body_hash, sorted_codes
 from feedlake.operators.parse import page_record_count
 from feedlake.operators.runs import TRY
 
@@ -32,7 +32,7 @@ def archive_reconcile(pages: DataFrame, attempts: DataFrame) -> DataFrame:
     per_try = pages.groupBy(*TRY).agg(
         F.countDistinct("seq").alias("responses"),
         F.count_if(F.col("status") != 200).alias("_non_200"),
-        F.count_if(sha256_hex("body") != F.col("body_sha256")).alias("_mismatch"),
+        F.count_if(body_hash(pages) != F.col("body_sha256")).alias("_mismatch"),
     )
     joined = per_try.join(accepted_requests(attempts), TRY, "left").withColumn(
         "expected", F.coalesce("expected", F.lit(0)).cast("bigint")
