@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.operators import changes, lake, metrics, parse, quality, runs, state, sweep
+from feedlake.functions.columns import LINEAGE_COLUMNS
+from feedlake.operators import changes, lake, metrics, parse, quality, runs, schema, state, sweep
 from feedlake.plans import ingest
 from feedlake.plans.context import RunHistory
-from feedlake.session import configure
+from feedlake.session import configure, fresh_dir
+from feedlake.sources import archive, bronze
 from feedlake.sources.landed import Landed
 
 DEFAULT_SOURCE = "himalayas"
@@ -329,3 +331,200 @@ def extraction_summary(spark: SparkSession, base: str) -> DataFrame:
     landed = _landed(spark, base)
     h = RunHistory(landed)
     return ingest.extraction_summary(h, metrics.request_stats(landed.attempts))
+
+
+# --- loading, archives and the written lake ------------------------------------------
+
+
+def _lake(spark: SparkSession, purpose: str) -> str:
+    return fresh_dir(spark, purpose)
+
+
+def bronze_build(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze records of every loadable run; also written as typed tables per source."""
+    h = RunHistory(_landed(spark, base))
+    records = ingest.bronze_build(h).persist()
+    bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, _lake(spark, "bronze-build"))
+    return records.select(*lake.RECORD_COLUMNS)
+
+
+def bronze_write(spark: SparkSession, base: str) -> DataFrame:
+    """Write loadable runs as zstd Parquet per source, date and run slug; list what was written."""
+    h = RunHistory(_landed(spark, base))
+    records = ingest.bronze_build(h).persist()
+    path = _lake(spark, "bronze-write")
+    bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
+    per_run = records.groupBy(
+        F.col("_source").alias("source"),
+        F.col("_pipeline_run_id").alias("pipeline_run_id"),
+        F.col("_ingestion_date").alias("ingestion_date"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    return per_run.select("source", "pipeline_run_id", "ingestion_date", bronze.records_key().alias("records_key"), "rows")
+
+
+def write_verify(spark: SparkSession, base: str) -> DataFrame:
+    """Write loadable runs, read them back and compare row counts and digests."""
+    h = RunHistory(_landed(spark, base))
+    records = ingest.bronze_build(h).persist()
+    path = _lake(spark, "write-verify")
+    bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
+    return bronze.verify(records.select(*LINEAGE_COLUMNS), bronze.read_bronze_lineage(spark, path))
+
+
+def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Process every landed, uncommitted run into a fresh lake and return the outcomes."""
+    landed = _landed(spark, base)
+    path = _lake(spark, "lake")
+    pass_id = ingest.incremental_pass(spark, landed, path)
+    return ingest.pass_outcomes(spark, path, pass_id)
+
+
+def manifest_build(spark: SparkSession, base: str) -> DataFrame:
+    """Manifests written by one incremental pass (one per verified, loaded run)."""
+    landed = _landed(spark, base)
+    path = _lake(spark, "lake")
+    ingest.incremental_pass(spark, landed, path)
+    return bronze.read_table(spark, path, "manifests", bronze.MANIFEST_SCHEMA)
+
+
+def idempotent_load(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: load, skip_committed, skip_not_modified or skip_invalid; loads what it says."""
+    landed = _landed(spark, base)
+    h = RunHistory(landed)
+    actions = ingest.load_actions(h, ingest.extraction_summary(h, metrics.request_stats(landed.attempts))).persist()
+    to_load = actions.where(F.col("action") == "load").select(*runs.TRY)
+    records = ingest.bronze_build(h, to_load)
+    bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), landed.sources, _lake(spark, "load"))
+    return actions
+
+
+def history_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild a fresh lake from the landed responses alone and report each source's final state."""
+    landed = EmptyCommits(_landed(spark, base))
+    path = _lake(spark, "replay")
+    pass_id = ingest.incremental_pass(spark, landed, path)
+    outcomes = ingest.pass_outcomes(spark, path, pass_id)
+    h = RunHistory(landed)
+    return ingest.replay_summary(landed.sources, outcomes, h)
+
+
+def archive_write(spark: SparkSession, base: str) -> DataFrame:
+    """Archive every landed response as gzip JSON Lines and return the archive lines."""
+    landed = _landed(spark, base)
+    lines = archive.archive_lines(runs.distinct_responses(landed.responses)).persist()
+    archive.write_archive(lines, _lake(spark, "archive"))
+    return lines.select(
+        "source", "pipeline_run_id", "ingestion_date", "try_number", "seq", "context",
+        F.col("response.status").alias("status"), F.col("response.fetched_at").alias("fetched_at"),
+        "body_encoding", F.col("body").alias("body_text"), F.col("response.body_bytes").alias("body_bytes"),
+        F.col("response.body_sha256").alias("body_sha256"),
+    )
+
+
+def _written_archive(spark: SparkSession, landed: Landed) -> str:
+    path = _lake(spark, "archive")
+    archive.write_archive(archive.archive_lines(runs.distinct_responses(landed.responses)), path)
+    return path
+
+
+def archive_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Write the archive, read it back to exact bytes and check every body's hash and length."""
+    landed = _landed(spark, base)
+    path = _written_archive(spark, landed)
+    return archive.archive_scan(archive.read_archive(spark, path))
+
+
+def rebuild_from_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Bronze records rebuilt from the written archive instead of the responses table."""
+    landed = _landed(spark, base)
+    path = _written_archive(spark, landed)
+    replayed = ArchivedResponses(landed, archive.responses_from_archive(archive.read_archive(spark, path)))
+    return ingest.bronze_build(RunHistory(replayed)).select(*lake.RECORD_COLUMNS)
+
+
+def response_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Unusable responses with their reason; also written as a table by source and date."""
+    landed = _landed(spark, base)
+    rows = ingest.quarantine(all_pages(landed)).persist()
+    path = _lake(spark, "quarantine")
+    bronze.append_new(rows, path, "quarantine", ingest.QUARANTINE_SCHEMA, ingest.QUARANTINE_KEYS,
+                      ["source", "ingestion_date"])
+    return rows
+
+
+def custom_source(spark: SparkSession, base: str) -> DataFrame:
+    """Per source seen in responses: whether it is configured and enabled, and its record count."""
+    landed = _landed(spark, base)
+    seen = landed.responses.select("source").distinct()
+    dim = landed.sources.select("source", "enabled", "shape")
+    records = effective_records(effective_pages(landed)).groupBy("source").agg(F.count(F.lit(1)).alias("_n"))
+    out = seen.join(dim, "source", "left").join(records, "source", "left")
+    known = F.col("shape").isNotNull()
+    accepted = known & F.coalesce("enabled", F.lit(False))
+    return out.select(
+        "source",
+        known.alias("known"),
+        "enabled",
+        "shape",
+        accepted.alias("accepted"),
+        F.when(accepted, F.coalesce("_n", F.lit(0))).cast("bigint").alias("records"),
+    )
+
+
+# --- provider field types -------------------------------------------------------------
+
+
+def _record_frame(records: DataFrame) -> DataFrame:
+    return records.select("source", "pipeline_run_id", "record")
+
+
+def stabilize_types(spark: SparkSession, base: str) -> DataFrame:
+    records = effective_records(effective_pages(_landed(spark, base)))
+    return schema.stabilize_types(_record_frame(records))
+
+
+def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    h = RunHistory(_landed(spark, base))
+    types = schema.stabilize_types(_record_frame(h.records))
+    return schema.schema_drift_report(types, h.facts.select("source", "pipeline_run_id", "first_fetched_at"))
+
+
+def widen_records(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Lineage plus one typed column per provider field of one source's effective runs."""
+    landed = _landed(spark, base)
+    pages = effective_pages(landed).where(F.col("source") == source)
+    records = parse.lineage(effective_records(pages))
+    types = schema.source_field_types(records.select(F.col("_source").alias("source"), "record"))
+    struct = schema.source_schemas(spark, types).get(source)
+    return schema.widen(records, struct) if struct is not None else parse.lineage_only(records)
+
+
+def schema_drift_union(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """All committed runs of one source as one table, drifting fields cast to a common type."""
+    committed = _committed(_landed(spark, base), source)
+    types = schema.source_field_types(committed.select(F.col("_source").alias("source"), "record"))
+    struct = schema.source_schemas(spark, types).get(source)
+    return schema.widen(committed, struct) if struct is not None else committed.select(*LINEAGE_COLUMNS)
+
+
+class EmptyCommits(Landed):
+    """The landed tables with no commit markers, for rebuilding a lake from scratch."""
+
+    def __init__(self, landed: Landed):
+        super().__init__(landed.spark, landed.base)
+
+    @property
+    def run_manifests(self) -> DataFrame:
+        return self.spark.createDataFrame([], super().run_manifests.schema)
+
+
+class ArchivedResponses(Landed):
+    """The landed tables with responses replaced by those read back from an archive."""
+
+    def __init__(self, landed: Landed, responses: DataFrame):
+        super().__init__(landed.spark, landed.base)
+        self._responses = responses
+
+    @property
+    def responses(self) -> DataFrame:
+        return self._responses
