@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.columns import LINEAGE_COLUMNS
 from feedlake.operators import changes, lake, metrics, parse, quality, runs, schema, state, sweep
-from feedlake.plans import ingest
+from feedlake.plans import ingest, sql
+from feedlake.streaming import jobs
 from feedlake.plans.context import RunHistory
-from feedlake.session import configure, fresh_dir
+from feedlake.session import configure, fresh_dir, materialize
 from feedlake.sources import archive, bronze
 from feedlake.sources.landed import Landed
 
@@ -343,7 +344,7 @@ def _lake(spark: SparkSession, purpose: str) -> str:
 def bronze_build(spark: SparkSession, base: str) -> DataFrame:
     """Bronze records of every loadable run; also written as typed tables per source."""
     h = RunHistory(_landed(spark, base))
-    records = ingest.bronze_build(h).persist()
+    records = materialize(ingest.bronze_build(h))
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, _lake(spark, "bronze-build"))
     return records.select(*lake.RECORD_COLUMNS)
 
@@ -351,7 +352,7 @@ def bronze_build(spark: SparkSession, base: str) -> DataFrame:
 def bronze_write(spark: SparkSession, base: str) -> DataFrame:
     """Write loadable runs as zstd Parquet per source, date and run slug; list what was written."""
     h = RunHistory(_landed(spark, base))
-    records = ingest.bronze_build(h).persist()
+    records = materialize(ingest.bronze_build(h))
     path = _lake(spark, "bronze-write")
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
     per_run = records.groupBy(
@@ -365,7 +366,7 @@ def bronze_write(spark: SparkSession, base: str) -> DataFrame:
 def write_verify(spark: SparkSession, base: str) -> DataFrame:
     """Write loadable runs, read them back and compare row counts and digests."""
     h = RunHistory(_landed(spark, base))
-    records = ingest.bronze_build(h).persist()
+    records = materialize(ingest.bronze_build(h))
     path = _lake(spark, "write-verify")
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
     return bronze.verify(records.select(*LINEAGE_COLUMNS), bronze.read_bronze_lineage(spark, path))
@@ -438,7 +439,7 @@ def rebuild_from_archive(spark: SparkSession, base: str) -> DataFrame:
     """Bronze records rebuilt from the written archive instead of the responses table."""
     landed = _landed(spark, base)
     path = _written_archive(spark, landed)
-    replayed = ArchivedResponses(landed, archive.responses_from_archive(archive.read_archive(spark, path)))
+    replayed = ingest.ReplacedResponses(landed, archive.responses_from_archive(archive.read_archive(spark, path)))
     return ingest.bronze_build(RunHistory(replayed)).select(*lake.RECORD_COLUMNS)
 
 
@@ -518,13 +519,41 @@ class EmptyCommits(Landed):
         return self.spark.createDataFrame([], super().run_manifests.schema)
 
 
-class ArchivedResponses(Landed):
-    """The landed tables with responses replaced by those read back from an archive."""
+# --- streaming and SQL ------------------------------------------------------------------
 
-    def __init__(self, landed: Landed, responses: DataFrame):
-        super().__init__(landed.spark, landed.base)
-        self._responses = responses
 
-    @property
-    def responses(self) -> DataFrame:
-        return self._responses
+def rate_limit_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Attempts per source and hour by outcome, read as a stream with a checkpoint."""
+    folder = _lake(spark, "rate-limits")
+    return jobs.rate_limit_windows(spark, _landed(spark, base), f"{folder}/windows", f"{folder}/checkpoint")
+
+
+def streaming_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Per-run metrics maintained over the stage event log read as a stream."""
+    folder = _lake(spark, "stream-metrics")
+    m = jobs.stream_metrics(spark, _landed(spark, base), folder, f"{folder}/checkpoint")
+    return m.select(
+        "source", "pipeline_run_id", "status", "stage", "try_number", "updated_at", "records_written",
+        "error_type", "events",
+    )
+
+
+def streaming_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Incremental ingest driven by responses read as a stream, with a checkpoint."""
+    folder = _lake(spark, "stream-lake")
+    return jobs.stream_ingest(spark, _landed(spark, base), folder, f"{folder}/checkpoint")
+
+
+def lake_sql(spark: SparkSession, base: str, query: str = sql.DEFAULT_SQL) -> DataFrame:
+    """Register the lake's views and run SQL over them (default: records per source)."""
+    _ensure_checkpoints(spark)
+    return sql.lake_sql(spark, _landed(spark, base), query)
+
+
+def ops_views(spark: SparkSession, base: str) -> DataFrame:
+    """Register manifests, metrics, run summaries and state as views; list them."""
+    return sql.ops_views(spark, _landed(spark, base))
+
+
+def _ensure_checkpoints(spark: SparkSession) -> None:
+    fresh_dir(spark, "views")

@@ -45,7 +45,7 @@ def retry_after_seconds(value: Column, requested_at: Column) -> Column:
     )
 
 
-def request_outcomes(attempts: DataFrame, responses: DataFrame) -> DataFrame:
+def request_outcomes(attempts: DataFrame, responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     conditional = (
         responses.select(*RESPONSE_KEY, conditional_request().alias("conditional"))
         .groupBy(*RESPONSE_KEY)
@@ -67,6 +67,7 @@ def request_outcomes(attempts: DataFrame, responses: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         seconds.cast("double").alias("retry_after_seconds"),
         outcome.isin("transient", "rate_limited", "deferred").alias("retryable"),
+        *keep,
     )
 
 

@@ -3,21 +3,22 @@
 ``RunHistory`` builds, lazily and at most once per job, the frames most
 queries share: the gated pages of every run's effective try (bodies replaced
 by their hash once parsed), their records, the validation report, the change
-decisions and the cursor sweeps. Frames used by several consumers are
-persisted so the Python parse runs once per body.
+decisions and the cursor sweeps. Each is checkpointed to the shared folder
+when first used, so the Python parse runs once per body, later plans stay
+short, and a lost executor does not force a recomputation.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import sha256_hex
 from feedlake.operators import changes, parse, quality, runs, state, sweep
 from feedlake.operators.runs import TRY
+from feedlake.session import materialize
 from feedlake.sources.landed import Landed
 
 RECORD_KEEP = ("ingestion_date", "fetched_at", "url", "context", "shape", "required_fields")
@@ -36,7 +37,7 @@ class RunHistory:
         """Gated pages of each run's effective try; the body is kept only as its hash."""
         effective = runs.effective_responses(self.distinct)
         gated = parse.gate_pages(parse.with_shape(effective, self.landed.sources))
-        return gated.withColumn("body_hash", sha256_hex("body")).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(gated.withColumn("body_hash", sha256_hex("body")).drop("body"))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -45,26 +46,26 @@ class RunHistory:
     @cached_property
     def validation(self) -> DataFrame:
         report = quality.validation_report(self.pages, self.records, self.landed.attempts)
-        return report.persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(report)
 
     @cached_property
     def facts(self) -> DataFrame:
         f = changes.run_facts(self.pages, self.validation, self.landed.run_requests)
-        return f.persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(f)
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return changes.decisions(self.pages, self.facts).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(changes.decisions(self.pages, self.facts))
 
     @cached_property
     def sweeps(self) -> DataFrame:
         s = sweep.sweeps(self.pages, self.facts, self.landed.sources)
-        return s.persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(s)
 
     @cached_property
     def commits(self) -> DataFrame:
         reads = state.read_times(self.landed.run_manifests, self.distinct)
-        return state.state_commit(reads).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(state.state_commit(reads))
 
     def kept_pages(self) -> DataFrame:
         """Pages a run actually uses: for cursor feeds only those up to the sweep's stop."""

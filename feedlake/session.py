@@ -57,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/rdd")
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -70,3 +72,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a frame to the shared checkpoint folder and continue from the copy.
+
+    This cuts the logical plan (later actions do not re-plan or recompute the
+    lineage) and keeps the data safe if executors are lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -8,6 +8,8 @@ log of earlier processing and the ``run_manifests`` commit markers.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("sources", "run_requests", "responses", "attempts", "stage_events", "run_manifests")
@@ -23,6 +25,14 @@ class Landed:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.base}/{name}.parquet")
 
+    def stream(self, name: str, files_per_batch: int = 1) -> DataFrame:
+        """The table read as a stream of files (a folder, or the single file itself)."""
+        schema = self.table(name).schema
+        path = f"{self.base}/{name}.parquet"
+        if not os.path.isdir(path):
+            path = f"{self.base}/{name}.parque[t]"
+        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
     @property
     def sources(self) -> DataFrame:
         return self.table("sources")
