@@ -78,7 +78,7 @@ def request_stats(attempts: DataFrame) -> DataFrame:
         attempts.groupBy(*TRY, key.alias("k"))
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*TRY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("k", "n"))).alias("status_counts"))
+        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("k", "n")))).alias("status_counts"))
     )
     totals = attempts.groupBy(*TRY).agg(
         F.count(F.lit(1)).alias("requests_made"),
@@ -166,7 +166,7 @@ def source_run_metrics(events: DataFrame) -> DataFrame:
     ev = distinct_events(events)
     nonrunning = F.when(F.col("status") != "running", F.col("event_id"))
     aggs = [
-        F.first("ingestion_date").alias("ingestion_date"),
+        F.min("ingestion_date").alias("ingestion_date"),
         F.max_by("stage", "event_id").alias("stage"),
         F.max_by("try_number", "event_id").alias("try_number"),
         F.max_by("status", "event_id").alias("_last_status"),
