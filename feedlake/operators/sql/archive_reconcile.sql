@@ -33,7 +33,7 @@ coded AS (
                CASE WHEN responses <> expected THEN 'archive_count_mismatch' END,
                CASE WHEN responses = expected AND non_200 > 0 THEN 'http_status' END,
                CASE WHEN responses = expected AND mismatch > 0 THEN 'checksum_mismatch' END
-           ], x -> x IS NOT NULL)) AS errors
+           ], lambda x: x IS NOT NULL)) AS errors
     FROM joined
 )
 SELECT source, pipeline_run_id, try_number, responses, expected,

@@ -2,7 +2,7 @@
 WITH conditional AS (
     SELECT source, pipeline_run_id, try_number, seq,
            bool_or(len(list_filter(map_keys(request_headers),
-                                   k -> lower(k) IN ('if-none-match', 'if-modified-since'))) > 0) AS conditional
+                                   lambda k: lower(k) IN ('if-none-match', 'if-modified-since'))) > 0) AS conditional
     FROM responses GROUP BY ALL
 ),
 parsed AS (

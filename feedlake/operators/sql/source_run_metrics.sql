@@ -7,8 +7,8 @@ folded AS (
            arg_max(try_number, event_id) AS try_number,
            arg_max(status, event_id) AS last_status,
            arg_max(status, CASE WHEN status <> 'running' THEN event_id END) AS last_final,
-           arg_min(at, event_id) AS started_at,
-           arg_max(at, event_id) AS updated_at,
+           arg_min("at", event_id) AS started_at,
+           arg_max("at", event_id) AS updated_at,
            count(*) AS events,
            arg_max({'v': json_extract_string(fields, '$.requests_made')}, CASE WHEN json_exists(fields, '$.requests_made') THEN event_id END).v AS requests_made,
            arg_max({'v': json_extract_string(fields, '$.pages_fetched')}, CASE WHEN json_exists(fields, '$.pages_fetched') THEN event_id END).v AS pages_fetched,
