@@ -24,6 +24,11 @@ SWEEP_SCHEMA = (
     "watermark_before long, cursor_before string, high_mark_before long"
 )
 COMPLETE = ("watermark_reached", "end_of_feed")
+# Sweep settings used when a cursor feed leaves them unset: look back 48 hours
+# on a first sweep, re-read one hour of overlap, stop after 200 pages.
+DEFAULT_LOOKBACK_HOURS = 48
+DEFAULT_OVERLAP_SECONDS = 3600
+DEFAULT_MAX_PAGES = 200
 
 
 def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> DataFrame:
@@ -61,11 +66,15 @@ def _sweep_fold(rows: Iterator[tuple]) -> Iterator[tuple]:
         watermark, cursor, high_mark = states.get(head.source, (None, None, None))
         full_refresh = bool(head.full_refresh)
         if watermark is None or full_refresh:
-            used = _int(head.first_fetched_epoch) - int(head.initial_lookback_hours) * 3600
+            lookback = _int(head.initial_lookback_hours)
+            lookback = DEFAULT_LOOKBACK_HOURS if lookback is None else lookback
+            used = _int(head.first_fetched_epoch) - lookback * 3600
         else:
             used = watermark
-        stop_below = used - int(head.overlap_seconds)
+        overlap = _int(head.overlap_seconds)
+        stop_below = used - (DEFAULT_OVERLAP_SECONDS if overlap is None else overlap)
         max_pages = _int(head.max_pages)
+        max_pages = DEFAULT_MAX_PAGES if max_pages is None else max_pages
         kept, reason = 0, None
         for page in pages:
             kept += 1
