@@ -257,7 +257,10 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return metrics.source_run_metrics(_landed(spark, base).stage_events)
+    """Per-run metrics folded from the stage event log, upserted into a metrics table."""
+    m = materialize(metrics.source_run_metrics(_landed(spark, base).stage_events))
+    bronze.upsert(m, _lake(spark, "metrics"), "metrics", runs.RUN, ["source"])
+    return m
 
 
 def failure_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -265,8 +268,11 @@ def failure_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per run ID across its sources; written one row per run ID, replacing earlier summaries."""
     landed = _landed(spark, base)
-    return metrics.run_summary(landed.run_requests, metrics.source_run_metrics(landed.stage_events))
+    summary = materialize(metrics.run_summary(landed.run_requests, metrics.source_run_metrics(landed.stage_events)))
+    bronze.upsert(summary, _lake(spark, "runs"), "runs", ["pipeline_run_id"], ["ingestion_date"])
+    return summary
 
 
 def run_history(spark: SparkSession, base: str) -> DataFrame:
@@ -304,7 +310,16 @@ def sweep_advance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_commit(spark: SparkSession, base: str) -> DataFrame:
-    return RunHistory(_landed(spark, base)).commits
+    """Commit outcomes in commit order; appended to a state log, latest state upserted per source."""
+    commits = RunHistory(_landed(spark, base)).commits
+    path = _lake(spark, "state")
+    bronze.append_new(commits, path, "state_log", commits.schema, runs.RUN)
+    latest = commits.groupBy("source").agg(
+        F.max_by(F.struct("pipeline_run_id", "committed_at", "version_after"),
+                 F.struct("committed_at", "pipeline_run_id")).alias("s")
+    ).select("source", "s.pipeline_run_id", "s.committed_at", F.col("s.version_after").alias("version"))
+    bronze.upsert(latest, path, "state", ["source"], ["source"])
+    return commits
 
 
 def current_state(spark: SparkSession, base: str) -> DataFrame:

@@ -184,3 +184,32 @@ def append_new(df: DataFrame, lake: str, name: str, schema: T.StructType, keys:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_path(lake, name))
+
+
+def upsert(df: DataFrame, lake: str, name: str, keys: list[str], partition_by: list[str]) -> None:
+    """Insert or replace rows by key in a partitioned Parquet table.
+
+    Only partitions that receive rows are rewritten: their old rows minus
+    the replaced keys, plus the new rows. The merged rows are checkpointed
+    first, so the overwrite never reads the files it replaces.
+    """
+    from feedlake.session import materialize
+
+    spark = df.sparkSession
+    path = table_path(lake, name)
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    merged = df
+    if existing is not None:
+        touched = df.select(*partition_by).distinct()
+        kept = existing.join(touched, partition_by, "left_semi").join(df.select(*keys), keys, "left_anti")
+        merged = materialize(kept.unionByName(df.select(*existing.columns)))
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
