@@ -32,15 +32,21 @@ def _landed(spark: SparkSession, base: str) -> Landed:
     return Landed(spark, base)
 
 
-def effective_pages(landed: Landed) -> DataFrame:
-    """Gated pages of every run's effective try."""
-    distinct = runs.distinct_responses(landed.responses)
+def effective_pages(landed: Landed, source: str | None = None) -> DataFrame:
+    """Gated pages of every run's effective try (optionally of one source)."""
+    responses = landed.responses
+    if source is not None:
+        responses = responses.where(F.col("source") == source)
+    distinct = runs.distinct_responses(responses)
     return parse.gate_pages(parse.with_shape(runs.effective_responses(distinct), landed.sources))
 
 
-def all_pages(landed: Landed) -> DataFrame:
-    """Gated pages of every landed try, repeats removed."""
-    return parse.gate_pages(parse.with_shape(runs.distinct_responses(landed.responses), landed.sources))
+def all_pages(landed: Landed, shape: str | None = None) -> DataFrame:
+    """Gated pages of every landed try, repeats removed (optionally of one feed shape)."""
+    shaped = parse.with_shape(runs.distinct_responses(landed.responses), landed.sources)
+    if shape is not None:
+        shaped = shaped.where(F.col("shape") == shape)
+    return parse.gate_pages(shaped)
 
 
 def effective_records(pages: DataFrame) -> DataFrame:
@@ -49,8 +55,8 @@ def effective_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def _committed(landed: Landed, source: str | None = None) -> DataFrame:
-    return lake.committed_records(landed.responses, landed.run_manifests, landed.sources, source)
+def _committed(landed: Landed, source: str | None = None, **narrow) -> DataFrame:
+    return lake.committed_records(landed.responses, landed.run_manifests, landed.sources, source, **narrow)
 
 
 # --- committed lake and its reports -------------------------------------------------
@@ -80,7 +86,8 @@ def records_per_day(spark: SparkSession, base: str) -> DataFrame:
 
 def yesterday_counts(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Committed records per source on the day before ``as_of``."""
-    return lake.day_counts(lake.bronze_all(_committed(_landed(spark, base))), as_of - dt.timedelta(days=1))
+    day = as_of - dt.timedelta(days=1)
+    return lake.day_counts(lake.bronze_all(_committed(_landed(spark, base), day=day)), day)
 
 
 def provider_preview(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -98,7 +105,7 @@ def ids_in_run(spark: SparkSession, base: str, run_id: str | None = None) -> Dat
     landed = _landed(spark, base)
     if run_id is None:
         run_id = landed.run_manifests.agg(F.min("pipeline_run_id")).first()[0]
-    return lake.ids_in_run(lake.bronze_all(_committed(landed)), run_id)
+    return lake.ids_in_run(lake.bronze_all(_committed(landed, run_id=run_id)), run_id)
 
 
 def run_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -130,7 +137,7 @@ def response_gate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _explode_shape(spark: SparkSession, base: str, shape: str) -> DataFrame:
-    pages = all_pages(_landed(spark, base)).where(F.col("shape") == shape)
+    pages = all_pages(_landed(spark, base), shape)
     pages = pages.withColumn("page_records", F.size("records"))
     return parse.explode_records(
         pages, "next_cursor", "total_count", "updated_at", "job_count", "total_job_count",
@@ -508,7 +515,7 @@ def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
 def widen_records(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Lineage plus one typed column per provider field of one source's effective runs."""
     landed = _landed(spark, base)
-    pages = effective_pages(landed).where(F.col("source") == source)
+    pages = effective_pages(landed, source)
     records = parse.lineage(effective_records(pages))
     types = schema.source_field_types(records.select(F.col("_source").alias("source"), "record"))
     struct = schema.source_schemas(spark, types).get(source)

@@ -19,12 +19,26 @@ from feedlake.operators.runs import TRY
 RECORD_COLUMNS = list(LINEAGE_COLUMNS) + ["record"]
 
 
-def committed_records(responses: DataFrame, manifests: DataFrame, sources: DataFrame, source: str | None = None) -> DataFrame:
-    """Lineage rows and record text of every committed run (optionally one source)."""
-    committed = manifests.select(*TRY).distinct()
-    if source is not None:
-        committed = committed.where(F.col("source") == source)
-        responses = responses.where(F.col("source") == source)
+def committed_records(
+    responses: DataFrame,
+    manifests: DataFrame,
+    sources: DataFrame,
+    source: str | None = None,
+    day: dt.date | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Lineage rows and record text of every committed run.
+
+    ``source``, ``day`` (ingestion date) and ``run_id`` narrow the runs; they
+    are applied to both tables before anything else, so they reach the
+    Parquet scans as pushed filters and other runs' bodies are never read.
+    """
+    committed = manifests
+    for column, value in (("source", source), ("ingestion_date", day), ("pipeline_run_id", run_id)):
+        if value is not None:
+            committed = committed.where(F.col(column) == F.lit(value))
+            responses = responses.where(F.col(column) == F.lit(value))
+    committed = committed.select(*TRY).distinct()
     landed = responses.join(committed, TRY, "left_semi")
     pages = parse.gate_pages(parse.with_shape(runs.distinct_responses(landed), sources))
     records = parse.explode_records(pages, "ingestion_date", "fetched_at", "url", "context")

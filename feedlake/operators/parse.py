@@ -44,8 +44,7 @@ PAGE_COLUMNS = [f.name for f in PAGE_FIELDS]
 MAX_BROADCAST_SOURCES = 100_000
 
 
-@pandas_udf(PAGE_SCHEMA)
-def parse_pages(shape: pd.Series, body: pd.Series, id_fields: pd.Series) -> pd.DataFrame:
+def _parse_batch(shape: pd.Series, body: pd.Series, id_fields: pd.Series) -> pd.DataFrame:
     rows = []
     for s, b, f in zip(shape, body, id_fields):
         fields = [] if f is None else [x for x in f]
@@ -53,6 +52,11 @@ def parse_pages(shape: pd.Series, body: pd.Series, id_fields: pd.Series) -> pd.D
     return pd.DataFrame(rows, columns=PAGE_COLUMNS)
 
 
+# Marked non-deterministic only so the optimizer never copies the call into a
+# pushed-down filter: each body is parsed exactly once per plan.
+parse_pages = pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()
+
+
 def source_dimension(sources: DataFrame) -> DataFrame:
     """The configured feeds, broadcast when their count is within the bound."""
     dim = sources.select(

@@ -23,8 +23,7 @@ _FIELD_TYPES = T.StructType(
 _MERGED = T.StructType([T.StructField("spark_type", T.StringType()), T.StructField("as_text", T.BooleanType())])
 
 
-@pandas_udf(_FIELD_TYPES)
-def field_types(record: pd.Series) -> pd.DataFrame:
+def _field_types_batch(record: pd.Series) -> pd.DataFrame:
     fields, types = [], []
     for text in record:
         pairs = record_field_types(text) if text is not None else []
@@ -33,6 +32,9 @@ def field_types(record: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"fields": fields, "types": types})
 
 
+field_types = pandas_udf(_field_types_batch, _FIELD_TYPES).asNondeterministic()
+
+
 @pandas_udf(_MERGED)
 def merge_field_types(observed: pd.Series) -> pd.DataFrame:
     out = [merged_field_type(list(v) if v is not None else []) for v in observed]

@@ -90,7 +90,7 @@ def _sweep_fold(rows: Iterator[tuple]) -> Iterator[tuple]:
         kept_pages = pages[:kept]
         records = sum(_int(p.records) or 0 for p in kept_pages)
         run_high = next((_int(p.max_pub_date) for p in kept_pages if _int(p.max_pub_date) is not None), None)
-        if bool(head.resumed) and not full_refresh and high_mark is not None:
+        if bool(head.resumed) and high_mark is not None:
             run_high = high_mark
         complete = reason in COMPLETE
         applied = bool(head.ok)

@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import SparkSession
 
-from feedlake.session import SESSION_SETTINGS
+from feedlake.session import SESSION_SETTINGS, ship_package
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -39,6 +39,7 @@ def spark(tmp_path_factory):
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(str(scratch / "rdd"))
+    ship_package(session)
     yield session
     session.stop()
 
