@@ -227,9 +227,7 @@ def required_fields_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, base: str) -> DataFrame:
-    landed = _landed(spark, base)
-    pages = effective_pages(landed).persist()
-    return quality.validation_report(pages, effective_records(pages), landed.attempts)
+    return RunHistory(_landed(spark, base)).validation
 
 
 # --- requests and stage events -----------------------------------------------------

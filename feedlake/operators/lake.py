@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.columns import LINEAGE_COLUMNS
 from feedlake.operators import parse, runs
 from feedlake.operators.runs import TRY
+from feedlake.session import materialize
 
 RECORD_COLUMNS = list(LINEAGE_COLUMNS) + ["record"]
 
@@ -215,7 +216,7 @@ def novelty(ids: DataFrame, order: DataFrame, order_cols: list[str]) -> DataFram
     no join of IDs back to runs, so a job ID repeated in many runs never
     concentrates in one task.
     """
-    keyed = ids.join(order, ["source", "pipeline_run_id"], "inner")
+    keyed = materialize(ids.join(order, ["source", "pipeline_run_id"], "inner"))
     pos = F.struct(*[F.col(c) for c in order_cols], F.col("pipeline_run_id"))
     first = keyed.groupBy("source", "source_job_id").agg(F.min_by("pipeline_run_id", pos).alias("pipeline_run_id"))
     new = first.groupBy("source", "pipeline_run_id").agg(F.count(F.lit(1)).alias("new_records"))

@@ -154,17 +154,20 @@ def duplicate_id_check(id_facts: DataFrame) -> DataFrame:
 
 
 def required_fields_check(records: DataFrame) -> DataFrame:
-    """Per try and required field: records where the key is absent, JSON null or ``""``."""
+    """Per try and required field: records where the key is absent, JSON null or ``""``.
+
+    Every record yields one row per required field, so one aggregation gives
+    both the record count and the missing count.
+    """
     fields = F.from_json("record", "map<string,string>")
     flags = F.transform(
-        "required_fields",
+        F.array_distinct("required_fields"),
         lambda f: F.struct(f.alias("field"), (fields[f].isNull() | (fields[f] == "")).alias("missing")),
     )
     per_record = records.select(*TRY, F.explode(flags).alias("_f")).select(*TRY, "_f.field", "_f.missing")
-    counts = per_record.groupBy(*TRY, "field").agg(F.count_if("missing").alias("missing"))
-    totals = records.groupBy(*TRY, "required_fields").agg(F.count(F.lit(1)).alias("records"))
-    every = totals.select(*TRY, "records", F.explode("required_fields").alias("field")).dropDuplicates(TRY + ["field"])
-    out = every.join(counts, TRY + ["field"], "left").withColumn("missing", F.coalesce("missing", F.lit(0)))
+    out = per_record.groupBy(*TRY, "field").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("missing").alias("missing")
+    )
     ratio = F.col("missing") / F.col("records")
     return out.select(
         *TRY,
