@@ -185,3 +185,23 @@ def test_stale_commit_is_skipped(spark):
     assert [out[k]["outcome"] for k in "abc"] == ["applied", "stale_skipped", "applied"]
     assert [out[k]["version_after"] for k in "abc"] == [1, 1, 2]
     assert [out[k]["version_at_read"] for k in "abc"] == [0, 0, 1]
+
+
+def test_declared_feed_is_parsed_by_its_shape(spark):
+    from feedlake.sources.specs import SourceSpec, WithSources
+
+    spec = SourceSpec("new_feed", "counted_envelope", "https://new.example/api", ("id",), ("id", "title"))
+    rows = [response("new_feed", "r1", jobs(3))]
+    t = WithSources(Tables(spark, rows, attempts=accepted_attempts(rows)), [spec])
+    h = RunHistory(t)
+    assert h.records.count() == 3
+    assert h.validation.first()["ok"]
+
+
+def test_unknown_shape_is_rejected():
+    import pytest
+
+    from feedlake.sources.specs import SourceSpec
+
+    with pytest.raises(ValueError):
+        SourceSpec("x", "csv", "https://x.example", ("id",))
