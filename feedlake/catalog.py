@@ -128,6 +128,12 @@ def posting_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return lake.posting_lifetimes(_committed(landed), landed.run_manifests)
 
 
+def source_freshness(spark: SparkSession, base: str) -> DataFrame:
+    """Per configured feed: last commit, runs waiting for one, hours since the last commit."""
+    landed = _landed(spark, base)
+    return lake.source_freshness(landed.sources, landed.run_manifests, landed.responses)
+
+
 # --- parsing --------------------------------------------------------------------
 
 

@@ -257,3 +257,39 @@ def posting_lifetimes(records: DataFrame, manifests: DataFrame) -> DataFrame:
         F.countDistinct("pipeline_run_id").alias("runs"),
         F.count(F.lit(1)).alias("records"),
     )
+
+
+def source_freshness(sources: DataFrame, manifests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per configured feed: its last commit, and how stale it is against the newest landing.
+
+    The reference instant is the latest ``landed_at`` in the responses table,
+    so the answer depends on the data, not on the machine's clock.
+    """
+    landed = responses.groupBy("source", "pipeline_run_id").agg(F.max("landed_at").alias("_landed"))
+    now = responses.agg(F.max("landed_at")).first()[0]
+    committed = manifests.groupBy("source").agg(
+        F.count(F.lit(1)).alias("committed_runs"),
+        F.max_by("pipeline_run_id", F.struct("committed_at", "pipeline_run_id")).alias("last_committed_run_id"),
+        F.max("committed_at").alias("last_committed_at"),
+    )
+    waiting = (
+        landed.join(manifests.select("source", "pipeline_run_id"), ["source", "pipeline_run_id"], "left_anti")
+        .groupBy("source")
+        .agg(F.count(F.lit(1)).alias("uncommitted_runs"), F.max("_landed").alias("last_landed_at"))
+    )
+    out = (
+        sources.select("source", "enabled")
+        .join(committed, "source", "left")
+        .join(waiting, "source", "left")
+    )
+    hours = (F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros("last_committed_at")) / F.lit(3_600_000_000.0)
+    return out.select(
+        "source",
+        "enabled",
+        F.coalesce("committed_runs", F.lit(0)).cast("bigint").alias("committed_runs"),
+        "last_committed_run_id",
+        "last_committed_at",
+        F.coalesce("uncommitted_runs", F.lit(0)).cast("bigint").alias("uncommitted_runs"),
+        "last_landed_at",
+        F.round(hours, 3).cast("double").alias("hours_since_commit"),
+    )

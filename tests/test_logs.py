@@ -89,3 +89,27 @@ def test_archive_round_trip_is_byte_exact(spark, tmp_path):
         assert bytes(back[i + 1]["body"]) == b and back[i + 1]["checksum_ok"] and back[i + 1]["length_ok"]
     assert not back[9]["checksum_ok"]
     assert any(p.name.startswith("run=run_1_x") for p in (tmp_path / "archive" / "src=counted_feed").rglob("run=*"))
+
+
+def test_upsert_replaces_keys_in_touched_partitions_only(spark, tmp_path):
+    from feedlake.sources import bronze
+
+    lake = str(tmp_path / "lake")
+    first = spark.createDataFrame([("a", "r1", 1), ("a", "r2", 2), ("b", "r3", 3)], "source string, run string, v int")
+    bronze.upsert(first, lake, "t", ["source", "run"], ["source"])
+    second = spark.createDataFrame([("a", "r2", 20), ("a", "r4", 4)], "source string, run string, v int")
+    bronze.upsert(second, lake, "t", ["source", "run"], ["source"])
+    bronze.upsert(second, lake, "t", ["source", "run"], ["source"])
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{lake}/t").select("source", "run", "v").collect())
+    assert got == [("a", "r1", 1), ("a", "r2", 20), ("a", "r4", 4), ("b", "r3", 3)]
+
+
+def test_run_slug(spark):
+    from pyspark.sql import functions as F
+
+    from feedlake.functions.columns import run_slug
+
+    ids = ["scheduled__2026-09-25T06:00:00+00:00", "::", "a b", "_x_"]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    got = [r[0] for r in df.select(run_slug(F.col("id"))).collect()]
+    assert got == ["scheduled__2026-09-25T06_00_00_00_00", "run", "a_b", "x"]

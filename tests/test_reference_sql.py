@@ -23,6 +23,7 @@ JOBS = {
     "archive_reconcile": catalog.archive_reconcile,
     "request_outcomes": catalog.request_outcomes,
     "source_run_metrics": catalog.source_run_metrics,
+    "source_freshness": catalog.source_freshness,
 }
 
 
