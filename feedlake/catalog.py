@@ -50,6 +50,7 @@ def all_pages(landed: Landed, shape: str | None = None) -> DataFrame:
 
 
 def effective_records(pages: DataFrame) -> DataFrame:
+    """Records of the given pages with the columns lineage and the checks need."""
     return parse.explode_records(
         pages, "ingestion_date", "fetched_at", "url", "context", "shape", "required_fields"
     )
@@ -73,14 +74,17 @@ def bronze_all(spark: SparkSession, base: str) -> DataFrame:
 
 
 def records_per_source(spark: SparkSession, base: str) -> DataFrame:
+    """Committed records and exact distinct job IDs per source."""
     return lake.records_per_source(lake.bronze_all(_committed(_landed(spark, base))))
 
 
 def approx_distinct_jobs(spark: SparkSession, base: str) -> DataFrame:
+    """Committed records per source with a HyperLogLog estimate of distinct job IDs (about 1% standard error)."""
     return lake.approx_distinct_jobs(lake.bronze_all(_committed(_landed(spark, base))))
 
 
 def records_per_day(spark: SparkSession, base: str) -> DataFrame:
+    """Committed records per source and ingestion date, newest date first."""
     return lake.records_per_day(lake.bronze_all(_committed(_landed(spark, base))))
 
 
@@ -91,12 +95,14 @@ def yesterday_counts(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS
 
 
 def provider_preview(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """The first 20 committed records of a cursor feed in provider fields, publication time as a timestamp."""
     return lake.provider_preview(_committed(_landed(spark, base), source))
 
 
 def top_by_field(
     spark: SparkSession, base: str, source: str = "remoteok", field: str = "position", k: int = 10
 ) -> DataFrame:
+    """The top k committed records of a feed by one provider string field."""
     return lake.top_by_field(_committed(_landed(spark, base), source), field, k)
 
 
@@ -109,21 +115,25 @@ def ids_in_run(spark: SparkSession, base: str, run_id: str | None = None) -> Dat
 
 
 def run_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Records per committed run by ID presence and the JSON type of the ID field, to spot provider changes."""
     landed = _landed(spark, base)
     return lake.run_profile(_committed(landed), landed.sources)
 
 
 def manifest_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Where each committed run lives, its record count, and the total per ingestion date."""
     landed = _landed(spark, base)
     return lake.manifest_inventory(landed.run_manifests, lake.bronze_all(_committed(landed)))
 
 
 def new_vs_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Each committed run's distinct job IDs split into new ones and ones committed earlier for its source."""
     landed = _landed(spark, base)
     return lake.new_vs_seen(_committed(landed), landed.run_manifests)
 
 
 def posting_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    """Per job ID and source: first and last committed run, and how many runs and records held it."""
     landed = _landed(spark, base)
     return lake.posting_lifetimes(_committed(landed), landed.run_manifests)
 
@@ -138,6 +148,7 @@ def source_freshness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def response_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed response labelled ok, not_modified, format_error or schema_error, with a reason."""
     pages = all_pages(_landed(spark, base))
     return pages.select(*runs.RESPONSE_KEY, "gate", "reason")
 
@@ -152,18 +163,21 @@ def _explode_shape(spark: SparkSession, base: str, shape: str) -> DataFrame:
 
 
 def explode_cursor_pages(spark: SparkSession, base: str) -> DataFrame:
+    """One row per job of every usable cursor-paged response, with the page cursor and counters."""
     return _explode_shape(spark, base, "cursor_json").select(
         *runs.RESPONSE_KEY, "record_index", "record", "next_cursor", "total_count", "updated_at"
     )
 
 
 def explode_notice_array(spark: SparkSession, base: str) -> DataFrame:
+    """One row per job of every usable notice-led array, the leading notice dropped."""
     return _explode_shape(spark, base, "notice_array").select(
         *runs.RESPONSE_KEY, "record_index", "record", "notice_last_updated", "notice_missing"
     )
 
 
 def explode_counted_envelope(spark: SparkSession, base: str) -> DataFrame:
+    """One row per job of every usable counted envelope, flagging counts that disagree with the array."""
     df = _explode_shape(spark, base, "counted_envelope")
     mismatch = F.coalesce(F.col("job_count").isNotNull() & (F.col("job_count") != F.col("page_records")), F.lit(False))
     return df.select(
@@ -172,6 +186,7 @@ def explode_counted_envelope(spark: SparkSession, base: str) -> DataFrame:
 
 
 def explode_rss(spark: SparkSession, base: str) -> DataFrame:
+    """One row per item of every usable RSS response, the item mapped to a JSON object, with channel facts."""
     return _explode_shape(spark, base, "rss").select(
         *runs.RESPONSE_KEY,
         "record_index",
@@ -187,16 +202,19 @@ def _all_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def record_identity(spark: SparkSession, base: str) -> DataFrame:
+    """The provider job ID of every exploded record, null when it has no usable one."""
     return _all_records(spark, base).select(*runs.RESPONSE_KEY, "record_index", "source_job_id")
 
 
 def record_fingerprint(spark: SparkSession, base: str) -> DataFrame:
+    """The SHA-256 of every exploded record's canonical JSON (key order and spacing do not matter)."""
     return _all_records(spark, base).select(
         *runs.RESPONSE_KEY, "record_index", F.sha2(F.col("record"), 256).alias("record_sha256")
     )
 
 
 def lineage_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The ten lineage columns of every record of each run's effective try."""
     records = effective_records(effective_pages(_landed(spark, base)))
     return parse.lineage_only(parse.lineage(records))
 
@@ -205,34 +223,41 @@ def lineage_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def archive_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Each effective try's archived responses checked against its attempt log: count, status and body hash."""
     landed = _landed(spark, base)
     distinct = runs.effective_responses(runs.distinct_responses(landed.responses))
     return quality.archive_reconcile(distinct, landed.attempts)
 
 
 def record_count_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per effective try: responses that fail to parse and whether any records came back."""
     return quality.record_count_check(quality.page_facts(effective_pages(_landed(spark, base))))
 
 
 def empty_feed_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per effective try: whether the feed came back empty, by the rule of its shape."""
     return quality.empty_feed_check(quality.page_facts(effective_pages(_landed(spark, base))))
 
 
 def missing_identity_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per effective try: the share of records without a job ID and its level (warning, or error above 5%)."""
     records = effective_records(effective_pages(_landed(spark, base)))
     return quality.missing_identity_check(quality.record_id_facts(records))
 
 
 def duplicate_id_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per effective try: records that repeat a job ID (a warning; duplicates are kept)."""
     records = effective_records(effective_pages(_landed(spark, base)))
     return quality.duplicate_id_check(quality.record_id_facts(records))
 
 
 def required_fields_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per effective try and required field: records missing it, with the same levels as missing IDs."""
     return quality.required_fields_check(effective_records(effective_pages(_landed(spark, base))))
 
 
 def validation_report(spark: SparkSession, base: str) -> DataFrame:
+    """All checks combined per effective try; any error blocks the run from loading."""
     return RunHistory(_landed(spark, base)).validation
 
 
@@ -240,28 +265,34 @@ def validation_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Every HTTP attempt labelled accepted, rate_limited, deferred, transient or permanent, Retry-After in seconds."""
     landed = _landed(spark, base)
     return metrics.request_outcomes(landed.attempts, landed.responses)
 
 
 def request_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per try: attempts, retries, received bytes and a histogram by status or exception name."""
     return metrics.request_stats(_landed(spark, base).attempts)
 
 
 def request_log(spark: SparkSession, base: str) -> DataFrame:
+    """One audit row per landed response: URL, status, timing, size, body hash, record count, kept headers."""
     return metrics.request_log(all_pages(_landed(spark, base)))
 
 
 def latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of request latency per source."""
     return metrics.latency_quantiles(_landed(spark, base).attempts)
 
 
 def slug_collision_check(spark: SparkSession, base: str) -> DataFrame:
+    """Run IDs of one source and date that would share a storage folder."""
     landed = _landed(spark, base)
     return metrics.slug_collisions(landed.run_requests, landed.responses)
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Responses of committed runs that landed only after the commit."""
     landed = _landed(spark, base)
     distinct = runs.distinct_responses(landed.responses.select(*runs.RESPONSE_KEY, "landed_at"))
     return metrics.late_arrivals(distinct, landed.run_manifests)
@@ -275,6 +306,7 @@ def source_run_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def failure_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Every failed or retried stage with its error type, shortened message, retryability and outcome."""
     return metrics.failure_ledger(_landed(spark, base).stage_events)
 
 
@@ -287,10 +319,12 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per-run metrics, latest update first, with the number of succeeded runs."""
     return metrics.run_history(metrics.source_run_metrics(_landed(spark, base).stage_events))
 
 
 def stuck_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Landed runs whose processing started but never committed, with where they stopped."""
     landed = _landed(spark, base)
     distinct = runs.distinct_responses(landed.responses.select(*runs.RESPONSE_KEY, "landed_at"))
     return metrics.stuck_runs(distinct, landed.run_manifests, landed.stage_events)
@@ -300,23 +334,28 @@ def stuck_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_change(spark: SparkSession, base: str) -> DataFrame:
+    """Notice-array runs marked not_modified when the body equals the last applied one."""
     return changes.snapshot_change(RunHistory(_landed(spark, base)).facts)
 
 
 def validator_change(spark: SparkSession, base: str) -> DataFrame:
+    """Counted-envelope runs classified 304, unchanged or changed, with validators carried forward."""
     return changes.validator_change(RunHistory(_landed(spark, base)).facts)
 
 
 def multi_feed_change(spark: SparkSession, base: str) -> DataFrame:
+    """RSS runs with the feeds whose body changed since last applied; unchanged runs are not_modified."""
     h = RunHistory(_landed(spark, base))
     return changes.multi_feed_change(h.pages, h.facts)
 
 
 def watermark_cut(spark: SparkSession, base: str) -> DataFrame:
+    """Where each cursor sweep stops (watermark, end of feed or page cap) and which pages it keeps."""
     return sweep.watermark_cut(RunHistory(_landed(spark, base)).sweeps)
 
 
 def sweep_advance(spark: SparkSession, base: str) -> DataFrame:
+    """Each cursor source's watermark, cursor and high mark after every run."""
     return sweep.sweep_advance(RunHistory(_landed(spark, base)).sweeps)
 
 
@@ -334,12 +373,14 @@ def state_commit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_state(spark: SparkSession, base: str) -> DataFrame:
+    """The latest state of every configured source: version, last runs and last terminal error."""
     landed = _landed(spark, base)
     h = RunHistory(landed)
     return state.current_state(landed.sources, h.commits, landed.stage_events)
 
 
 def state_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Status, version, last successful run and incremental state (JSON) per configured source."""
     landed = _landed(spark, base)
     h = RunHistory(landed)
     current = state.current_state(landed.sources, h.commits, landed.stage_events)
@@ -355,6 +396,7 @@ def state_overview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extraction_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per run's effective try: fetched or not_modified, pages, records, bytes, time span and warnings."""
     landed = _landed(spark, base)
     h = RunHistory(landed)
     return ingest.extraction_summary(h, metrics.request_stats(landed.attempts))
@@ -506,11 +548,13 @@ def _record_frame(records: DataFrame) -> DataFrame:
 
 
 def stabilize_types(spark: SparkSession, base: str) -> DataFrame:
+    """One inferred Spark type per provider field and run; conflicts and unknowns become text or string."""
     records = effective_records(effective_pages(_landed(spark, base)))
     return schema.stabilize_types(_record_frame(records))
 
 
 def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per source and provider field: every type it took across runs, with the first and last run of each."""
     h = RunHistory(_landed(spark, base))
     types = schema.stabilize_types(_record_frame(h.records))
     return schema.schema_drift_report(types, h.facts.select("source", "pipeline_run_id", "first_fetched_at"))

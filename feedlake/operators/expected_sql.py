@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each ``.sql`` file in ``sql/`` computes one query straight from the landed
 tables, registered as views under their table names. The test suite runs
@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every reference query shipped."""
+def expected_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every query that has one."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

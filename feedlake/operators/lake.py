@@ -262,7 +262,7 @@ def posting_lifetimes(records: DataFrame, manifests: DataFrame) -> DataFrame:
 def source_freshness(sources: DataFrame, manifests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per configured feed: its last commit, and how stale it is against the newest landing.
 
-    The reference instant is the latest ``landed_at`` in the responses table,
+    The clock instant is the latest ``landed_at`` in the responses table,
     so the answer depends on the data, not on the machine's clock.
     """
     landed = responses.groupBy("source", "pipeline_run_id").agg(F.max("landed_at").alias("_landed"))

@@ -1,4 +1,4 @@
-"""Spark jobs against the reference SQL, run by DuckDB over the same tables."""
+"""Spark jobs against their expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from feedlake import catalog
-from feedlake.operators.oracles import reference_sql
+from feedlake.operators.expected_sql import expected_sql
 from feedlake.sources.landed import TABLES
 
 JOBS = {
@@ -53,9 +53,9 @@ def duck_rows(base, sql):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_expected_sql(spark, data_dir, name):
     base = os.path.join(data_dir, "sf0.01")
-    sql = reference_sql()[name]
+    sql = expected_sql()[name]
     cols, expected = duck_rows(base, sql)
     df = JOBS[name](spark, base)
     assert df.columns == cols
