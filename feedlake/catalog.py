@@ -616,7 +616,6 @@ def streaming_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def lake_sql(spark: SparkSession, base: str, query: str = sql.DEFAULT_SQL) -> DataFrame:
     """Register the lake's views and run SQL over them (default: records per source)."""
-    _ensure_checkpoints(spark)
     return sql.lake_sql(spark, _landed(spark, base), query)
 
 
@@ -624,6 +623,3 @@ def ops_views(spark: SparkSession, base: str) -> DataFrame:
     """Register manifests, metrics, run summaries and state as views; list them."""
     return sql.ops_views(spark, _landed(spark, base))
 
-
-def _ensure_checkpoints(spark: SparkSession) -> None:
-    fresh_dir(spark, "views")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import lake, metrics, schema, state
 from feedlake.plans.context import RunHistory
+from feedlake.session import materialize
 from feedlake.sources.landed import Landed
 
 DEFAULT_SQL = (
@@ -49,7 +50,7 @@ def ops_frames(landed: Landed) -> dict[str, DataFrame]:
 
 def register_views(spark: SparkSession, landed: Landed) -> list[str]:
     committed = lake.committed_records(landed.responses, landed.run_manifests, landed.sources)
-    committed = committed.checkpoint(eager=True)
+    committed = materialize(committed)
     committed.select(*lake.RECORD_COLUMNS).createOrReplaceTempView("bronze_records")
     lake.bronze_all(committed).createOrReplaceTempView("bronze_all")
     names = ["bronze_all"]

@@ -68,6 +68,7 @@ def local_session(app: str = "feedlake", cores: int = 8, shuffle_partitions: int
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
