@@ -10,6 +10,7 @@ inside the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,38 @@ def _landed(spark: SparkSession, base: str) -> Landed:
     return Landed(spark, base)
 
 
+_HISTORIES: dict[tuple, RunHistory] = {}
+
+
+def _fingerprint(base: str) -> tuple | None:
+    """Sizes and modification times of a local table folder's files; None elsewhere."""
+    if not os.path.isdir(base):
+        return None
+    facts = []
+    for root, _dirs, files in os.walk(base):
+        for name in sorted(files):
+            st = os.stat(os.path.join(root, name))
+            facts.append((os.path.relpath(os.path.join(root, name), base), st.st_size, st.st_mtime_ns))
+    return tuple(sorted(facts))
+
+
+def _history(landed: Landed) -> RunHistory:
+    """The per-run frames of a table folder, shared by the jobs of one application.
+
+    Jobs over the same, unchanged folder reuse the checkpointed pages,
+    checks and decisions instead of parsing every body again.
+    """
+    if type(landed) is not Landed:
+        return RunHistory(landed)
+    fingerprint = _fingerprint(landed.base)
+    if fingerprint is None:
+        return RunHistory(landed)
+    key = (landed.spark.sparkContext.applicationId, landed.base, fingerprint)
+    if key not in _HISTORIES:
+        _HISTORIES[key] = RunHistory(landed)
+    return _HISTORIES[key]
+
+
 def effective_pages(landed: Landed, source: str | None = None) -> DataFrame:
     """Gated pages of every run's effective try (optionally of one source)."""
     responses = landed.responses
@@ -258,7 +291,7 @@ def required_fields_check(spark: SparkSession, base: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, base: str) -> DataFrame:
     """All checks combined per effective try; any error blocks the run from loading."""
-    return RunHistory(_landed(spark, base)).validation
+    return _history(_landed(spark, base)).validation
 
 
 # --- requests and stage events -----------------------------------------------------
@@ -335,33 +368,33 @@ def stuck_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot_change(spark: SparkSession, base: str) -> DataFrame:
     """Notice-array runs marked not_modified when the body equals the last applied one."""
-    return changes.snapshot_change(RunHistory(_landed(spark, base)).facts)
+    return changes.snapshot_change(_history(_landed(spark, base)).facts)
 
 
 def validator_change(spark: SparkSession, base: str) -> DataFrame:
     """Counted-envelope runs classified 304, unchanged or changed, with validators carried forward."""
-    return changes.validator_change(RunHistory(_landed(spark, base)).facts)
+    return changes.validator_change(_history(_landed(spark, base)).facts)
 
 
 def multi_feed_change(spark: SparkSession, base: str) -> DataFrame:
     """RSS runs with the feeds whose body changed since last applied; unchanged runs are not_modified."""
-    h = RunHistory(_landed(spark, base))
+    h = _history(_landed(spark, base))
     return changes.multi_feed_change(h.pages, h.facts)
 
 
 def watermark_cut(spark: SparkSession, base: str) -> DataFrame:
     """Where each cursor sweep stops (watermark, end of feed or page cap) and which pages it keeps."""
-    return sweep.watermark_cut(RunHistory(_landed(spark, base)).sweeps)
+    return sweep.watermark_cut(_history(_landed(spark, base)).sweeps)
 
 
 def sweep_advance(spark: SparkSession, base: str) -> DataFrame:
     """Each cursor source's watermark, cursor and high mark after every run."""
-    return sweep.sweep_advance(RunHistory(_landed(spark, base)).sweeps)
+    return sweep.sweep_advance(_history(_landed(spark, base)).sweeps)
 
 
 def state_commit(spark: SparkSession, base: str) -> DataFrame:
     """Commit outcomes in commit order; appended to a state log, latest state upserted per source."""
-    commits = RunHistory(_landed(spark, base)).commits
+    commits = _history(_landed(spark, base)).commits
     path = _lake(spark, "state")
     bronze.append_new(commits, path, "state_log", commits.schema, runs.RUN)
     latest = commits.groupBy("source").agg(
@@ -375,14 +408,14 @@ def state_commit(spark: SparkSession, base: str) -> DataFrame:
 def current_state(spark: SparkSession, base: str) -> DataFrame:
     """The latest state of every configured source: version, last runs and last terminal error."""
     landed = _landed(spark, base)
-    h = RunHistory(landed)
+    h = _history(landed)
     return state.current_state(landed.sources, h.commits, landed.stage_events)
 
 
 def state_overview(spark: SparkSession, base: str) -> DataFrame:
     """Status, version, last successful run and incremental state (JSON) per configured source."""
     landed = _landed(spark, base)
-    h = RunHistory(landed)
+    h = _history(landed)
     current = state.current_state(landed.sources, h.commits, landed.stage_events)
     return state.state_overview(
         landed.sources,
@@ -398,7 +431,7 @@ def state_overview(spark: SparkSession, base: str) -> DataFrame:
 def extraction_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per run's effective try: fetched or not_modified, pages, records, bytes, time span and warnings."""
     landed = _landed(spark, base)
-    h = RunHistory(landed)
+    h = _history(landed)
     return ingest.extraction_summary(h, metrics.request_stats(landed.attempts))
 
 
@@ -411,7 +444,7 @@ def _lake(spark: SparkSession, purpose: str) -> str:
 
 def bronze_build(spark: SparkSession, base: str) -> DataFrame:
     """Bronze records of every loadable run; also written as typed tables per source."""
-    h = RunHistory(_landed(spark, base))
+    h = _history(_landed(spark, base))
     records = materialize(ingest.bronze_build(h))
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, _lake(spark, "bronze-build"))
     return records.select(*lake.RECORD_COLUMNS)
@@ -419,7 +452,7 @@ def bronze_build(spark: SparkSession, base: str) -> DataFrame:
 
 def bronze_write(spark: SparkSession, base: str) -> DataFrame:
     """Write loadable runs as zstd Parquet per source, date and run slug; list what was written."""
-    h = RunHistory(_landed(spark, base))
+    h = _history(_landed(spark, base))
     records = materialize(ingest.bronze_build(h))
     path = _lake(spark, "bronze-write")
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
@@ -433,7 +466,7 @@ def bronze_write(spark: SparkSession, base: str) -> DataFrame:
 
 def write_verify(spark: SparkSession, base: str) -> DataFrame:
     """Write loadable runs, read them back and compare row counts and digests."""
-    h = RunHistory(_landed(spark, base))
+    h = _history(_landed(spark, base))
     records = materialize(ingest.bronze_build(h))
     path = _lake(spark, "write-verify")
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
@@ -444,7 +477,7 @@ def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Process every landed, uncommitted run into a fresh lake and return the outcomes."""
     landed = _landed(spark, base)
     path = _lake(spark, "lake")
-    pass_id = ingest.incremental_pass(spark, landed, path)
+    pass_id = ingest.incremental_pass(spark, landed, path, history=_history(landed))
     return ingest.pass_outcomes(spark, path, pass_id)
 
 
@@ -452,14 +485,14 @@ def manifest_build(spark: SparkSession, base: str) -> DataFrame:
     """Manifests written by one incremental pass (one per verified, loaded run)."""
     landed = _landed(spark, base)
     path = _lake(spark, "lake")
-    ingest.incremental_pass(spark, landed, path)
+    ingest.incremental_pass(spark, landed, path, history=_history(landed))
     return bronze.read_table(spark, path, "manifests", bronze.MANIFEST_SCHEMA)
 
 
 def idempotent_load(spark: SparkSession, base: str) -> DataFrame:
     """Per run: load, skip_committed, skip_not_modified or skip_invalid; loads what it says."""
     landed = _landed(spark, base)
-    h = RunHistory(landed)
+    h = _history(landed)
     actions = ingest.load_actions(h, ingest.extraction_summary(h, metrics.request_stats(landed.attempts))).persist()
     to_load = actions.where(F.col("action") == "load").select(*runs.TRY)
     records = ingest.bronze_build(h, to_load)
@@ -471,9 +504,9 @@ def history_replay(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild a fresh lake from the landed responses alone and report each source's final state."""
     landed = EmptyCommits(_landed(spark, base))
     path = _lake(spark, "replay")
-    pass_id = ingest.incremental_pass(spark, landed, path)
-    outcomes = ingest.pass_outcomes(spark, path, pass_id)
     h = RunHistory(landed)
+    pass_id = ingest.incremental_pass(spark, landed, path, history=h)
+    outcomes = ingest.pass_outcomes(spark, path, pass_id)
     return ingest.replay_summary(landed.sources, outcomes, h)
 
 
@@ -555,7 +588,7 @@ def stabilize_types(spark: SparkSession, base: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
     """Per source and provider field: every type it took across runs, with the first and last run of each."""
-    h = RunHistory(_landed(spark, base))
+    h = _history(_landed(spark, base))
     types = schema.stabilize_types(_record_frame(h.records))
     return schema.schema_drift_report(types, h.facts.select("source", "pipeline_run_id", "first_fetched_at"))
 
