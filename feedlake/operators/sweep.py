@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.history import none_if_nan, ordered_fold
-from feedlake.operators.parse import page_record_count
+from feedlake.operators.parse import page_record_count, source_dimension
 from feedlake.operators.runs import TRY
 
 SWEEP_SCHEMA = (
@@ -33,7 +33,7 @@ DEFAULT_MAX_PAGES = 200
 
 def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> DataFrame:
     """One row per landed page of each cursor run's effective try, with run and source settings."""
-    settings = sources.select("source", "initial_lookback_hours", "overlap_seconds", "max_pages")
+    settings = source_dimension(sources).select("source", "initial_lookback_hours", "overlap_seconds", "max_pages")
     run_cols = facts.select(
         *TRY,
         F.unix_seconds("first_fetched_at").alias("first_fetched_epoch"),
@@ -48,7 +48,7 @@ def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> Da
         pages.where(F.col("shape") == "cursor_json")
         .select(*TRY, "seq", "min_pub_date", "max_pub_date", "next_cursor", page_record_count().alias("records"))
         .join(run_cols, TRY, "inner")
-        .join(F.broadcast(settings), "source", "inner")
+        .join(settings, "source", "inner")
     )
 
 

@@ -93,7 +93,10 @@ def write_bronze(spark: SparkSession, records: DataFrame, shapes: DataFrame, lak
     widened to DOUBLE or kept as text), so the number of write jobs stays at
     the number of shapes however many feeds are configured.
     """
-    keyed = records.join(F.broadcast(shapes.select(F.col("source").alias("_source"), "shape")), "_source", "inner")
+    from feedlake.operators.parse import source_dimension
+
+    dim = source_dimension(shapes).select(F.col("source").alias("_source"), "shape")
+    keyed = records.join(dim, "_source", "inner")
     types = schema_ops.source_field_types(keyed.select(F.col("shape").alias("source"), "record"))
     schemas = schema_ops.source_schemas(spark, types)
     for shape in sorted(schemas):
