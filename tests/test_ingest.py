@@ -18,13 +18,13 @@ from feedlake.streaming import jobs
 
 @pytest.fixture(scope="module")
 def split_tables(data_dir, tmp_path_factory):
-    """The sf0.001 tables with responses split into several files, shuffled out of landing order."""
+    """The sf0.001 tables with responses and stage events split into several files, out of order."""
     src = os.path.join(data_dir, "sf0.001")
     dst = tmp_path_factory.mktemp("landed")
     for name in TABLES:
         table = pq.read_table(os.path.join(src, f"{name}.parquet"))
-        if name == "responses":
-            folder = dst / "responses.parquet"
+        if name in ("responses", "stage_events"):
+            folder = dst / f"{name}.parquet"
             folder.mkdir()
             order = sorted(range(table.num_rows), key=lambda i: (i * 7919) % table.num_rows)
             table = table.take(order)
@@ -74,11 +74,14 @@ def test_archive_rebuild_matches_responses(spark, split_tables):
     assert rows(built) == rows(rebuilt)
 
 
-def test_stream_metrics_match_batch(spark, split_tables, tmp_path):
+def test_stream_metrics_match_batch_across_a_restart(spark, split_tables, tmp_path):
     landed = Landed(spark, split_tables)
-    streamed = jobs.stream_metrics(spark, landed, str(tmp_path / "m"), str(tmp_path / "m-cp"))
+    folder, checkpoint = str(tmp_path / "m"), str(tmp_path / "m-cp")
+    streamed = jobs.stream_metrics(spark, landed, folder, checkpoint)
     batch = catalog.source_run_metrics(spark, split_tables).select(*streamed.columns)
     assert rows(streamed) == rows(batch)
+    again = jobs.stream_metrics(spark, landed, folder, checkpoint)
+    assert rows(again) == rows(batch)
 
 
 def test_replay_versions_count_loaded_and_unchanged(spark, split_tables):
