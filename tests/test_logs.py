@@ -73,6 +73,7 @@ def test_request_outcomes_and_retry_after(spark):
 
 
 def test_archive_round_trip_is_byte_exact(spark, tmp_path):
+    # Made-up bodies for the test: invalid UTF-8, line separators, emoji, empty.
     bodies = [
         b"\xff\xfe not utf-8",
         "line sep para\u0085next".encode("utf-8"),
@@ -80,6 +81,7 @@ def test_archive_round_trip_is_byte_exact(spark, tmp_path):
         b"",
     ]
     rows = [response("counted_feed", "run:1+x", b, seq=i + 1) for i, b in enumerate(bodies)]
+    # A body whose recorded hash no longer matches, made up for the test.
     rows.append(response("counted_feed", "run:1+x", b"changed", seq=9, sha="0" * 64))
     t = Tables(spark, rows)
     path = str(tmp_path / "archive")

@@ -20,6 +20,7 @@ def jobs(n, missing=0, prefix="j"):
 
 
 def test_gate_labels_each_failure_first(spark):
+    # Made-up responses for the test, the HTML page and the broken bodies included.
     rows = [
         response("counted_feed", "r1", jobs(2), seq=1),
         response("counted_feed", "r1", "<html>oops</html>", seq=2, headers={"content-TYPE": "text/html; charset=utf-8"}),
