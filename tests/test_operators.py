@@ -206,3 +206,28 @@ def test_unknown_shape_is_rejected():
 
     with pytest.raises(ValueError):
         SourceSpec("x", "csv", "https://x.example", ("id",))
+
+
+def test_one_empty_feed_warns_and_all_empty_fail(spark):
+    hdr = {"Content-Type": "application/rss+xml"}
+    rows = [
+        response("rss_feed", "some", _rss(["a"]), seq=1, context={"feed": "design", "page": 1}, headers=hdr),
+        response("rss_feed", "some", _rss([]), seq=2, context={"feed": "product", "page": 2}, headers=hdr),
+        response("rss_feed", "none", _rss([]), seq=1, context={"feed": "design", "page": 1}, headers=hdr,
+                 fetched_at=T0 + dt.timedelta(hours=1)),
+    ]
+    t = Tables(spark, rows, attempts=accepted_attempts(rows))
+    facts = quality.page_facts(RunHistory(t).pages)
+    out = {r["pipeline_run_id"]: r for r in quality.empty_feed_check(facts).collect()}
+    assert (out["some"]["level"], out["some"]["code"], out["some"]["empty_feeds"]) == ("warning", "empty_feed", ["product"])
+    assert (out["none"]["level"], out["none"]["code"]) == ("error", "all_feeds_empty")
+
+
+def test_not_modified_only_tries_skip_the_record_count_check(spark):
+    rows = [
+        response("counted_feed", "r304", b"", status=304, request_headers={"If-None-Match": "e"}),
+        response("counted_feed", "r200", jobs(1), fetched_at=T0 + dt.timedelta(hours=1)),
+    ]
+    t = Tables(spark, rows, attempts=accepted_attempts(rows))
+    checked = {r["pipeline_run_id"] for r in quality.record_count_check(quality.page_facts(RunHistory(t).pages)).collect()}
+    assert checked == {"r200"}
