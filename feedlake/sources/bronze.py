@@ -216,3 +216,32 @@ def upsert(df: DataFrame, lake: str, name: str, keys: list[str], partition_by: l
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def committed_paths(spark: SparkSession, lake: str, source: str | None = None) -> list[str]:
+    """Partition folders of the runs that have a manifest in the lake.
+
+    Only these paths reach the driver (one per committed run), never records.
+    """
+    manifests = read_table(spark, lake, "manifests", MANIFEST_SCHEMA)
+    if source is not None:
+        manifests = manifests.where(F.col("source") == source)
+    base = bronze_path(lake)
+    folder = F.concat(
+        F.lit(base + "/source="), F.col("source"), F.lit("/ingestion_date="),
+        F.date_format("ingestion_date", "yyyy-MM-dd"), F.lit("/run_id="), run_slug("pipeline_run_id"),
+    )
+    return [r[0] for r in manifests.select(folder.alias("p")).distinct().collect()]
+
+
+def read_committed(spark: SparkSession, lake: str, source: str | None = None) -> DataFrame:
+    """Lineage columns of committed bronze records only.
+
+    Paths are chosen from the manifests before the scan, so files of
+    uncommitted (possibly torn) runs are never opened. A lake with nothing
+    committed gives an empty frame with the full lineage schema.
+    """
+    paths = committed_paths(spark, lake, source)
+    if not paths:
+        return spark.createDataFrame([], lineage_schema())
+    return spark.read.option("basePath", bronze_path(lake)).parquet(*paths).select(*LINEAGE_COLUMNS)

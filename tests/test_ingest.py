@@ -104,3 +104,17 @@ def test_cursor_records_only_on_kept_pages(spark, split_tables):
         key = (r["_source"], r["_pipeline_run_id"])
         if key in kept:
             assert r["count"] == kept[key]
+
+
+def test_committed_read_never_opens_uncommitted_files(spark, split_tables, tmp_path):
+    landed = Landed(spark, split_tables)
+    lake = str(tmp_path / "lake")
+    ingest.incremental_pass(spark, landed, lake)
+    written = bronze.read_table(spark, lake, "manifests", bronze.MANIFEST_SCHEMA)
+    expected = sum(r[0] for r in written.select("records_written").collect())
+    # A torn file in a run folder that has no manifest, made up for the test.
+    torn = tmp_path / "lake" / "bronze" / "source=ghost" / "ingestion_date=2026-09-01" / "run_id=x"
+    torn.mkdir(parents=True)
+    (torn / "part-0.parquet").write_bytes(b"PAR1 not really parquet")
+    assert bronze.read_committed(spark, lake).count() == expected
+    assert bronze.read_committed(spark, str(tmp_path / "empty")).count() == 0
