@@ -7,9 +7,8 @@ import hashlib
 import json
 
 from conftest import T0, Tables, accepted_attempts, response
-from pyspark.sql import functions as F
 
-from feedlake.operators import changes, metrics, parse, quality, runs, state
+from feedlake.operators import changes, parse, quality, runs, state
 from feedlake.plans.context import RunHistory
 
 
