@@ -47,3 +47,35 @@ def test_record_counts_per_response(spark, data_dir, shape, job):
     assert set(got) <= set(expected)
     assert all(got[k] == expected[k] for k in got)
     assert len(expected) - len(got) <= max(2, len(expected) // 20)
+
+
+def test_latency_quantiles_within_one_percent_of_rank(spark, data_dir):
+    import math
+
+    base = os.path.join(data_dir, "sf0.01")
+    values = {}
+    for source, ms in duckdb.sql(
+        f"SELECT source, elapsed_ms FROM read_parquet('{base}/attempts.parquet') WHERE elapsed_ms IS NOT NULL"
+    ).fetchall():
+        values.setdefault(source, []).append(ms)
+    out = {r["source"]: r for r in catalog.latency_quantiles(spark, base).collect()}
+    assert set(out) == set(values)
+    for source, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        assert out[source]["attempts"] == n
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            lo = min(max(math.floor((q - 0.01) * n), 1), n)
+            hi = min(max(math.ceil((q + 0.01) * n), 1), n)
+            assert xs[lo - 1] <= out[source][col] <= xs[hi - 1]
+            assert out[source][col] in xs
+
+
+def test_approx_distinct_within_five_percent(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    exact = {r["_source"]: r for r in catalog.records_per_source(spark, base).collect()}
+    approx = {r["_source"]: r for r in catalog.approx_distinct_jobs(spark, base).collect()}
+    assert set(exact) == set(approx)
+    for source, r in exact.items():
+        assert approx[source]["records"] == r["records"]
+        assert abs(approx[source]["approx_distinct_jobs"] - r["distinct_jobs"]) <= 0.05 * r["distinct_jobs"]
