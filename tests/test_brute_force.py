@@ -79,3 +79,36 @@ def test_approx_distinct_within_five_percent(spark, data_dir):
     for source, r in exact.items():
         assert approx[source]["records"] == r["records"]
         assert abs(approx[source]["approx_distinct_jobs"] - r["distinct_jobs"]) <= 0.05 * r["distinct_jobs"]
+
+
+def test_new_vs_seen_and_lifetimes_match_a_python_replay(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    manifests = {
+        (r["source"], r["pipeline_run_id"]): r["committed_at"]
+        for r in spark.read.parquet(f"{base}/run_manifests.parquet").collect()
+    }
+    ids: dict[tuple, set] = {}
+    records: dict[tuple, int] = {}
+    for r in catalog.bronze_all(spark, base).collect():
+        key = (r["_source"], r["_pipeline_run_id"])
+        if r["_source_job_id"] is not None:
+            ids.setdefault(key, set()).add(r["_source_job_id"])
+            records[(r["_source"], r["_source_job_id"])] = records.get((r["_source"], r["_source_job_id"]), 0) + 1
+    seen: dict[str, set] = {}
+    expected = {}
+    for key in sorted(manifests, key=lambda k: (manifests[k], k[1])):
+        mine = ids.get(key, set())
+        before = seen.setdefault(key[0], set())
+        expected[key] = (len(mine), len(mine - before), len(mine & before))
+        before |= mine
+    got = {
+        (r["source"], r["pipeline_run_id"]): (r["distinct_ids"], r["new_records"], r["previously_seen_records"])
+        for r in catalog.new_vs_seen(spark, base).collect()
+    }
+    assert got == expected
+    lifetimes = {(r["source"], r["source_job_id"]): r for r in catalog.posting_lifetimes(spark, base).collect()}
+    assert {k: r["records"] for k, r in lifetimes.items()} == records
+    for (source, job), r in lifetimes.items():
+        holders = [k for k in manifests if k[0] == source and job in ids.get(k, set())]
+        first = min(holders, key=lambda k: (manifests[k], k[1]))
+        assert (r["first_run_id"], r["runs"]) == (first[1], len(holders))
