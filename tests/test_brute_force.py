@@ -112,3 +112,31 @@ def test_new_vs_seen_and_lifetimes_match_a_python_replay(spark, data_dir):
         holders = [k for k in manifests if k[0] == source and job in ids.get(k, set())]
         first = min(holders, key=lambda k: (manifests[k], k[1]))
         assert (r["first_run_id"], r["runs"]) == (first[1], len(holders))
+
+
+def test_state_commit_matches_a_python_fold(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    first_fetch = {
+        (r[0], r[1], r[2]): r[3]
+        for r in duckdb.sql(
+            f"SELECT source, pipeline_run_id, try_number, min(fetched_at) FROM read_parquet('{base}/responses.parquet') GROUP BY ALL"
+        ).fetchall()
+    }
+    manifests = duckdb.sql(
+        f"SELECT source, pipeline_run_id, try_number, committed_at FROM read_parquet('{base}/run_manifests.parquet')"
+    ).fetchall()
+    expected = {}
+    applied: dict[str, list] = {}
+    for source, run, tr, committed in sorted(manifests, key=lambda m: (m[0], m[3], m[1])):
+        read = first_fetch.get((source, run, tr), committed)
+        done = applied.setdefault(source, [])
+        at_read = sum(1 for t in done if t < read)
+        outcome = "applied" if at_read == len(done) else "stale_skipped"
+        if outcome == "applied":
+            done.append(committed)
+        expected[(source, run)] = (at_read, outcome, len(done))
+    got = {
+        (r["source"], r["pipeline_run_id"]): (r["version_at_read"], r["outcome"], r["version_after"])
+        for r in catalog.state_commit(spark, base).collect()
+    }
+    assert got == expected
