@@ -140,3 +140,66 @@ def test_state_commit_matches_a_python_fold(spark, data_dir):
         for r in catalog.state_commit(spark, base).collect()
     }
     assert got == expected
+
+
+SEQ1_SQL = """
+WITH d AS (SELECT DISTINCT ON (source, pipeline_run_id, try_number, seq) * FROM read_parquet('{base}/responses.parquet')),
+e AS (SELECT *, max(try_number) OVER (PARTITION BY source, pipeline_run_id) AS eff FROM d),
+s AS (SELECT source, shape FROM read_parquet('{base}/sources.parquet')),
+f AS (SELECT source, pipeline_run_id, try_number, bool_or(coalesce(full_refresh, false)) AS fr
+      FROM read_parquet('{base}/run_requests.parquet') GROUP BY ALL)
+SELECT e.source, e.pipeline_run_id, e.try_number, e.fetched_at, sha256(e.body), e.status, coalesce(f.fr, false)
+FROM e JOIN s USING (source) LEFT JOIN f USING (source, pipeline_run_id, try_number)
+WHERE e.try_number = e.eff AND e.seq = 1 AND s.shape = '{shape}'
+"""
+
+
+def test_snapshot_change_matches_a_python_replay(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    ok = {(r["source"], r["pipeline_run_id"]): r["ok"] for r in catalog.validation_report(spark, base).collect()}
+    runs_ = duckdb.sql(SEQ1_SQL.format(base=base, shape="notice_array")).fetchall()
+    expected, last_ok = {}, {}
+    for source, run, _tr, _at, sha, _status, fr in sorted(runs_, key=lambda r: (r[0], r[3], r[1])):
+        prev = last_ok.get(source)
+        same = prev == sha and not fr
+        expected[(source, run)] = (prev, "not_modified" if same else "fetched")
+        if ok.get((source, run)):
+            last_ok[source] = sha
+    got = {
+        (r["source"], r["pipeline_run_id"]): (r["previous_sha256"], r["decision"])
+        for r in catalog.snapshot_change(spark, base).collect()
+    }
+    assert got == expected
+
+
+def test_validator_change_matches_a_python_replay(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    ok = {(r["source"], r["pipeline_run_id"]): r["ok"] for r in catalog.validation_report(spark, base).collect()}
+    headers = {
+        (r[0], r[1], r[2]): {k.lower(): v for k, v in sorted(r[3].items())}
+        for r in duckdb.sql(
+            f"SELECT source, pipeline_run_id, try_number, response_headers FROM read_parquet('{base}/responses.parquet') WHERE seq = 1"
+        ).fetchall()
+    }
+    runs_ = duckdb.sql(SEQ1_SQL.format(base=base, shape="counted_envelope")).fetchall()
+    expected, state = {}, {}
+    for source, run, tr, _at, sha, status, fr in sorted(runs_, key=lambda r: (r[0], r[3], r[1])):
+        etag, modified, held = state.get(source, (None, None, None))
+        h = headers[(source, run, tr)]
+        if status == 304:
+            decision = "not_modified"
+        elif sha == held and not fr:
+            decision = "not_modified"
+            etag = h.get("etag") or etag
+            modified = h.get("last-modified") or modified
+        else:
+            decision = "fetched"
+            if ok.get((source, run)):
+                etag, modified, held = h.get("etag"), h.get("last-modified"), sha
+        state[source] = (etag, modified, held)
+        expected[(source, run)] = (decision, etag, modified, held)
+    got = {
+        (r["source"], r["pipeline_run_id"]): (r["decision"], r["etag_after"], r["last_modified_after"], r["content_sha256_after"])
+        for r in catalog.validator_change(spark, base).collect()
+    }
+    assert got == expected
