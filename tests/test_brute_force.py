@@ -203,3 +203,37 @@ def test_validator_change_matches_a_python_replay(spark, data_dir):
         for r in catalog.validator_change(spark, base).collect()
     }
     assert got == expected
+
+
+def test_multi_feed_change_matches_a_python_replay(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    ok = {(r["source"], r["pipeline_run_id"]): r["ok"] for r in catalog.validation_report(spark, base).collect()}
+    rows = duckdb.sql(f"""
+        WITH d AS (SELECT DISTINCT ON (source, pipeline_run_id, try_number, seq) * FROM read_parquet('{base}/responses.parquet')),
+        e AS (SELECT *, max(try_number) OVER (PARTITION BY source, pipeline_run_id) AS eff,
+                     min(fetched_at) OVER (PARTITION BY source, pipeline_run_id, try_number) AS first_at FROM d),
+        s AS (SELECT source, shape FROM read_parquet('{base}/sources.parquet')),
+        f AS (SELECT source, pipeline_run_id, try_number, bool_or(coalesce(full_refresh, false)) AS fr
+              FROM read_parquet('{base}/run_requests.parquet') GROUP BY ALL)
+        SELECT e.source, e.pipeline_run_id, e.first_at, json_extract_string(e.context, '$.feed'), sha256(e.body),
+               coalesce(f.fr, false)
+        FROM e JOIN s USING (source) LEFT JOIN f USING (source, pipeline_run_id, try_number)
+        WHERE e.try_number = e.eff AND s.shape = 'rss'
+    """).fetchall()
+    runs_: dict[tuple, dict] = {}
+    for source, run, first_at, feed, sha, fr in rows:
+        r = runs_.setdefault((source, run), {"at": first_at, "feeds": {}, "fr": fr})
+        r["feeds"][feed] = sha
+    expected, applied = {}, {}
+    for (source, run), r in sorted(runs_.items(), key=lambda kv: (kv[0][0], kv[1]["at"], kv[0][1])):
+        known = applied.setdefault(source, {})
+        changed = sorted(f for f, sha in r["feeds"].items() if known.get(f) != sha)
+        decision = "not_modified" if not changed and not r["fr"] else "fetched"
+        expected[(source, run)] = (len(r["feeds"]), changed, decision)
+        if ok.get((source, run)):
+            known.update(r["feeds"])
+    got = {
+        (r["source"], r["pipeline_run_id"]): (r["feeds"], r["changed_feeds"], r["decision"])
+        for r in catalog.multi_feed_change(spark, base).collect()
+    }
+    assert got == expected
