@@ -23,7 +23,7 @@ def split_tables(data_dir, tmp_path_factory):
     dst = tmp_path_factory.mktemp("landed")
     for name in TABLES:
         table = pq.read_table(os.path.join(src, f"{name}.parquet"))
-        if name in ("responses", "stage_events"):
+        if name in ("responses", "stage_events", "attempts"):
             folder = dst / f"{name}.parquet"
             folder.mkdir()
             order = sorted(range(table.num_rows), key=lambda i: (i * 7919) % table.num_rows)
@@ -118,3 +118,21 @@ def test_committed_read_never_opens_uncommitted_files(spark, split_tables, tmp_p
     (torn / "part-0.parquet").write_bytes(b"PAR1 not really parquet")
     assert bronze.read_committed(spark, lake).count() == expected
     assert bronze.read_committed(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_rate_limit_windows_equal_batch_counts_across_a_restart(spark, split_tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    landed = Landed(spark, split_tables)
+    out, checkpoint = str(tmp_path / "w"), str(tmp_path / "w-cp")
+    streamed = jobs.rate_limit_windows(spark, landed, out, checkpoint)
+    outcomes = catalog.request_outcomes(spark, split_tables).join(
+        landed.attempts.select("attempt_id", "requested_at"), "attempt_id"
+    )
+    batch = outcomes.groupBy("source", F.date_trunc("hour", "requested_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in jobs.OUTCOMES],
+    )
+    assert rows(streamed) == rows(batch.select(*streamed.columns))
+    again = jobs.rate_limit_windows(spark, landed, out, checkpoint)
+    assert rows(again) == rows(batch.select(*streamed.columns))
