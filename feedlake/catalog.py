@@ -470,7 +470,7 @@ def write_verify(spark: SparkSession, base: str) -> DataFrame:
     records = materialize(ingest.bronze_build(h))
     path = _lake(spark, "write-verify")
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
-    return bronze.verify(records.select(*LINEAGE_COLUMNS), bronze.read_bronze_lineage(spark, path))
+    return bronze.verify(records.select(*lake.RECORD_COLUMNS), bronze.read_written(spark, path))
 
 
 def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:

@@ -164,7 +164,10 @@ def run_profile(records: DataFrame, sources: DataFrame) -> DataFrame:
         F.element_at(F.filter("id_fields", lambda f: F.array_contains(F.json_object_keys("record"), f)), 1),
     )
     v = F.try_variant_get(F.parse_json(F.col("record")), json_path(F.col("_id_field")), "variant")
-    id_type = F.when(F.col("_id_field").isNull(), F.lit("absent")).otherwise(json_type_name(v))
+    kind = json_type_name(v)
+    # A variant forgets that 1.0 was written with a fraction; the ID text keeps it.
+    written_as_fraction = (kind == "integer") & ~F.coalesce("_source_job_id", F.lit("0")).rlike("^-?[0-9]+$")
+    id_type = F.when(F.col("_id_field").isNull(), F.lit("absent")).when(written_as_fraction, "number").otherwise(kind)
     return (
         keyed.select(
             F.col("_source").alias("source"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.columns import kept_headers, run_slug, sha256_hex
 from feedlake.operators.parse import conditional_request, page_record_count
 from feedlake.operators.runs import RESPONSE_KEY, RUN, TRY
+from feedlake.session import materialize
 
 # Retry-After values above this many seconds defer the request instead of waiting.
 MAX_RETRY_AFTER_SECONDS = 120
@@ -32,11 +33,12 @@ METRIC_LABELS = ("extraction_status", "not_modified_reason", "state_commit")
 def retry_after_seconds(value: Column, requested_at: Column) -> Column:
     """``Retry-After`` as seconds: delta-seconds, or an HTTP date measured from the request."""
     trimmed = F.trim(value)
-    no_weekday = F.regexp_replace(trimmed, r"^[A-Za-z]{3,9},\s*", "")
+    no_weekday = F.regexp_replace(F.regexp_replace(trimmed, r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)[a-z]*,?\s+", ""), r"\s+", " ")
     when = F.coalesce(
         F.try_to_timestamp(no_weekday, F.lit("d MMM yyyy HH:mm:ss 'GMT'")),
         F.try_to_timestamp(no_weekday, F.lit("d MMM yyyy HH:mm:ss Z")),
         F.try_to_timestamp(no_weekday, F.lit("d-MMM-yy HH:mm:ss 'GMT'")),
+        F.try_to_timestamp(no_weekday, F.lit("MMM d HH:mm:ss yyyy")),
     )
     delta = (F.unix_micros(when) - F.unix_micros(requested_at)) / F.lit(1_000_000.0)
     return (
@@ -273,7 +275,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str) -> DataFram
     """
     spark = df.sparkSession
     n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Written once: partitioning again could draw other range bounds, which the counts would not fit.
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
     counts = ranged.groupBy("_part").count().collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):

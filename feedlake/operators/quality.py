@@ -186,6 +186,7 @@ def validation_report(pages: DataFrame, records: DataFrame, attempts: DataFrame)
     )
     facts = page_facts(pages)
     lvl, code, _ = _empty_feed_columns()
+    lvl = F.when(F.col("ok_responses") > 0, lvl)
     stage2 = facts.select(
         *TRY,
         F.col("records").cast("bigint").alias("_records"),

@@ -87,13 +87,13 @@ def source_field_types(records: DataFrame) -> DataFrame:
     return merged_types(field_signatures(records, ["source"]), ["source"])
 
 
-def source_schemas(spark: SparkSession, field_types_df: DataFrame) -> dict[str, T.StructType]:
+def source_schemas(spark: SparkSession, field_types_df: DataFrame, reserved: tuple[str, ...] = ()) -> dict[str, T.StructType]:
     """Per source, the struct of its provider fields (schema metadata only).
 
-    Fields whose names collide with lineage columns or, ignoring case, with
+    Fields whose names collide with lineage or ``reserved`` columns or, ignoring case, with
     another field are left out of the typed columns; they stay in the record text.
     """
-    lineage_lower = {c.lower() for c in LINEAGE_COLUMNS}
+    lineage_lower = {c.lower() for c in (*LINEAGE_COLUMNS, *reserved)}
     rows = field_types_df.select("source", "field", "spark_type").collect()
     by_source: dict[str, list[tuple[str, str]]] = {}
     for r in rows:

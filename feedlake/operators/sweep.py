@@ -25,10 +25,9 @@ SWEEP_SCHEMA = (
 )
 COMPLETE = ("watermark_reached", "end_of_feed")
 # Sweep settings used when a cursor feed leaves them unset: look back 48 hours
-# on a first sweep, re-read one hour of overlap, stop after 200 pages.
+# on a first sweep and re-read one hour of overlap. A feed without max_pages has no page cap.
 DEFAULT_LOOKBACK_HOURS = 48
 DEFAULT_OVERLAP_SECONDS = 3600
-DEFAULT_MAX_PAGES = 200
 
 
 def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> DataFrame:
@@ -37,6 +36,7 @@ def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> Da
     run_cols = facts.select(
         *TRY,
         F.unix_seconds("first_fetched_at").alias("first_fetched_epoch"),
+        F.unix_micros("first_fetched_at").alias("first_fetched_micros"),
         "ok",
         "full_refresh",
         (
@@ -74,7 +74,6 @@ def _sweep_fold(rows: Iterator[tuple]) -> Iterator[tuple]:
         overlap = _int(head.overlap_seconds)
         stop_below = used - (DEFAULT_OVERLAP_SECONDS if overlap is None else overlap)
         max_pages = _int(head.max_pages)
-        max_pages = DEFAULT_MAX_PAGES if max_pages is None else max_pages
         kept, reason = 0, None
         for page in pages:
             kept += 1
@@ -121,7 +120,7 @@ def sweeps(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> DataFrame:
     """Cut and state transition of every cursor run, in run order per source."""
     summaries = page_summaries(pages, facts, sources)
     return ordered_fold(
-        summaries, ["source"], ["first_fetched_epoch", "pipeline_run_id", "seq"], _sweep_fold, SWEEP_SCHEMA
+        summaries, ["source"], ["first_fetched_micros", "pipeline_run_id", "seq"], _sweep_fold, SWEEP_SCHEMA
     )
 
 

@@ -59,6 +59,11 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+# Folder columns of a written run, and the column that holds each record in full.
+PARTITION_COLUMNS = ("source", "ingestion_date", "run_id")
+RECORD_TEXT = "_record"
+
+
 def records_key() -> F.Column:
     """Object key of a run's records: bronze/<source>/ingestion_date=<d>/run_id=<slug>/records.parquet."""
     return F.concat(
@@ -80,7 +85,9 @@ def read_table(spark: SparkSession, lake: str, name: str, schema: T.StructType)
     path = table_path(lake, name)
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -91,17 +98,18 @@ def write_bronze(spark: SparkSession, records: DataFrame, shapes: DataFrame, lak
     maps each source to its feed shape. Provider columns get one type per
     shape, common to all its sources and runs (a field whose type drifts is
     widened to DOUBLE or kept as text), so the number of write jobs stays at
-    the number of shapes however many feeds are configured.
+    the number of shapes however many feeds are configured. The full record text
+    is written beside them, so fields whose names a column of the lake has taken are not lost.
     """
     from feedlake.operators.parse import source_dimension
 
     dim = source_dimension(shapes).select(F.col("source").alias("_source"), "shape")
     keyed = records.join(dim, "_source", "inner")
     types = schema_ops.source_field_types(keyed.select(F.col("shape").alias("source"), "record"))
-    schemas = schema_ops.source_schemas(spark, types)
+    schemas = schema_ops.source_schemas(spark, types, (*PARTITION_COLUMNS, RECORD_TEXT))
     for shape in sorted(schemas):
         rows = keyed.where(F.col("shape") == shape)
-        wide = schema_ops.widen(rows, schemas[shape])
+        wide = schema_ops.widen(rows.withColumn(RECORD_TEXT, F.col("record")), schemas[shape], [*LINEAGE_COLUMNS, RECORD_TEXT])
         wide = wide.withColumns(
             {
                 "source": F.col("_source"),
@@ -114,23 +122,43 @@ def write_bronze(spark: SparkSession, records: DataFrame, shapes: DataFrame, lak
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
-            .partitionBy("source", "ingestion_date", "run_id")
+            .partitionBy(*PARTITION_COLUMNS)
             .parquet(bronze_path(lake))
         )
     return sorted(schemas)
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """True for a path without any data; other failures must not pass for an empty table."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_written(spark: SparkSession, lake: str) -> DataFrame:
+    """Lineage columns and record text of every bronze record written under the lake."""
+    schema = lineage_schema().add(RECORD_TEXT, T.StringType())
+    try:
+        return spark.read.schema(schema).parquet(bronze_path(lake)).select(*schema.names)
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_bronze_lineage(spark: SparkSession, lake: str) -> DataFrame:
     """Lineage columns of every bronze record written under the lake."""
-    try:
-        return spark.read.parquet(bronze_path(lake)).select(*LINEAGE_COLUMNS)
-    except AnalysisException:
-        return spark.createDataFrame([], lineage_schema())
+    return read_written(spark, lake).select(*LINEAGE_COLUMNS)
 
 
 def read_bronze_source(spark: SparkSession, lake: str, source: str) -> DataFrame:
-    """One source's typed bronze records (all runs written, committed or not)."""
-    return spark.read.option("basePath", bronze_path(lake)).parquet(f"{bronze_path(lake)}/source={source}")
+    """One source's typed bronze records (all runs written, committed or not).
+
+    Files of different passes may hold a drifting field in different types, so
+    the columns are typed anew, for all runs together, from the record text.
+    """
+    rows = read_written(spark, lake).where(F.col("_source") == source).withColumnRenamed(RECORD_TEXT, "record")
+    types = schema_ops.source_field_types(rows.select(F.col("_source").alias("source"), "record"))
+    schema = schema_ops.source_schemas(spark, types).get(source, T.StructType())
+    return schema_ops.widen(rows, schema)
 
 
 def lineage_schema() -> T.StructType:
@@ -150,21 +178,21 @@ def lineage_schema() -> T.StructType:
     )
 
 
-def row_digest() -> F.Column:
-    """Order-independent content digest contribution of one bronze row."""
-    return F.xxhash64(*[F.col(c) for c in LINEAGE_COLUMNS]).cast("decimal(38,0)")
+def row_digest(record_text: str) -> F.Column:
+    """Order-independent content digest contribution of one bronze row, its whole record included."""
+    return F.xxhash64(*[F.col(c) for c in LINEAGE_COLUMNS], F.col(record_text)).cast("decimal(38,0)")
 
 
-def digests(lineage: DataFrame) -> DataFrame:
-    return lineage.groupBy(
+def digests(rows: DataFrame, record_text: str) -> DataFrame:
+    return rows.groupBy(
         F.col("_source").alias("source"), F.col("_pipeline_run_id").alias("pipeline_run_id")
-    ).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_digest()).alias("digest"))
+    ).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_digest(record_text)).alias("digest"))
 
 
 def verify(expected: DataFrame, written: DataFrame) -> DataFrame:
     """Compare row counts and digests of what was meant with what reads back."""
-    e = digests(expected).withColumnRenamed("rows", "expected_rows").withColumnRenamed("digest", "_e")
-    w = digests(written).withColumnRenamed("rows", "read_rows").withColumnRenamed("digest", "_w")
+    e = digests(expected, "record").withColumnRenamed("rows", "expected_rows").withColumnRenamed("digest", "_e")
+    w = digests(written, RECORD_TEXT).withColumnRenamed("rows", "read_rows").withColumnRenamed("digest", "_w")
     j = e.join(w, ["source", "pipeline_run_id"], "left")
     read_rows = F.coalesce("read_rows", F.lit(0)).cast("bigint")
     match = F.coalesce(F.col("_e") == F.col("_w"), F.lit(False))
@@ -202,7 +230,9 @@ def upsert(df: DataFrame, lake: str, name: str, keys: list[str], partition_by: l
     path = table_path(lake, name)
     try:
         existing = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         existing = None
     merged = df
     if existing is not None:

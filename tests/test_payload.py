@@ -103,8 +103,25 @@ def test_type_merging():
     assert _ddl([None, None]) == ("STRING", False)
     assert _ddl([[], []]) == ("ARRAY<STRING>", False)
     assert _ddl([1, 2.5]) == ("DOUBLE", False)
-    assert _ddl([100, "$100k", [1, 2]]) == ("STRING", True)
+    assert _ddl([True, {"from": 3}, "on request"]) == ("STRING", True)
     assert _ddl([2**70]) == ("STRING", True)
     assert _ddl([{}]) == ("STRING", True)
     assert _ddl([{"a": 1}, {"b": "x"}, None]) == ("STRUCT<`a`: BIGINT, `b`: STRING>", False)
     assert _ddl([{"a": 1}, {"a": "x"}]) == ("STRING", True)
+
+
+def test_hostile_values_keep_their_record():
+    """Made-up bodies: half an emoji, an integer of 5,000 digits and a number beyond any double."""
+    digits = "7" * 5000
+    body = '[{"legal": "x"}, {"id": "\\ud83d", "n": %s, "f": 1e999}]' % digits
+    page = p.parse_json_page("notice_array", body, ["id"])
+    assert page["reason"] is None
+    assert page["ids"] == ["\\ud83d"]
+    assert page["records"] == ['{"f":1e999,"id":"\\ud83d","n":%s}' % digits]
+    page["records"][0].encode("utf-8")
+    assert dict(p.record_field_types(page["records"][0]))["n"] == p.encode_type(("text",))
+
+
+def test_number_identity_of_any_length():
+    digits = "9" * 4500
+    assert p.parse_json_page("notice_array", '[{"id": %s}]' % digits, ["id"])["ids"] == [digits]
