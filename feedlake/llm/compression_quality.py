@@ -124,8 +124,9 @@ def train(
     texts = docs.select(docs[id_col].alias("id"), F.encode(docs[text_col], "utf-8").alias("text")).where(F.length("text").between(1, largest_text))
     rows = sorted(texts.join(F.broadcast(sample), "id").select("id", "label", "text").collect())
 
-    building = [[bytes(row["text"]) for row in rows[::2] if row["label"] == label] for label in (0, 1)]
-    held = rows[1::2]
+    by_class = [[row for row in rows if row["label"] == label] for label in (0, 1)]
+    building = [[bytes(row["text"]) for row in part[::2]] for part in by_class]
+    held = [row for part in by_class for row in part[1::2]]
     good_share = counts.get(1, 0) / sum(counts.values()) if counts else 1.0
     odds = min(max(good_share, 1e-9), 1 - 1e-9)
     if not all(building) or {row["label"] for row in held} != {0, 1}:

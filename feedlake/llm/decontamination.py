@@ -52,7 +52,8 @@ class PassageTable:
             move = shift.get(last, largest)
             if move == 0:
                 start = end - self.length
-                if items := self.buckets[last].get(tuple(words[start:end])):
+                items = self.buckets[last].get(tuple(words[start:end]))
+                if items is not None:
                     yield start, items
                 move = 1
             end += move
