@@ -173,6 +173,18 @@ def write_archive(pages: DataFrame, id_col: str, url_col: str, html_col: str, fo
     return saved(ordered.mapInPandas(_index_writer(folder, block_lines), "index_file string, first_key string, last_key string"))
 
 
+def _file_finder(index_files: DataFrame):
+    """A column function from a URL key to the index files that may hold it, by binary search."""
+    ranges = sorted((row["first_key"], row["last_key"], row["index_file"]) for row in index_files.collect())
+    first_keys, last_keys, names = ([row[place] for row in ranges] for place in range(3))
+
+    @F.pandas_udf("array<string>")
+    def find(keys: pd.Series) -> pd.Series:
+        return pd.Series([names[bisect.bisect_left(last_keys, key) : bisect.bisect_right(first_keys, key)] for key in keys], dtype=object)
+
+    return find
+
+
 def _capture_finder(folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, where = fs.FileSystem.from_uri(folder)
@@ -229,8 +241,7 @@ def read_captures(urls: DataFrame, url_col: str, index_files: DataFrame, folder:
     """
     ship_package(urls.sparkSession)
     keys = urls.select(F.pandas_udf(url_keys, "string")(urls[url_col]).alias("key")).distinct()
-    held = F.col("key").between(F.col("first_key"), F.col("last_key"))
-    asked = keys.join(F.broadcast(index_files), held).select("index_file", "key")
+    asked = keys.select(F.explode(_file_finder(index_files)("key")).alias("index_file"), "key")
     asked = asked.repartitionByRange("index_file", "key").sortWithinPartitions("index_file", "key")
     captures = asked.mapInPandas(_capture_finder(folder), "key string, file string, offset long, length long")
     stretch = F.floor(F.col("offset") / READ_BYTES)
