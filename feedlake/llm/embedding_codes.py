@@ -56,14 +56,19 @@ def binary_codes(vectors: Column, centre: np.ndarray, projection: np.ndarray) ->
     return of_batch(vectors)
 
 
-def _unit_vectors(vectors: Column) -> Column:
-    """Vectors scaled to length 1 in double precision; null where cosine has no meaning."""
-    doubles = vectors.cast("array<double>")
-    largest = F.array_max(F.transform(doubles, F.abs))
-    scaled = F.transform(doubles, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    usable = ~F.exists(doubles, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & (largest > 0)
-    return F.when(usable, F.transform(scaled, lambda x: x / length))
+def unit_vector(vector: np.ndarray | None) -> np.ndarray | None:
+    """The vector scaled to length 1 in double precision; None where cosine has no meaning."""
+    values = np.asarray([] if vector is None else vector, dtype=float)
+    largest = np.abs(values).max(initial=0.0)
+    # Also false for a vector that holds a number which isn't one.
+    if not 0 < largest < np.inf:
+        return None
+    values = values / largest
+    return values / np.linalg.norm(values)
+
+
+def _unit_vectors(batch: pd.Series) -> pd.Series:
+    return pd.Series([unit_vector(vector) for vector in batch], dtype=object)
 
 
 def _candidate_pairs(classes: DataFrame, most_bits: int) -> DataFrame:
@@ -103,8 +108,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str, vector_col: str, thr
     rows count as vectors of their own. An empty table gives no rows.
     """
     ship_package(vectors.sparkSession)
-    rows = vectors.select(vectors[id_col].alias("id"), _unit_vectors(vectors[vector_col]).alias("unit"))
-    rows = saved(rows.withColumn("unit", F.when(F.col("id").isNotNull(), F.col("unit"))).withColumn("hash", F.xxhash64("unit")).withColumn("check", F.xxhash64(F.lit(1), "unit")))
+    rows = vectors.select(vectors[id_col].alias("id"), F.pandas_udf(_unit_vectors, "array<double>")(vectors[vector_col]).alias("unit"))
+    rows = saved(rows.withColumn("unit", F.when(F.col("id").isNotNull(), F.col("unit"))))
+    rows = rows.withColumn("hash", F.xxhash64("unit")).withColumn("check", F.xxhash64(F.lit(1), "unit"))
     usable = rows.where("unit IS NOT NULL")
     classes = saved(usable.groupBy("hash", "check").agg(F.min("id").alias("class"), F.count("*").alias("copies"), F.first("unit").alias("unit")))
 
