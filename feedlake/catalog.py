@@ -10,10 +10,10 @@ inside the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.functions.columns import LINEAGE_COLUMNS
 from feedlake.operators import changes, lake, metrics, parse, quality, runs, schema, state, sweep
@@ -36,16 +36,11 @@ def _landed(spark: SparkSession, base: str) -> Landed:
 _HISTORIES: dict[tuple, RunHistory] = {}
 
 
-def _fingerprint(base: str) -> tuple | None:
-    """Sizes and modification times of a local table folder's files; None elsewhere."""
-    if not os.path.isdir(base):
-        return None
-    facts = []
-    for root, _dirs, files in os.walk(base):
-        for name in sorted(files):
-            st = os.stat(os.path.join(root, name))
-            facts.append((os.path.relpath(os.path.join(root, name), base), st.st_size, st.st_mtime_ns))
-    return tuple(sorted(facts))
+def _fingerprint(landed: Landed) -> tuple:
+    """Number, sizes, names and modification times of a table folder's files, on any file system."""
+    files = landed.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landed.base)
+    facts = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.sum(facts)).first())
 
 
 def _history(landed: Landed) -> RunHistory:
@@ -56,10 +51,7 @@ def _history(landed: Landed) -> RunHistory:
     """
     if type(landed) is not Landed:
         return RunHistory(landed)
-    fingerprint = _fingerprint(landed.base)
-    if fingerprint is None:
-        return RunHistory(landed)
-    key = (landed.spark.sparkContext.applicationId, landed.base, fingerprint)
+    key = (landed.spark.sparkContext.applicationId, landed.base, _fingerprint(landed))
     if key not in _HISTORIES:
         _HISTORIES[key] = RunHistory(landed)
     return _HISTORIES[key]
@@ -486,7 +478,7 @@ def manifest_build(spark: SparkSession, base: str) -> DataFrame:
     landed = _landed(spark, base)
     path = _lake(spark, "lake")
     ingest.incremental_pass(spark, landed, path, history=_history(landed))
-    return bronze.read_table(spark, path, "manifests", bronze.MANIFEST_SCHEMA)
+    return bronze.read_table(spark, path, "manifests", bronze.MANIFEST_SCHEMA).drop("pass_id")
 
 
 def idempotent_load(spark: SparkSession, base: str) -> DataFrame:
@@ -593,14 +585,15 @@ def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:
     return schema.schema_drift_report(types, h.facts.select("source", "pipeline_run_id", "first_fetched_at"))
 
 
-def widen_records(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Lineage plus one typed column per provider field of one source's effective runs."""
-    landed = _landed(spark, base)
-    pages = effective_pages(landed, source)
-    records = parse.lineage(effective_records(pages))
-    types = schema.source_field_types(records.select(F.col("_source").alias("source"), "record"))
-    struct = schema.source_schemas(spark, types).get(source)
-    return schema.widen(records, struct) if struct is not None else parse.lineage_only(records)
+def widen_records(spark: SparkSession, base: str) -> DataFrame:
+    """Lineage plus one typed column per provider field of every source's effective runs.
+
+    ``_record`` has each record in full, for keys that differ from another column only in letter case.
+    """
+    records = parse.lineage(_history(_landed(spark, base)).records)
+    types = schema.source_field_types(records.select(F.lit("all").alias("source"), "record"))
+    struct = schema.source_schemas(spark, types, (bronze.RECORD_TEXT,)).get("all", T.StructType())
+    return schema.widen(records.withColumn(bronze.RECORD_TEXT, F.col("record")), struct, [*LINEAGE_COLUMNS, bronze.RECORD_TEXT])
 
 
 def schema_drift_union(spark: SparkSession, base: str, source: str = DEFAULT_SOURCE) -> DataFrame:

@@ -34,10 +34,13 @@ def retry_after_seconds(value: Column, requested_at: Column) -> Column:
     """``Retry-After`` as seconds: delta-seconds, or an HTTP date measured from the request."""
     trimmed = F.trim(value)
     no_weekday = F.regexp_replace(F.regexp_replace(trimmed, r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun)[a-z]*,?\s+", ""), r"\s+", " ")
+    # A two-digit year lies at most 50 years ahead.
+    short_year = F.try_to_timestamp(no_weekday, F.lit("d-MMM-yy HH:mm:ss 'GMT'"))
+    half_century = F.make_interval(F.lit(50))
     when = F.coalesce(
         F.try_to_timestamp(no_weekday, F.lit("d MMM yyyy HH:mm:ss 'GMT'")),
         F.try_to_timestamp(no_weekday, F.lit("d MMM yyyy HH:mm:ss Z")),
-        F.try_to_timestamp(no_weekday, F.lit("d-MMM-yy HH:mm:ss 'GMT'")),
+        F.when(short_year > requested_at + half_century, short_year - half_century - half_century).otherwise(short_year),
         F.try_to_timestamp(no_weekday, F.lit("MMM d HH:mm:ss yyyy")),
     )
     delta = (F.unix_micros(when) - F.unix_micros(requested_at)) / F.lit(1_000_000.0)
@@ -48,8 +51,11 @@ def retry_after_seconds(value: Column, requested_at: Column) -> Column:
 
 
 def request_outcomes(attempts: DataFrame, responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    # Only an unchanged answer depends on what the request asked for.
+    unchanged = attempts.where(F.col("status") == 304).select(*RESPONSE_KEY)
     conditional = (
-        responses.select(*RESPONSE_KEY, conditional_request().alias("conditional"))
+        responses.join(unchanged, RESPONSE_KEY, "left_semi")
+        .select(*RESPONSE_KEY, conditional_request().alias("conditional"))
         .groupBy(*RESPONSE_KEY)
         .agg(F.max("conditional").alias("conditional"))
     )
@@ -153,19 +159,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def _field_present(key: str) -> Column:
-    return F.array_contains(F.json_object_keys("fields"), key)
-
-
 def _last_set(value: Column, key: str) -> Column:
     """Value of ``key`` in the last event that holds it (JSON null sets null)."""
-    order = F.when(_field_present(key), F.col("event_id"))
+    order = F.when(F.map_contains_key("_map", key), F.col("event_id"))
     return F.max_by(F.struct(value.alias("v")), order)["v"]
 
 
 def source_run_metrics(events: DataFrame) -> DataFrame:
     """Fold stage events (in event_id order) into one metrics row per source and run."""
-    ev = distinct_events(events)
+    # Exploding a single parsed map makes every aggregate below share one parse per event.
+    ev = distinct_events(events).select("*", F.explode(F.array(F.from_json("fields", "map<string,string>"))).alias("_map"))
     nonrunning = F.when(F.col("status") != "running", F.col("event_id"))
     aggs = [
         F.min("ingestion_date").alias("ingestion_date"),
@@ -178,10 +181,10 @@ def source_run_metrics(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
     ]
     for key in METRIC_COUNTERS:
-        aggs.append(_last_set(F.get_json_object("fields", f"$.{key}").cast("bigint"), key).alias(key))
+        aggs.append(_last_set(F.col("_map")[key].cast("bigint"), key).alias(key))
     for key in METRIC_LABELS:
-        aggs.append(_last_set(F.get_json_object("fields", f"$.{key}"), key).alias(key))
-    aggs.append(_last_set(F.get_json_object("fields", "$.error.type"), "error").alias("error_type"))
+        aggs.append(_last_set(F.col("_map")[key], key).alias(key))
+    aggs.append(_last_set(F.get_json_object(F.col("_map")["error"], "$.type"), "error").alias("error_type"))
     m = ev.groupBy(*RUN).agg(*aggs)
     status = (
         F.when(F.col("_last_status") != "running", F.col("_last_status"))

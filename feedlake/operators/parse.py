@@ -39,10 +39,6 @@ PAGE_FIELDS = [
 PAGE_SCHEMA = T.StructType(PAGE_FIELDS)
 PAGE_COLUMNS = [f.name for f in PAGE_FIELDS]
 
-# The sources table is a fixed list of configured feeds; it is broadcast only
-# after its size is checked against this bound.
-MAX_BROADCAST_SOURCES = 100_000
-
 
 def _parse_batch(shape: pd.Series, body: pd.Series, id_fields: pd.Series) -> pd.DataFrame:
     rows = []
@@ -58,14 +54,11 @@ parse_pages = pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()
 
 
 def source_dimension(sources: DataFrame) -> DataFrame:
-    """The configured feeds, broadcast when their count is within the bound."""
-    dim = sources.select(
+    """The configured feeds with the settings that parsing and sweeping need."""
+    return sources.select(
         "source", "shape", "mode", "id_fields", "required_fields", "feeds", "enabled",
         "page_limit", "max_pages", "initial_lookback_hours", "overlap_seconds",
     )
-    if dim.count() <= MAX_BROADCAST_SOURCES:
-        return F.broadcast(dim)
-    return dim
 
 
 def with_shape(responses: DataFrame, sources: DataFrame) -> DataFrame:

@@ -159,12 +159,14 @@ def required_fields_check(records: DataFrame) -> DataFrame:
     Every record yields one row per required field, so one aggregation gives
     both the record count and the missing count.
     """
-    fields = F.from_json("record", "map<string,string>")
+    # Exploding a single parsed map keeps the parse out of the loop over fields.
+    parsed = records.select(*TRY, "required_fields", F.explode(F.array(F.from_json("record", "map<string,string>"))).alias("_map"))
+    fields = F.col("_map")
     flags = F.transform(
         F.array_distinct("required_fields"),
         lambda f: F.struct(f.alias("field"), (fields[f].isNull() | (fields[f] == "")).alias("missing")),
     )
-    per_record = records.select(*TRY, F.explode(flags).alias("_f")).select(*TRY, "_f.field", "_f.missing")
+    per_record = parsed.select(*TRY, F.explode(flags).alias("_f")).select(*TRY, "_f.field", "_f.missing")
     out = per_record.groupBy(*TRY, "field").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("missing").alias("missing")
     )

@@ -6,6 +6,9 @@ Layout under one lake folder::
     archive/src=<source>/day=<date>/run=<slug>/try=<n>/    gzip JSON Lines response archive
     quarantine/source=<source>/ingestion_date=<date>/      unusable responses, bytes kept
     manifests/                                              one row per committed run
+    parsed/                                                 parse results by body content
+    outcomes/                                               what each pass decided, before it commits anything
+    state/                                                  version and watermark of a source after each pass
     ingest_log/                                             one row per processed run (outcome, state version)
     metrics/                                                one row per processed run
 
@@ -40,6 +43,17 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("previously_seen_records", T.LongType()),
         T.StructField("records_key", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("pass_id", T.StringType()),
+    ]
+)
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("last_run_id", T.StringType()),
+        T.StructField("watermark", T.LongType()),
+        T.StructField("pass_id", T.StringType()),
     ]
 )
 
