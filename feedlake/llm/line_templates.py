@@ -45,8 +45,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, into: str,
     everywhere else, so that no passage leaves the corpus altogether.
 
     Adds a struct ``into`` of ``text`` (the lines that stay), ``n_lines`` and ``dropped`` (numbers of the
-    dropped lines, from 0), which replaces a column of that name. Lines of fewer than ``leading_tokens``
-    tokens stay, and so do repeats inside one document. A null text stays null and has no lines; an empty one has one.
+    dropped lines, from 0), which replaces a column of that name. Blank lines
+    stay, and so do repeats inside one document. A null text stays null and has no lines; an empty one has one.
     Documents without an id come first in order. Repeated rows count as one document and are treated alike.
     """
     doc_key, dropped = unused_name(docs, "doc_key"), unused_name(docs, "dropped_lines")
@@ -55,7 +55,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, into: str,
     lines = named.select(F.col(doc_key).alias("doc"), F.posexplode(F.split(docs[text_col], "\n", -1)).alias("number", "line"))
     lines = lines.select("doc", "number", mask_fields(F.col("line")).alias("masked"))
     spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" ")))
-    lines = lines.where(spaces >= leading_tokens - 1).withColumn("whole", F.xxhash64("masked"))
+    lines = lines.where(F.col("masked").rlike(r"[^\s\p{Z}]")).withColumn("whole", F.xxhash64("masked"))
     lines = lines.withColumn("leaf", F.xxhash64(spaces, F.substring_index("masked", " ", leading_tokens)))
 
     known = saved(lines.drop("masked"))

@@ -129,10 +129,22 @@ def test_repeated_lines_stay_once(spark):
     rows = [(2, "Posted by Anna on the web at 99\nother line of that sort\nab"), (1, "Posted by Anna on the web at 12\nunique line of this one\nab"), (3, None), (4, ""), (2, "x y z 2"), (None, "x y z 1")]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"), "doc_id", "text", "o").collect()
     assert sorted((r["text"] or "", r["o"]["n_lines"], r["o"]["dropped"]) for r in found) == sorted(
-        [(rows[0][1], 3, [0]), (rows[1][1], 3, []), ("", 0, []), ("", 1, []), ("x y z 2", 1, [0]), ("x y z 1", 1, [])]
+        [(rows[0][1], 3, [0, 2]), (rows[1][1], 3, []), ("", 0, []), ("", 1, []), ("x y z 2", 1, [0]), ("x y z 1", 1, [])]
     )
 
 
+def lines_left(spark, texts):
+    """The lines that stay of texts in the order of their ids, without the emptied texts."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = drop_repeated_lines(docs, "doc_id", "text", "o").orderBy("doc_id").select("o.text").collect()
+    return [r["text"] for r in found if r["text"]]
+
+
+def test_short_repeated_lines_and_those_without_spaces_stay_once(spark):
+    texts = ["Menu\nRead more", "Read more\nMenu", "版权所有\na\tb\n\n", "a\tb\n\n版权所有\nend"]
+    assert lines_left(spark, texts) == [texts[0], texts[2], "\nend"]
+
+
 def test_mix_meets_targets(docs):
     rows = mix_sources(docs, "doc_id", "text", "source", "mix").select("source", "mix.*").collect()
     assert len(rows) == docs.count()
