@@ -12,27 +12,49 @@ FIELD = "<*>"
 
 
 def mask_fields(line: Column) -> Column:
-    """A trimmed line with ``FIELD`` in place of every space-separated token that holds a digit."""
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(F.trim(line), "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(F.trim(line))
+    """A trimmed line with ``FIELD`` in place of every space-separated token that holds a digit.
+    """
+    masked = F.regexp_replace(F.trim(line), "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)
+    return F.when(line.rlike("[0-9]"), masked).otherwise(F.trim(line))
+
+
+def _with_shares(parts: DataFrame, key: Column, agreement: float) -> DataFrame:
+    """Per line: its ``parts``, each with the number ``n`` of lines that have its ``key``, and ``least``.
+
+    ``least`` is the number that ``agreement`` of the line's parts reach. Below 2, no other line can agree with it.
+    """
+    keyed = parts.withColumn("key", key)
+    counts = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    part = F.struct(F.coalesce("n", F.lit(1)).alias("n"), "part", "word")
+    lines = keyed.join(counts, "key", "left").groupBy("whole").agg(F.collect_list(part).alias("parts"))
+    least = F.sort_array("parts.n", asc=False)[F.ceil(agreement * F.size("parts")).cast("int") - 1]
+    return saved(lines.withColumn("least", least).where("least > 1"))
 
 
 def leaf_templates(lines: DataFrame, known: DataFrame, agreement: float) -> DataFrame:
-    """Lines that share a leaf's template: ``whole`` (hash of the masked line) and ``template``.
+    """Lines that share a template with others of their leaf: ``whole`` (hash of the masked line) and ``template``.
 
     ``known`` has the hashes of ``lines``; only leaves that hold different lines are read again in full.
 
-    Under a leaf, a position is fixed where more than half of the lines have the same token.
-    A template needs ``agreement`` of its positions fixed, and has the lines that agree with it in all of these.
+    A leaf may hold any number of templates. Each line first joins those that share one of its tokens, the rarest that
+    belongs to its ``agreement`` most frequent ones. Among these lines its template keeps the tokens that are more than half as frequent as
+    that share of them, at least one with letters. Lines with the same kept tokens in the same places have one template.
+    Every different line counts once, however often it recurs.
     """
-    leaves = saved(known.groupBy("leaf").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least <> most").select("leaf"))
-    mixed = lines.join(leaves, "leaf").groupBy("leaf", "whole").agg(F.first("masked").alias("masked"), F.count("*").alias("n"))
-    mixed = saved(mixed.select("leaf", "whole", "n", F.split("masked", " ").alias("tokens")))
-    tokens = mixed.select("leaf", "n", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").agg(F.sum("n").alias("n"))
-    common = tokens.groupBy("leaf", "place").agg(F.max_by("token", "n").alias("token"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    fixed = common.where("most * 2 > all").groupBy("leaf").agg(F.collect_list(F.struct("place", "token")).alias("fixed"))
-    fits = F.forall("fixed", lambda part: F.col("tokens")[part["place"]] == part["token"])
-    enough = F.size("fixed") >= agreement * F.size("tokens")
-    return saved(mixed.join(saved(fixed), "leaf").where(enough & fits).select("whole", F.col("leaf").alias("template")))
+    leaves = saved(known.groupBy("leaf").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("leaf IS NOT NULL AND least <> most").select("leaf"))
+    mixed = lines.join(leaves, "leaf").groupBy("leaf", "whole").agg(F.first("masked").alias("masked"))
+    tokens = mixed.select("leaf", "whole", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+    parts = saved(tokens.select("whole", F.xxhash64("leaf", "place", "token").alias("part"), F.col("token").rlike(r"\p{L}").alias("word")))
+
+    near = _with_shares(parts, F.col("part"), agreement)
+    shared = F.array_min(F.transform(F.filter("parts", lambda part: part["n"] == F.col("least")), lambda part: part["part"]))
+    # Worked out before the parts are spread, so once for a line.
+    near = near.select("whole", "parts", shared.alias("shared")).select("whole", "shared", F.explode("parts").alias("p"))
+    near = near.select("whole", "shared", "p.part", "p.word")
+    alike = _with_shares(near, F.xxhash64("shared", "part"), agreement)
+    kept = F.filter("parts", lambda part: part["n"] * 2 > F.col("least"))
+    alike = alike.select("whole", kept.alias("kept")).where(F.exists("kept", lambda part: part["word"]))
+    return saved(alike.select("whole", F.xxhash64(F.array_sort("kept.part")).alias("template")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, into: str, leading_tokens: int = 3, agreement: float = 0.7) -> DataFrame:
@@ -40,23 +62,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, into: str,
 
     Lines are parsed by a tree of fixed depth: first by their number of space-separated tokens, then by their leading tokens,
     with tokens that hold digits taken as variable. The lines under one leaf that agree in most positions form
-    one template, and their other positions vary; any other line is a template of its own.
+    a template, and their other positions vary; any other line is a template of its own.
     A template that recurs across documents stays in the one with the smallest id and is dropped
     everywhere else, so that no passage leaves the corpus altogether.
 
     Adds a struct ``into`` of ``text`` (the lines that stay), ``n_lines`` and ``dropped`` (numbers of the
-    dropped lines, from 0), which replaces a column of that name. Blank lines
-    stay, and so do repeats inside one document. A null text stays null and has no lines; an empty one has one.
+    dropped lines, from 0), which replaces a column of that name. Blank lines stay, and so do repeats inside one document. A null text stays null and has no lines; an empty one has one.
     Documents without an id come first in order. Repeated rows count as one document and are treated alike.
     """
     doc_key, dropped = unused_name(docs, "doc_key"), unused_name(docs, "dropped_lines")
     # The hash tells apart documents that share an id.
     named = docs.withColumn(doc_key, F.struct(docs[id_col].alias("id"), F.xxhash64(docs[id_col], docs[text_col]).alias("hash")))
     lines = named.select(F.col(doc_key).alias("doc"), F.posexplode(F.split(docs[text_col], "\n", -1)).alias("number", "line"))
-    lines = lines.select("doc", "number", mask_fields(F.col("line")).alias("masked"))
+    lines = lines.where(F.col("line").rlike(r"[^\s\p{Z}]")).select("doc", "number", mask_fields(F.col("line")).alias("masked"))
+    lines = lines.withColumn("whole", F.xxhash64("masked"))
     spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" ")))
-    lines = lines.where(F.col("masked").rlike(r"[^\s\p{Z}]")).withColumn("whole", F.xxhash64("masked"))
-    lines = lines.withColumn("leaf", F.xxhash64(spaces, F.substring_index("masked", " ", leading_tokens)))
+    # Lines that the leading tokens give in full have no variants.
+    varied = (spaces >= leading_tokens)
+    lines = lines.withColumn("leaf", F.when(varied, F.xxhash64(spaces, F.substring_index("masked", " ", leading_tokens))))
 
     known = saved(lines.drop("masked"))
     shared = leaf_templates(lines.select("leaf", "whole", "masked"), known, agreement)

@@ -145,6 +145,14 @@ def test_short_repeated_lines_and_those_without_spaces_stay_once(spark):
     assert lines_left(spark, texts) == [texts[0], texts[2], "\nend"]
 
 
+def test_a_leaf_holds_several_templates(spark):
+    names = ["Anna", "Bert", "Carl", "Dora", "Emil", "Fay"]
+    first = [f"Written for you by {name} in our new office" for name in names]
+    second = [f"Written for you with {name} at the old harbour" for name in names]
+    exact = ["Written for you under some quite other heading here"] * 20
+    assert lines_left(spark, [*first, *second, *exact]) == [first[0], second[0], exact[0]]
+
+
 def test_mix_meets_targets(docs):
     rows = mix_sources(docs, "doc_id", "text", "source", "mix").select("source", "mix.*").collect()
     assert len(rows) == docs.count()
