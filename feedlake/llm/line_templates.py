@@ -9,13 +9,17 @@ from feedlake.llm.tables import saved, unused_name
 
 # Stands for a field that varies: any token with a digit.
 FIELD = "<*>"
+# A space-separated token with letters and no digit.
+WORD = r"(?<![^ ])[^ 0-9\p{L}]*+\p{L}[^ 0-9]*+(?![^ ])"
 
 
 def mask_fields(line: Column) -> Column:
     """A trimmed line with ``FIELD`` in place of every space-separated token that holds a digit.
+
+    Lines without a ``WORD``, such as rows of figures, stay as they are: only their exact text says what they are.
     """
     masked = F.regexp_replace(F.trim(line), "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", FIELD)
-    return F.when(line.rlike("[0-9]"), masked).otherwise(F.trim(line))
+    return F.when(line.rlike("[0-9]") & line.rlike(WORD), masked).otherwise(F.trim(line))
 
 
 def _with_shares(parts: DataFrame, key: Column, agreement: float) -> DataFrame:
@@ -62,7 +66,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, into: str,
 
     Lines are parsed by a tree of fixed depth: first by their number of space-separated tokens, then by their leading tokens,
     with tokens that hold digits taken as variable. The lines under one leaf that agree in most positions form
-    a template, and their other positions vary; any other line is a template of its own.
+    a template, and their other positions vary; any other line is a template of its own. Lines without a word that has
+    letters and no digit, such as rows of figures, are only equal to the same text.
     A template that recurs across documents stays in the one with the smallest id and is dropped
     everywhere else, so that no passage leaves the corpus altogether.
 
@@ -77,8 +82,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, into: str,
     lines = lines.where(F.col("line").rlike(r"[^\s\p{Z}]")).select("doc", "number", mask_fields(F.col("line")).alias("masked"))
     lines = lines.withColumn("whole", F.xxhash64("masked"))
     spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" ")))
-    # Lines that the leading tokens give in full have no variants.
-    varied = (spaces >= leading_tokens)
+    # Lines that the leading tokens give in full, and those without a word, have no variants.
+    varied = (spaces >= leading_tokens) & F.col("masked").rlike(WORD)
     lines = lines.withColumn("leaf", F.when(varied, F.xxhash64(spaces, F.substring_index("masked", " ", leading_tokens))))
 
     known = saved(lines.drop("masked"))

@@ -153,6 +153,11 @@ def test_a_leaf_holds_several_templates(spark):
     assert lines_left(spark, [*first, *second, *exact]) == [first[0], second[0], exact[0]]
 
 
+def test_rows_of_figures_are_equal_only_by_their_text(spark):
+    rows = ["2019 34.5 12.1", "1987 2.0 7.7", "| 12 | 34 |", "| 56 | 78 |", "1 2 3 4 5 6 7 8 9 10", "1 2 3 4 5 6 7 8 9 11"]
+    assert lines_left(spark, [*rows, rows[0], "Page 1 of 9", "Page 2 of 9"]) == [*rows, "Page 1 of 9"]
+
+
 def test_mix_meets_targets(docs):
     rows = mix_sources(docs, "doc_id", "text", "source", "mix").select("source", "mix.*").collect()
     assert len(rows) == docs.count()
