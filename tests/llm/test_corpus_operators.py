@@ -224,6 +224,22 @@ def test_licenses_in_long_and_short_texts(spark):
     assert {r["text"]: r["licenses"] for r in found} == texts | {None: []}
 
 
+def test_licenses_are_told_from_their_siblings(spark):
+    texts = {
+        "This project is licensed under the MIT License": ["MIT"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License": ["LGPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 9": [],
+        "SPDX-License-Identifier: BSD-2-Clause": ["BSD-2-Clause"],
+        "available under the ISC license": ["ISC"],
+        "To the public domain under CC0 1.0 Universal": ["CC0-1.0"],
+    }
+    found = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), "text", "licenses").collect()
+    assert {r["text"]: r["licenses"] for r in found} == texts
+
+
 def test_archive_round_trip(spark):
     page = "<p>é</p>" * 200
     rows = [(1, "http://www.A.example/x#top", page), (5, "https://a.example/x", page), (3, None, page), (4, "http://b.example:80/\r\nq", "small"), (6, "x", "small"), (7, "y", None), (8, "y", "")]
