@@ -71,17 +71,56 @@ def _unit_vectors(batch: pd.Series) -> pd.Series:
     return pd.Series([unit_vector(vector) for vector in batch], dtype=object)
 
 
-def _candidate_pairs(classes: DataFrame, most_bits: int) -> DataFrame:
+def bits_that_differ(sample: np.ndarray, centre: np.ndarray, projection: np.ndarray, threshold: float, pairs: int = 5000, seed: int = 7) -> np.ndarray:
+    """Which code bits differ in pairs of cosine ``threshold``: one row per pair.
+
+    Each pair is a sampled vector and the same one turned about the centre, towards the difference of two others, until it has
+    the distance of unit vectors of that cosine. The nearer the vectors lie to their centre, the wider this turn.
+    """
+    rng = np.random.default_rng(seed)
+    own, one, other = (sample[rng.integers(len(sample), size=pairs)] - centre for _ in range(3))
+    size = np.linalg.norm(own, axis=1, keepdims=True)
+    own, away, size = (part[size[:, 0] > 1e-9] for part in (own, one - other, size))
+    away = away - (away * own).sum(axis=1, keepdims=True) * own / size**2
+    length = np.linalg.norm(away, axis=1, keepdims=True)
+    own, away, size = (part[length[:, 0] > 1e-9] for part in (own, away / np.maximum(length, 1e-9), size))
+    cosine = np.maximum(0.0, 1 - (1 - threshold) / size**2)
+    turned = cosine * own + np.sqrt(1 - cosine**2) * size * away
+    return (own @ projection >= 0) != (turned @ projection >= 0)
+
+
+def choose_tables(differ: np.ndarray, most_bits: int, recall: float = 0.95, most_tables: int = 128, seed: int = 7) -> tuple[list[list[int]], int]:
+    """The code bits of each Hamming table, and the most bits in which a pair may differ.
+
+    Four tables share out the code; others of random bits are added until ``recall`` of the given pairs meet. Where
+    ``most_tables`` are too few, the codes tell nothing and one table without bits pairs all vectors.
+    """
+    rng = np.random.default_rng(seed)
+    tables = [list(range(start, start + TABLE_BITS)) for start in range(0, CODE_BITS, TABLE_BITS)]
+    if not len(differ):
+        return tables, most_bits
+    most_bits = max(most_bits, math.ceil(np.quantile(differ.sum(axis=1), 0.999)))
+    near = differ.sum(axis=1) <= most_bits
+    met = np.any([differ[:, bits].sum(axis=1) <= 2 for bits in tables], axis=0)
+    while (met & near).mean() < recall:
+        if len(tables) == most_tables:
+            return [[]], CODE_BITS
+        tables.append(sorted(rng.choice(CODE_BITS, TABLE_BITS, replace=False).tolist()))
+        met |= differ[:, tables[-1]].sum(axis=1) <= 2
+    return tables, most_bits
+
+
+def _candidate_pairs(classes: DataFrame, tables: list[list[int]], most_bits: int) -> DataFrame:
     """Pairs whose codes agree in all but two bits of some table, and in enough bits overall.
 
     Every code enters its own bucket and those one bit away, in each table; codes two
     bits apart then meet half-way.
     """
-    mask = (1 << TABLE_BITS) - 1
-    keys = (
-        f"flatten(transform(sequence(0, {CODE_BITS // TABLE_BITS - 1}), t -> transform(sequence(-1, {TABLE_BITS - 1}), "
-        f"i -> CAST(((shiftrightunsigned(code, t * {TABLE_BITS}) & {mask}) ^ if(i < 0, 0L, shiftleft(1L, i))) + t * {mask + 1} AS INT))))"
-    )
+    # Bit 0 is the sign of the first projection, the highest bit of the long.
+    flips = [[0, *(1 << (CODE_BITS - 1 - bit) for bit in bits)] for bits in tables]
+    signed = lambda value: f"CAST({value - (1 << CODE_BITS) if value >> (CODE_BITS - 1) else value} AS BIGINT)"
+    table_list = ", ".join(f"named_struct('mask', {signed(sum(own))}, 'flips', array({', '.join(map(signed, own))}))" for own in flips)
+    keys = f"flatten(transform(array({table_list}), (t, i) -> transform(t.flips, flip -> hash(i, (code & t.mask) ^ flip))))"
     buckets = classes.select("class", "code", "dimensions", F.explode(F.expr(keys)).alias("bucket"))
     left = buckets.select("bucket", "dimensions", F.col("class").alias("a"), F.col("code").alias("code_a"))
     right = buckets.select("bucket", "dimensions", F.col("class").alias("b"), F.col("code").alias("code_b"))
@@ -121,14 +160,17 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str, vector_col: str, thr
     sample = np.zeros((max(1, len(units)), longest))
     for row, drawn_unit in zip(sample, units):
         row[: drawn_unit["n"]] = drawn_unit["unit"]
-    coded = saved(classes.select("class", F.size("unit").alias("dimensions"), binary_codes(F.col("unit"), *learn_rotation(sample)).alias("code")))
+    centre, projection = learn_rotation(sample)
+    coded = saved(classes.select("class", F.size("unit").alias("dimensions"), binary_codes(F.col("unit"), centre, projection).alias("code")))
 
-    # Each bit of a pair at the threshold differs with this probability; four deviations more are let through.
+    # Each bit of a pair at the threshold differs with this probability if the centre is small; four deviations more are let through.
     flip = math.acos(threshold) / math.pi
     most_bits = math.ceil(CODE_BITS * flip + 4 * math.sqrt(CODE_BITS * flip * (1 - flip)))
+    # A large common component widens the angle between centred vectors, so the tables are chosen by measured pairs.
+    tables, most_bits = choose_tables(bits_that_differ(sample, centre, projection, threshold), most_bits)
     cosine = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda sum_, x: sum_ + x)
     links = saved(
-        _candidate_pairs(coded, most_bits)
+        _candidate_pairs(coded, tables, most_bits)
         .join(classes.select(F.col("class").alias("a"), F.col("unit").alias("unit_a"), F.col("copies").alias("copies_a")), "a")
         .join(classes.select(F.col("class").alias("b"), F.col("unit").alias("unit_b"), F.col("copies").alias("copies_b")), "b")
         .where(cosine >= threshold)

@@ -10,6 +10,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,21 @@ def test_vectors_match_exact_cosines(spark):
     }
 
 
+def test_vectors_with_a_large_common_part_are_linked(spark):
+    draw = np.random.default_rng(3)
+    own = draw.standard_normal((300, 64))
+    own[:, 0] = 0
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    # Each second vector has a cosine of 0.55 with the first outside the common part, which makes 0.91 with it.
+    away = own[1::2] - (own[1::2] * own[::2]).sum(axis=1, keepdims=True) * own[::2]
+    own[1::2] = 0.55 * own[::2] + math.sqrt(1 - 0.55**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    vectors = math.sqrt(0.2) * own
+    vectors[:, 0] = math.sqrt(0.8)
+    want = int(((vectors @ vectors.T) >= 0.9).sum()) - len(vectors)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
+    assert near_duplicate_vectors(table, "vec_id", "v").agg(F.sum("n_links")).first()[0] >= 0.93 * want
+
+
 def test_verified_spans_match_plain_search(spark):
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
