@@ -51,14 +51,8 @@ def retry_after_seconds(value: Column, requested_at: Column) -> Column:
 
 
 def request_outcomes(attempts: DataFrame, responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    # Only an unchanged answer depends on what the request asked for.
-    unchanged = attempts.where(F.col("status") == 304).select(*RESPONSE_KEY)
-    conditional = (
-        responses.join(unchanged, RESPONSE_KEY, "left_semi")
-        .select(*RESPONSE_KEY, conditional_request().alias("conditional"))
-        .groupBy(*RESPONSE_KEY)
-        .agg(F.max("conditional").alias("conditional"))
-    )
+    # Found among the responses alone, so that the attempts may be a stream.
+    conditional = responses.where(conditional_request()).select(*RESPONSE_KEY, F.lit(True).alias("conditional")).distinct()
     a = attempts.join(conditional, RESPONSE_KEY, "left")
     status = F.col("status")
     seconds = F.when(status == 429, retry_after_seconds(F.col("retry_after"), F.col("requested_at")))
