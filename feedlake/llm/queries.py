@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlake.llm import compression_quality, personal_data
 from feedlake.llm.decontamination import benchmark_overlap, is_contaminated
 from feedlake.llm.embedding_codes import near_duplicate_vectors
+from feedlake.llm.filter_audit import failure_combinations, order_effects
 from feedlake.llm.license_scan import find_licenses
 from feedlake.llm.line_templates import drop_repeated_lines
 from feedlake.llm.mixing import mix_sources
@@ -119,3 +120,24 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_round_trip(_table(spark, tables_dir, "pages"), "page_id", "url", "html").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact"
     )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, at every step of all their orders.
+
+    A: under 200 words. B: less than half of the words are different. C: over 3% capital letters. D: a symbol of
+    markup or code. E: the text of a document with a smaller id. Good and toxic documents are those so labelled.
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    text = F.coalesce(docs["text"], F.lit(""))
+    docs = docs.select("doc_id", "lang", text.alias("text"), F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "").alias("words"))
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", ""))
+    failures = {
+        "A": F.size("words") < 200,
+        "B": F.size(F.array_distinct("words")) * 100 < F.size("words") * 50,
+        "C": capitals * 100 > F.length("text") * 3,
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    marks = {"good": labels["quality"] == 1, "toxic": labels["toxic"] == 1}
+    combinations = failure_combinations(docs, "doc_id", "text", "lang", failures, labels.select("doc_id", "quality", "toxic"), marks)
+    return order_effects(combinations, [*failures, "E"], marks)

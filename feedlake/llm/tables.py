@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlake.session import fresh_dir
 
@@ -24,3 +25,17 @@ def unused_name(frame: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def possibly_among(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 26) -> DataFrame:
+    """Rows whose ``key``, a 64-bit hash, may be in the column of that name of ``wanted``; all that are there stay.
+
+    The hashes become a bitmap of ``2 ** bits`` bits, which is sent to the tasks as at most ``2 ** (bits - 6)`` words. So rows
+    are told apart before any shuffle, whatever the size of both tables; the fuller the bitmap, the more others stay.
+    """
+    word, mask = unused_name(rows, "bitmap_word"), unused_name(rows, "bitmap_mask")
+    place = F.shiftrightunsigned(F.col(key), 64 - bits)
+    bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(`{key}`, {64 - bits}) & 63 AS INT))")
+    bitmap = wanted.groupBy(F.shiftright(place, 6).alias(word)).agg(F.bit_or(bit).alias(mask))
+    near = rows.join(F.broadcast(bitmap), F.shiftright(place, 6) == F.col(word))
+    return near.where(F.col(mask).bitwiseAND(bit) != 0).select(*rows.columns)
