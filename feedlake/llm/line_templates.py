@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.tables import saved, unused_name
+from feedlake.llm.tables import mark_possible, possibly_among, saved, unused_name
 
 # Stands for a field that varies: any token with a digit.
 FIELD = "<*>"
@@ -22,81 +22,86 @@ def mask_fields(line: Column) -> Column:
     return F.when(line.rlike("[0-9]") & line.rlike(WORD), masked).otherwise(F.trim(line))
 
 
-def _with_shares(parts: DataFrame, key: Column, agreement: float) -> DataFrame:
-    """Per line: its ``parts``, each with the number ``n`` of lines that have its ``key``, and ``least``.
+def masked_lines(docs: DataFrame, doc: Column, text: Column, leading_tokens: int) -> DataFrame:
+    """Every line with a visible character: ``doc``, ``number``, ``masked`` text, its hash ``whole``, and its ``leaf`` in the tree.
 
-    ``least`` is the number that ``agreement`` of the line's parts reach. Below 2, no other line can agree with it.
+    Only a line that has words and more tokens than the leading ones has a leaf; another is known by its masked text alone.
     """
-    keyed = parts.withColumn("key", key)
-    counts = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    part = F.struct(F.coalesce("n", F.lit(1)).alias("n"), "part", "word")
-    lines = keyed.join(counts, "key", "left").groupBy("whole").agg(F.collect_list(part).alias("parts"))
-    least = F.sort_array("parts.n", asc=False)[F.ceil(agreement * F.size("parts")).cast("int") - 1]
-    return saved(lines.withColumn("least", least).where("least > 1"))
-
+    lines = docs.select(doc.alias("doc"), F.posexplode(F.split(text, "\n", -1)).alias("number", "line"))
+    lines = lines.where(F.col("line").rlike(r"[^\s\p{Z}]")).select("doc", "number", mask_fields(F.col("line")).alias("masked"))
+    spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" ")))
+    leaf = F.xxhash64(spaces, F.substring_index("masked", " ", leading_tokens))
+    return lines.withColumns({"whole": F.xxhash64("masked"), "leaf": F.when((spaces >= leading_tokens) & F.col("masked").rlike(WORD), leaf)})
 
-def leaf_templates(lines: DataFrame, known: DataFrame, agreement: float) -> DataFrame:
-    """Lines that share a template with others of their leaf: ``whole`` (hash of the masked line) and ``template``.
 
-    ``known`` has the hashes of ``lines``; only leaves that hold different lines are read again in full.
+def word_templates(lines: DataFrame, leaves: DataFrame, agreement: float, least_lines: int, least_words: int) -> DataFrame:
+    """Templates whose fields are words: ``whole`` (hash of a masked line) and its ``template``.
 
-    A leaf may hold any number of templates. Each line first joins those that share one of its tokens, the rarest that
-    belongs to its ``agreement`` most frequent ones. Among these lines its template keeps the tokens that are more than half as frequent as
-    that share of them, at least one with letters. Lines with the same kept tokens in the same places have one template.
-    Every different line counts once, however often it recurs.
+    Of the tokens of a line, those stay that ``least_lines`` different lines of its leaf have in the same place; the others vary. The line
+    has a template if at least ``agreement`` of its tokens stay, and ``least_words`` of these are words. ``leaves`` has the leaves to look into.
     """
-    leaves = saved(known.groupBy("leaf").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("leaf IS NOT NULL AND least <> most").select("leaf"))
-    mixed = lines.join(leaves, "leaf").groupBy("leaf", "whole").agg(F.first("masked").alias("masked"))
-    tokens = mixed.select("leaf", "whole", F.posexplode(F.split("masked", " ")).alias("place", "token"))
-    parts = saved(tokens.select("whole", F.xxhash64("leaf", "place", "token").alias("part"), F.col("token").rlike(r"\p{L}").alias("word")))
-
-    near = _with_shares(parts, F.col("part"), agreement)
-    shared = F.array_min(F.transform(F.filter("parts", lambda part: part["n"] == F.col("least")), lambda part: part["part"]))
-    # Worked out before the parts are spread, so once for a line.
-    near = near.select("whole", "parts", shared.alias("shared")).select("whole", "shared", F.explode("parts").alias("p"))
-    near = near.select("whole", "shared", "p.part", "p.word")
-    alike = _with_shares(near, F.xxhash64("shared", "part"), agreement)
-    kept = F.filter("parts", lambda part: part["n"] * 2 > F.col("least"))
-    alike = alike.select("whole", kept.alias("kept")).where(F.exists("kept", lambda part: part["word"]))
-    return saved(alike.select("whole", F.xxhash64(F.array_sort("kept.part")).alias("template")))
-
-
-def drop_repeated_lines(docs: DataFrame, id_col: str, text_col: str, into: str, leading_tokens: int = 3, agreement: float = 0.7) -> DataFrame:
-    """Drop every line whose template an earlier document has already shown.
-
-    Lines are parsed by a tree of fixed depth: first by their number of space-separated tokens, then by their leading tokens,
-    with tokens that hold digits taken as variable. The lines under one leaf that agree in most positions form
-    a template, and their other positions vary; any other line is a template of its own. Lines without a word that has
-    letters and no digit, such as rows of figures, are only equal to the same text.
-    A template that recurs across documents stays in the one with the smallest id and is dropped
-    everywhere else, so that no passage leaves the corpus altogether.
+    different = lines.join(leaves, "leaf").groupBy("leaf", "whole").agg(F.first("masked").alias("masked"))
+    tokens = F.split("masked", " ")
+    parts = different.select("leaf", "whole", F.size(tokens).alias("tokens"), F.posexplode(tokens).alias("place", "token"))
+    parts = saved(parts.select("whole", "tokens", F.xxhash64("leaf", "place", "token").alias("part"), F.col("token").rlike(r"\p{L}").cast("int").alias("word")))
+    frequent = saved(parts.groupBy("part").count().where(F.col("count") >= least_lines).select("part"))
+    kept = parts.join(frequent, "part").groupBy("whole", "tokens").agg(F.array_sort(F.collect_list("part")).alias("kept"), F.sum("word").alias("words"))
+    enough = (F.size("kept") >= agreement * F.col("tokens")) & (F.col("words") >= least_words)
+    return saved(kept.where(enough).select("whole", F.xxhash64("kept").alias("template")))
+
+
+def _shown_before(lines: DataFrame, key: str, least_documents: int) -> DataFrame:
+    """``doc`` and ``number`` of the lines whose ``key`` a smaller ``doc`` has, if ``least_documents`` have it."""
+    found = [F.min("doc").alias("owner"), F.max("doc").alias("last"), *([F.countDistinct("doc").alias("documents")] if least_documents > 2 else [])]
+    owners = lines.groupBy(key).agg(*found).where("owner <> last")
+    owners = saved((owners.where(F.col("documents") >= least_documents) if least_documents > 2 else owners).select(key, "owner"))
+    return possibly_among(lines, key, owners).join(owners, key).where("doc <> owner").select("doc", "number")
+
+
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str, text_col: str, into: str, leading_tokens: int = 3, agreement: float = 0.7, least_documents: int = 20, least_words: int = 8
+) -> DataFrame:
+    """Drop every line that an earlier document has already shown, whatever its numbers.
+
+    Lines are equal if their texts are, with space-separated tokens that hold digits taken as variable. Lines without a word that has
+    letters and no digit, such as rows of figures, are only equal to the same text. Beyond that, lines are parsed by a tree of fixed
+    depth: first by their number of tokens, then by their leading ones. Under a leaf, lines that agree in most places form a template, and their other *words* vary
+    too. As sentences may differ in the one word that matters, such a template needs ``least_words`` fixed words and
+    ``least_documents`` documents.
+    What recurs across documents stays in the one with the smallest id and is dropped everywhere else, so that no passage leaves the corpus altogether.
 
     Adds a struct ``into`` of ``text`` (the lines that stay), ``n_lines`` and ``dropped`` (numbers of the
     dropped lines, from 0), which replaces a column of that name. Blank lines stay, and so do repeats inside one document. A null text stays null and has no lines; an empty one has one.
     Documents without an id come first in order. Repeated rows count as one document and are treated alike.
     """
-    doc_key, dropped = unused_name(docs, "doc_key"), unused_name(docs, "dropped_lines")
+    doc_hash, dropped, possible = (unused_name(docs, name) for name in ("doc_hash", "dropped_lines", "has_dropped_lines"))
     # The hash tells apart documents that share an id.
-    named = docs.withColumn(doc_key, F.struct(docs[id_col].alias("id"), F.xxhash64(docs[id_col], docs[text_col]).alias("hash")))
-    lines = named.select(F.col(doc_key).alias("doc"), F.posexplode(F.split(docs[text_col], "\n", -1)).alias("number", "line"))
-    lines = lines.where(F.col("line").rlike(r"[^\s\p{Z}]")).select("doc", "number", mask_fields(F.col("line")).alias("masked"))
-    lines = lines.withColumn("whole", F.xxhash64("masked"))
-    spaces = F.length("masked") - F.length(F.replace("masked", F.lit(" ")))
-    # Lines that the leading tokens give in full, and those without a word, have no variants.
-    varied = (spaces >= leading_tokens) & F.col("masked").rlike(WORD)
-    lines = lines.withColumn("leaf", F.when(varied, F.xxhash64(spaces, F.substring_index("masked", " ", leading_tokens))))
-
-    known = saved(lines.drop("masked"))
-    shared = leaf_templates(lines.select("leaf", "whole", "masked"), known, agreement)
-    known = known.join(shared, "whole", "left").select("doc", "number", F.coalesce("template", "whole").alias("template"))
-    owners = saved(known.groupBy("template").agg(F.min("doc").alias("owner"), F.max("doc").alias("last")).where("owner <> last").select("template", "owner"))
-    repeats = known.join(owners, "template").where("doc <> owner").groupBy("doc").agg(F.array_sort(F.collect_set("number")).alias(dropped))
-    repeats = saved(repeats).select(F.struct("doc", dropped).alias(dropped))
-    same = (F.col(f"{doc_key}.hash") == F.col(f"{dropped}.doc.hash")) & F.col(f"{doc_key}.id").eqNullSafe(F.col(f"{dropped}.doc.id"))
+    named = docs.withColumn(doc_hash, F.xxhash64(docs[id_col], docs[text_col]))
+    doc = F.struct(F.col(id_col).alias("id"), F.col(doc_hash).alias("hash"))
+    known = saved(masked_lines(named, doc, F.col(text_col), leading_tokens).select("doc", "number", "whole", "leaf"))
+
+    # Texts are read again only where enough different lines share a leaf.
+    leaves = known.where("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("lines"), F.min("whole").alias("least"), F.max("whole").alias("most"))
+    leaves = saved(leaves.where((F.col("lines") >= least_documents) & (F.col("least") != F.col("most"))).select("leaf"))
+    holders = saved(possibly_among(known, "leaf", leaves).select(F.col("doc.hash").alias(doc_hash)).distinct())
+    lines = masked_lines(possibly_among(named, doc_hash, holders), doc, F.col(text_col), leading_tokens)
+    templates = word_templates(possibly_among(lines, "leaf", leaves), leaves, agreement, least_documents, least_words)
+    in_templates = saved(possibly_among(known, "whole", templates).join(templates, "whole").select("doc", "number", "template"))
+
+    repeats = _shown_before(known, "whole", 2).unionByName(_shown_before(in_templates, "template", least_documents))
+    repeats = repeats.groupBy("doc").agg(F.array_sort(F.collect_set("number")).alias(dropped))
+    repeats = saved(repeats.select(F.col("doc.hash").alias(doc_hash), F.struct("doc.id", dropped).alias(dropped)))
+
+    # Only documents that may lose lines are shuffled.
+    marked = mark_possible(named, doc_hash, repeats, possible)
+    found = repeats.withColumnRenamed(doc_hash, possible)
+    same = (F.col(doc_hash) == found[possible]) & F.col(id_col).eqNullSafe(F.col(f"{dropped}.id"))
+    changed = marked.where(F.col(possible)).drop(possible).join(found, same, "left").drop(possible)
+    unchanged = marked.where(~F.col(possible)).drop(possible).withColumn(dropped, F.lit(None).cast(found.schema[dropped].dataType))
     numbers = F.coalesce(F.col(f"{dropped}.{dropped}"), F.expr("CAST(array() AS array<int>)"))
-    all_lines = F.split(docs[text_col], "\n", -1)
-    kept = F.when(F.size(numbers) == 0, docs[text_col]).otherwise(
+    all_lines = F.split(text_col, "\n", -1)
+    kept = F.when(F.size(numbers) == 0, F.col(text_col)).otherwise(
         F.array_join(F.filter(all_lines, lambda line, number: ~F.array_contains(numbers, number)), "\n")
     )
-    result = F.struct(kept.alias("text"), F.when(docs[text_col].isNull(), 0).otherwise(F.size(all_lines)).alias("n_lines"), numbers.alias("dropped"))
-    return named.join(repeats, same, "left").withColumn(into, result).drop(doc_key, dropped)
+    result = F.struct(kept.alias("text"), F.when(F.col(text_col).isNull(), 0).otherwise(F.size(all_lines)).alias("n_lines"), numbers.alias("dropped"))
+    return changed.unionByName(unchanged).withColumn(into, result).drop(doc_hash, dropped)

@@ -27,15 +27,21 @@ def unused_name(frame: DataFrame, base: str) -> str:
     return base
 
 
-def possibly_among(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 26) -> DataFrame:
-    """Rows whose ``key``, a 64-bit hash, may be in the column of that name of ``wanted``; all that are there stay.
+def mark_possible(rows: DataFrame, key: str, wanted: DataFrame, into: str, bits: int = 26) -> DataFrame:
+    """Tell rows whose ``key``, a 64-bit hash, may be in the column of that name of ``wanted`` from those that surely aren't.
 
     The hashes become a bitmap of ``2 ** bits`` bits, which is sent to the tasks as at most ``2 ** (bits - 6)`` words. So rows
-    are told apart before any shuffle, whatever the size of both tables; the fuller the bitmap, the more others stay.
+    are told apart before any shuffle, whatever the size of both tables; the fuller the bitmap, the more are possible. A null key is not.
     """
     word, mask = unused_name(rows, "bitmap_word"), unused_name(rows, "bitmap_mask")
     place = F.shiftrightunsigned(F.col(key), 64 - bits)
     bit = F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(`{key}`, {64 - bits}) & 63 AS INT))")
     bitmap = wanted.groupBy(F.shiftright(place, 6).alias(word)).agg(F.bit_or(bit).alias(mask))
-    near = rows.join(F.broadcast(bitmap), F.shiftright(place, 6) == F.col(word))
-    return near.where(F.col(mask).bitwiseAND(bit) != 0).select(*rows.columns)
+    near = rows.join(F.broadcast(bitmap), F.shiftright(place, 6) == F.col(word), "left")
+    return near.withColumn(into, F.coalesce(F.col(mask).bitwiseAND(bit) != 0, F.lit(False))).drop(word, mask)
+
+
+def possibly_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows that ``mark_possible`` finds possible: all whose ``key`` is in ``wanted``, and a few others."""
+    flag = unused_name(rows, "possible")
+    return mark_possible(rows, key, wanted, flag).where(F.col(flag)).drop(flag)

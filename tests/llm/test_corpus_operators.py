@@ -161,8 +161,38 @@ def test_short_repeated_lines_and_those_without_spaces_stay_once(spark):
     assert lines_left(spark, texts) == [texts[0], texts[2], "\nend"]
 
 
+def test_sentences_that_differ_in_a_word_stay(spark):
+    texts = [f"The value of the constant is roughly {number} in all cases" for number in ("three", "seven", "nine", "forty")]
+    assert lines_left(spark, texts) == texts
+    # However many there are, a few common words make no template.
+    texts = [f"It is a very {words(1, seed)} day" for seed in range(40)]
+    assert lines_left(spark, texts) == list(dict.fromkeys(texts))
+
+
+def test_repeated_lines_equal_a_plain_version(spark):
+    draw = random.Random(5)
+    pool = ["one word 7", "one word 8", "1 2 3", "1 2 4", " ab", "ab ", "", "  ", "é 9 ü", "no number here", "x", "  tab\tbed 4"]
+    rows = [(number, "\n".join(draw.choices([*pool, words(5, number)], k=draw.randint(1, 6)))) for number in range(60)]
+
+    def masked(line: str) -> str:
+        tokens = line.strip(" ").split(" ")
+        has_word = any(re.search(r"[^\W\d_]", token) and not re.search("[0-9]", token) for token in tokens)
+        return " ".join("#" if has_word and re.search("[0-9]", token) else token for token in tokens)
+
+    owner: dict[str, int] = {}
+    for number, text in rows:
+        for line in text.split("\n"):
+            owner.setdefault(masked(line), number)
+    expected = {number: [at for at, line in enumerate(text.split("\n")) if line.strip() and owner[masked(line)] != number] for number, text in rows}
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", "o").collect()
+    assert {row["doc_id"]: row["o"]["dropped"] for row in found} == expected
+    for row in found:
+        lines = row["text"].split("\n")
+        assert row["o"]["text"] == "\n".join(line for at, line in enumerate(lines) if at not in expected[row["doc_id"]])
+
+
 def test_a_leaf_holds_several_templates(spark):
-    names = ["Anna", "Bert", "Carl", "Dora", "Emil", "Fay"]
+    names = [f"{first}{last}" for first in ("An", "Ber", "Car", "Do", "Em") for last in ("a", "en", "il", "os", "ut")]
     first = [f"Written for you by {name} in our new office" for name in names]
     second = [f"Written for you with {name} at the old harbour" for name in names]
     exact = ["Written for you under some quite other heading here"] * 20
