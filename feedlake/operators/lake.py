@@ -104,7 +104,7 @@ def field_value(record: str, field: str, as_type: str) -> Column:
 
 
 def provider_preview(records: DataFrame, rows: int = 20) -> DataFrame:
-    ordered = records.orderBy("_pipeline_run_id", "_request_seq", "_record_index").limit(rows)
+    ordered = parse.readable(records.orderBy("_pipeline_run_id", "_request_seq", "_record_index").limit(rows))
     w = Window.orderBy("_pipeline_run_id", "_request_seq", "_record_index")
     return ordered.select(
         F.row_number().over(w).cast("int").alias("position"),
@@ -123,7 +123,7 @@ def top_by_field(records: DataFrame, field: str, k: int, id_field: str = "id") -
     value = field_value("record", field, "string")
     id_text = F.get_json_object(F.col("record"), f"$['{id_field}']")
     top = (
-        records.select(value.alias("value"), id_text.alias("id"), "_pipeline_run_id", "_request_seq", "_record_index")
+        parse.readable(records).select(value.alias("value"), id_text.alias("id"), "_pipeline_run_id", "_request_seq", "_record_index")
         .orderBy(F.col("value").asc_nulls_last(), "_pipeline_run_id", "_request_seq", "_record_index")
         .limit(k)
     )
@@ -159,7 +159,7 @@ def json_type_name(v: Column) -> Column:
 def run_profile(records: DataFrame, sources: DataFrame) -> DataFrame:
     """Records per committed run by ID presence and the JSON type of the ID field."""
     dim = parse.source_dimension(sources).select(F.col("source").alias("_source"), "id_fields")
-    keyed = records.join(dim, "_source", "left").withColumn(
+    keyed = parse.readable(records).join(dim, "_source", "left").withColumn(
         "_id_field",
         F.element_at(F.filter("id_fields", lambda f: F.array_contains(F.json_object_keys("record"), f)), 1),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from feedlake.functions.columns import LINEAGE_COLUMNS, has_header, header, sha256_hex
-from feedlake.functions.payload import parse_page
+from feedlake.functions.payload import READABLE_NUMBER, parse_page, with_readable_numbers
 from feedlake.operators.runs import RESPONSE_KEY
 
 FORMAT_REASONS = ("html_content_type", "invalid_utf8", "invalid_json", "invalid_xml", "xml_entities")
@@ -53,6 +53,20 @@ def _parse_batch(shape: pd.Series, body: pd.Series, id_fields: pd.Series) -> pd.
 parse_pages = pandas_udf(_parse_batch, PAGE_SCHEMA).asNondeterministic()
 
 
+@pandas_udf(T.StringType())
+def _with_readable_numbers(record: pd.Series) -> pd.Series:
+    return record.map(with_readable_numbers, na_action="ignore")
+
+
+def readable(records: DataFrame, into: str = "record") -> DataFrame:
+    """Records that Spark's JSON functions can read, put into column ``into``.
+
+    They give up a whole record for one number of 1,000 characters; such numbers become strings. Only these records' texts go through Python.
+    """
+    long_number = F.when(F.col("record").rlike(f"[-+.eE0-9]{{{READABLE_NUMBER}}}"), F.col("record"))
+    return records.withColumn(into, F.coalesce(_with_readable_numbers(long_number), F.col("record")))
+
+
 def source_dimension(sources: DataFrame) -> DataFrame:
     """The configured feeds with the settings that parsing and sweeping need."""
     return sources.select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.columns import body_hash, sorted_codes
-from feedlake.operators.parse import page_record_count
+from feedlake.operators.parse import page_record_count, readable
 from feedlake.operators.runs import TRY
 
 # A missing-ID or missing-field share strictly above this is an error.
@@ -160,7 +160,7 @@ def required_fields_check(records: DataFrame) -> DataFrame:
     both the record count and the missing count.
     """
     # Exploding a single parsed map keeps the parse out of the loop over fields.
-    parsed = records.select(*TRY, "required_fields", F.explode(F.array(F.from_json("record", "map<string,string>"))).alias("_map"))
+    parsed = readable(records).select(*TRY, "required_fields", F.explode(F.array(F.from_json("record", "map<string,string>"))).alias("_map"))
     fields = F.col("_map")
     flags = F.transform(
         F.array_distinct("required_fields"),

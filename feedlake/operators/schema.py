@@ -16,6 +16,7 @@ from pyspark.sql.functions import pandas_udf
 
 from feedlake.functions.columns import LINEAGE_COLUMNS
 from feedlake.functions.payload import merged_field_type, record_field_types
+from feedlake.operators.parse import readable
 
 _FIELD_TYPES = T.StructType(
     [T.StructField("fields", T.ArrayType(T.StringType())), T.StructField("types", T.ArrayType(T.StringType()))]
@@ -115,5 +116,5 @@ def source_schemas(spark: SparkSession, field_types_df: DataFrame, reserved: tup
 def widen(records: DataFrame, schema: T.StructType, lineage: list[str] | None = None) -> DataFrame:
     """Lineage columns plus one typed column per provider field, null where absent."""
     cols = lineage if lineage is not None else list(LINEAGE_COLUMNS)
-    parsed = records.withColumn("_wide", F.from_json("record", schema))
+    parsed = readable(records).withColumn("_wide", F.from_json("record", schema))
     return parsed.select(*cols, *[F.col("_wide").getField(f.name).alias(f.name) for f in schema.fields])

@@ -125,3 +125,17 @@ def test_hostile_values_keep_their_record():
 def test_number_identity_of_any_length():
     digits = "9" * 4500
     assert p.parse_json_page("notice_array", '[{"id": %s}]' % digits, ["id"])["ids"] == [digits]
+
+
+def test_strings_that_look_like_marks_stay_strings():
+    """A made-up string with a null character in front."""
+    text = '[{"id": "\\u0000number:12", "n": %s}]' % ("1" * 5000)
+    page = p.parse_json_page("notice_array", text, ["id"])
+    assert page["records"] == ['{"id":"\\u0000number:12","n":%s}' % ("1" * 5000)]
+    assert page["ids"] == ["\0number:12"]
+
+
+def test_malformed_xml_comes_before_its_entities():
+    declared = b'<!DOCTYPE r [<!ENTITY e "x">]><rss><channel><item><title>&e;</title></item>'
+    assert p.parse_rss_page(declared, [])["reason"] == "invalid_xml"
+    assert p.parse_rss_page(declared + b"</channel></rss>", [])["reason"] == "xml_entities"
