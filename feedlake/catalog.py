@@ -281,6 +281,11 @@ def required_fields_check(spark: SparkSession, base: str) -> DataFrame:
     return quality.required_fields_check(effective_records(effective_pages(_landed(spark, base))))
 
 
+def reserved_field_check(spark: SparkSession, base: str) -> DataFrame:
+    """Runs whose records bring a provider field named like a lineage column."""
+    return quality.reserved_field_check(effective_records(effective_pages(_landed(spark, base))))
+
+
 def validation_report(spark: SparkSession, base: str) -> DataFrame:
     """All checks combined per effective try; any error blocks the run from loading."""
     return _history(_landed(spark, base)).validation
@@ -295,6 +300,12 @@ def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return metrics.request_outcomes(landed.attempts, landed.responses)
 
 
+def retry_chains(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's attempts in order, the waits between them and how it ended."""
+    landed = _landed(spark, base)
+    return metrics.retry_chains(metrics.request_outcomes(landed.attempts, landed.responses, keep=("requested_at",)))
+
+
 def request_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per try: attempts, retries, received bytes and a histogram by status or exception name."""
     return metrics.request_stats(_landed(spark, base).attempts)
@@ -324,12 +335,18 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Per-run metrics folded from the stage event log, upserted into a metrics table."""
-    m = materialize(metrics.source_run_metrics(_landed(spark, base).stage_events))
-    bronze.upsert(m, _lake(spark, "metrics"), "metrics", runs.RUN, ["source"])
+    """Per-run metrics folded from the stage event log; stored in a metrics table with each run's stage attempts."""
+    events = _landed(spark, base).stage_events
+    m = materialize(metrics.source_run_metrics(events))
+    bronze.upsert(metrics.with_stage_attempts(m, metrics.stage_attempts(events)), _lake(spark, "metrics"), "metrics", runs.RUN, ["source"])
     return m
 
 
+def stage_attempts(spark: SparkSession, base: str) -> DataFrame:
+    """Every attempt of every stage of a run with its duration, outcome and error."""
+    return metrics.stage_attempts(_landed(spark, base).stage_events)
+
+
 def failure_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Every failed or retried stage with its error type, shortened message, retryability and outcome."""
     return metrics.failure_ledger(_landed(spark, base).stage_events)
@@ -420,6 +437,18 @@ def state_overview(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def fetch_plan(spark: SparkSession, base: str, now: dt.datetime | None = None) -> DataFrame:
+    """The next requests of every enabled feed, planned from the state that a lake has stored after all landed runs.
+
+    ``now`` defaults to the latest fetch.
+    """
+    landed = _landed(spark, base)
+    path = _lake(spark, "fetch-state")
+    ingest.store_state(spark, _history(landed), path)
+    now = now or landed.responses.agg(F.max("fetched_at")).first()[0]
+    return sweep.fetch_plan(landed.sources, ingest.source_state(spark, path), F.lit(now).cast("timestamp"))
+
+
 def extraction_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per run's effective try: fetched or not_modified, pages, records, bytes, time span and warnings."""
     landed = _landed(spark, base)

@@ -18,6 +18,19 @@ from feedlake.operators.runs import TRY
 ORDER = ["_order_at", "pipeline_run_id"]
 
 
+STORED_STATE = {
+    "watermark": "long", "cursor": "string", "high_mark": "long", "etag": "string", "last_modified": "string", "content_sha256": "string",
+    "feed_sha256": "map<string,string>",
+}
+
+
+def with_stored(runs_: DataFrame, stored: DataFrame | None, *names: str) -> DataFrame:
+    """Add ``stored_<name>``: what the source's stored state has, null without one."""
+    if stored is None:
+        return runs_.withColumns({f"stored_{name}": F.lit(None).cast(STORED_STATE[name]) for name in names})
+    return runs_.join(stored.select("source", *[F.col(name).alias(f"stored_{name}") for name in names]), "source", "left")
+
+
 def full_refresh_flags(run_requests: DataFrame) -> DataFrame:
     """Per try: whether a full refresh was asked (null reads as false)."""
     return run_requests.groupBy(*TRY).agg(
@@ -47,12 +60,14 @@ def run_facts(pages: DataFrame, validation: DataFrame, run_requests: DataFrame)
     )
 
 
-def snapshot_change(facts: DataFrame) -> DataFrame:
+def snapshot_change(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     runs_ = facts.where(F.col("shape") == "notice_array").withColumn("_order_at", F.col("seq1_fetched_at"))
     runs_ = carry_last(
         runs_, ["source"], ORDER, F.when(F.col("ok"), F.col("seq1_sha256")), "previous_sha256",
         F.to_date("_order_at"),
     )
+    runs_ = with_stored(runs_, stored, "content_sha256")
+    runs_ = runs_.withColumn("previous_sha256", F.coalesce("previous_sha256", "stored_content_sha256"))
     same = (F.col("seq1_sha256") == F.col("previous_sha256")) & ~F.col("full_refresh")
     same = F.coalesce(same, F.lit(False))
     return runs_.select(
@@ -64,13 +79,15 @@ def snapshot_change(facts: DataFrame) -> DataFrame:
     )
 
 
-def validator_change(facts: DataFrame) -> DataFrame:
+def validator_change(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     r = facts.where(F.col("shape") == "counted_envelope").withColumn("_order_at", F.col("seq1_fetched_at"))
     bucket = F.to_date("_order_at")
     is_200 = F.col("seq1_status") == 200
     # The stored hash is always that of the last 200 run that passed validation:
     # an unchanged run would store the same hash again.
     r = carry_last(r, ["source"], ORDER, F.when(is_200 & F.col("ok"), F.col("seq1_sha256")), "_sha_before", bucket)
+    r = with_stored(r, stored, "content_sha256", "etag", "last_modified")
+    r = r.withColumn("_sha_before", F.coalesce("_sha_before", "stored_content_sha256"))
     unchanged = F.coalesce(is_200 & (F.col("seq1_sha256") == F.col("_sha_before")) & ~F.col("full_refresh"), F.lit(False))
     r = r.withColumn(
         "decision", F.when((F.col("seq1_status") == 304) | unchanged, "not_modified").otherwise("fetched")
@@ -85,6 +102,7 @@ def validator_change(facts: DataFrame) -> DataFrame:
             merges & F.col(col).isNotNull(), F.struct(F.col(col).alias("v"))
         )
         r = carry_last(r, ["source"], ORDER, setter, f"_{name}", bucket, inclusive=True)
+        r = r.withColumn(f"_{name}", F.coalesce(f"_{name}", F.struct(F.col(f"stored_{name}").alias("v"))))
     sha_after = F.when(replaces, F.col("seq1_sha256")).otherwise(F.col("_sha_before"))
     return r.select(
         *TRY,
@@ -103,14 +121,16 @@ def feed_hashes(pages: DataFrame) -> DataFrame:
     )
 
 
-def multi_feed_change(pages: DataFrame, facts: DataFrame) -> DataFrame:
+def multi_feed_change(pages: DataFrame, facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     order = facts.select(*TRY, F.col("first_fetched_at").alias("_order_at"), "ok", "full_refresh")
     feeds = feed_hashes(pages).join(order, TRY, "inner")
     feeds = carry_last(
         feeds, ["source", "feed"], ORDER, F.when(F.col("ok"), F.col("feed_sha256")), "_applied",
         F.to_date("_order_at"),
     )
-    changed = F.coalesce(F.col("feed_sha256") != F.col("_applied"), F.lit(True))
+    feeds = with_stored(feeds, stored, "feed_sha256")
+    applied = F.coalesce(F.col("_applied"), F.col("stored_feed_sha256")[F.col("feed")])
+    changed = F.coalesce(F.col("feed_sha256") != applied, F.lit(True))
     per_run = feeds.groupBy(*TRY).agg(
         F.count(F.lit(1)).alias("feeds"),
         F.array_sort(F.collect_list(F.when(changed, F.col("feed")))).alias("changed_feeds"),
@@ -138,11 +158,14 @@ def applied_feed_state(pages: DataFrame, facts: DataFrame) -> DataFrame:
     return last.groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("feed", "feed_sha256"))).alias("feeds"))
 
 
-def decisions(pages: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per effective try: fetched or not_modified, with the reason, for every shape."""
-    snap = snapshot_change(facts).select(*TRY, "decision", "reason")
-    valid = validator_change(facts).select(*TRY, "decision", "reason")
-    multi = multi_feed_change(pages, facts).select(*TRY, "decision", "reason")
+def decisions(pages: DataFrame, facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per effective try: fetched or not_modified, with the reason, for every shape.
+
+    ``stored`` has the state that each source's earlier runs left, if these are not among ``facts``.
+    """
+    snap = snapshot_change(facts, stored).select(*TRY, "decision", "reason")
+    valid = validator_change(facts, stored).select(*TRY, "decision", "reason")
+    multi = multi_feed_change(pages, facts, stored).select(*TRY, "decision", "reason")
     changed = snap.unionByName(valid).unionByName(multi)
     return facts.select(*TRY).join(changed, TRY, "left").select(
         *TRY, F.coalesce("decision", F.lit("fetched")).alias("decision"), "reason"
@@ -157,9 +180,9 @@ def last_applied_snapshot(facts: DataFrame) -> DataFrame:
     )
 
 
-def last_validators(facts: DataFrame) -> DataFrame:
+def last_validators(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Per counted-envelope source: validators and hash after its last run."""
-    v = validator_change(facts).join(facts.select(*TRY, "seq1_fetched_at"), TRY, "inner")
+    v = validator_change(facts, stored).join(facts.select(*TRY, "seq1_fetched_at"), TRY, "inner")
     pos = F.struct("seq1_fetched_at", "pipeline_run_id")
     return v.groupBy("source").agg(
         F.max_by(F.struct("etag_after", "last_modified_after", "content_sha256_after"), pos).alias("s")

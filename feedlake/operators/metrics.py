@@ -107,6 +107,36 @@ def request_log(pages: DataFrame) -> DataFrame:
     )
 
 
+def retry_chains(outcomes: DataFrame) -> DataFrame:
+    """Per request: its attempts in order, the waits between them and how it ended.
+
+    ``outcomes`` comes from ``request_outcomes`` with ``requested_at`` kept. Waits are summed in whole microseconds.
+    """
+    attempt = F.struct("attempt", "attempt_id", F.unix_micros("requested_at").alias("at"), "outcome")
+    chains = outcomes.groupBy(*RESPONSE_KEY).agg(F.array_sort(F.collect_list(attempt)).alias("chain"))
+    last = F.size("chain") - 1
+    waits = F.zip_with(
+        F.slice("chain", 1, last), F.slice("chain", 2, last), lambda one, following: F.struct(one["outcome"].alias("after"), (following["at"] - one["at"]).alias("wait"))
+    )
+    chains = chains.withColumn("waits", waits)
+
+    def seconds(*after: str) -> Column:
+        counted = F.filter("waits", lambda wait: wait["after"].isin(*after)) if after else F.col("waits")
+        return F.aggregate(counted, F.lit(0).cast("long"), lambda total, wait: total + wait["wait"]) / F.lit(1_000_000.0)
+
+    return chains.select(
+        *RESPONSE_KEY,
+        F.size("chain").cast("bigint").alias("attempts"),
+        F.col("chain.attempt_id").alias("attempt_ids"),
+        F.col("chain.outcome").alias("outcomes"),
+        F.transform("waits", lambda wait: wait["wait"] / F.lit(1_000_000.0)).alias("waits_seconds"),
+        F.element_at("chain", -1)["outcome"].alias("final_outcome"),
+        seconds().alias("delay_seconds"),
+        seconds("rate_limited", "deferred").alias("rate_limit_seconds"),
+        seconds("transient").alias("transient_seconds"),
+    )
+
+
 def latency_quantiles(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 of elapsed_ms per source (rank error 1/accuracy)."""
     q = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], accuracy)
@@ -198,6 +228,39 @@ def source_run_metrics(events: DataFrame) -> DataFrame:
     )
 
 
+def stage_attempts(events: DataFrame) -> DataFrame:
+    """Every attempt of every stage of a run, paired from its start and end events, with duration, outcome and error."""
+    running = F.col("status") == "running"
+    found = distinct_events(events).groupBy(*RUN, "stage", "try_number").agg(
+        F.min("event_id").alias("_first"),
+        F.min_by("at", F.when(running, F.col("event_id"))).alias("started_at"),
+        F.max_by("at", F.when(~running, F.col("event_id"))).alias("ended_at"),
+        F.max_by(F.struct("status", "error"), "event_id").alias("_last"),
+    )
+    retries = Window.partitionBy(*RUN, "stage").orderBy("try_number")
+
+    def seconds_after(earlier: Column) -> Column:
+        return (F.unix_micros("started_at") - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+    return found.select(
+        *RUN, "stage", "try_number",
+        F.row_number().over(Window.partitionBy(*RUN).orderBy("_first")).cast("bigint").alias("position"),
+        "started_at", "ended_at", F.col("_last.status").alias("status"),
+        (-seconds_after(F.col("ended_at"))).alias("duration_seconds"),
+        seconds_after(F.lag("ended_at").over(retries)).alias("retry_wait_seconds"),
+        F.col("_last.error.type").alias("error_type"),
+        F.substring(F.col("_last.error.message"), 1, MESSAGE_CHARS).alias("error_message"),
+        F.col("_last.error.retryable").alias("retryable"),
+    )
+
+
+def with_stage_attempts(run_metrics: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per-run metrics with ``attempts``, the stage attempts of the run in order."""
+    names = [name for name in attempts.columns if name not in RUN and name != "position"]
+    per_run = attempts.groupBy(*RUN).agg(F.array_sort(F.collect_list(F.struct("position", *names))).alias("attempts"))
+    return run_metrics.join(per_run, RUN, "left")
+
+
 def failure_ledger(events: DataFrame) -> DataFrame:
     ev = distinct_events(events).where(F.col("status").isin("failed", "up_for_retry"))
     latest = (

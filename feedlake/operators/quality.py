@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.columns import body_hash, sorted_codes
+from feedlake.functions.columns import LINEAGE_COLUMNS, body_hash, sorted_codes
 from feedlake.operators.parse import page_record_count, readable
-from feedlake.operators.runs import TRY
+from feedlake.operators.runs import RUN, TRY
 
 # A missing-ID or missing-field share strictly above this is an error.
 ERROR_RATIO = 0.05
@@ -181,6 +181,17 @@ def required_fields_check(records: DataFrame) -> DataFrame:
     )
 
 
+def reserved_field_check(records: DataFrame) -> DataFrame:
+    """Runs whose records have a top-level provider field named exactly like a lineage column."""
+    # Texts without such a name anywhere are told apart before any is parsed.
+    suspects = readable(records.where(F.col("record").rlike("|".join(f'"{name}"' for name in LINEAGE_COLUMNS))))
+    taken = F.array_intersect(F.json_object_keys("record"), F.array(*[F.lit(name) for name in LINEAGE_COLUMNS]))
+    found = suspects.select(*RUN, taken.alias("taken")).where(F.size("taken") > 0)
+    return found.groupBy(*RUN).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("taken")))).alias("fields"), F.count(F.lit(1)).alias("records")
+    )
+
+
 def validation_report(pages: DataFrame, records: DataFrame, attempts: DataFrame) -> DataFrame:
     """One report per effective try; checks run in stages and stop at the first that errs."""
     archive = archive_reconcile(pages, attempts).select(

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.changes import with_stored
 from feedlake.operators.history import none_if_nan, ordered_fold
 from feedlake.operators.parse import page_record_count, source_dimension
 from feedlake.operators.runs import TRY
@@ -30,7 +31,7 @@ DEFAULT_LOOKBACK_HOURS = 48
 DEFAULT_OVERLAP_SECONDS = 3600
 
 
-def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> DataFrame:
+def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per landed page of each cursor run's effective try, with run and source settings."""
     settings = source_dimension(sources).select("source", "initial_lookback_hours", "overlap_seconds", "max_pages")
     run_cols = facts.select(
@@ -44,12 +45,13 @@ def page_summaries(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> Da
             | F.coalesce(F.get_json_object("seq1_context", "$.resumed_sweep") == "true", F.lit(False))
         ).alias("resumed"),
     )
-    return (
+    summaries = (
         pages.where(F.col("shape") == "cursor_json")
         .select(*TRY, "seq", "min_pub_date", "max_pub_date", "next_cursor", page_record_count().alias("records"))
         .join(run_cols, TRY, "inner")
         .join(settings, "source", "inner")
     )
+    return with_stored(summaries, stored, "watermark", "cursor", "high_mark")
 
 
 def _int(value):
@@ -63,7 +65,8 @@ def _sweep_fold(rows: Iterator[tuple]) -> Iterator[tuple]:
 
     def finish(pages: list) -> tuple:
         head = pages[0]
-        watermark, cursor, high_mark = states.get(head.source, (None, None, None))
+        left = (_int(head.stored_watermark), none_if_nan(head.stored_cursor), _int(head.stored_high_mark))
+        watermark, cursor, high_mark = states.get(head.source, left)
         full_refresh = bool(head.full_refresh)
         if watermark is None or full_refresh:
             lookback = _int(head.initial_lookback_hours)
@@ -100,7 +103,7 @@ def _sweep_fold(rows: Iterator[tuple]) -> Iterator[tuple]:
                 states[head.source] = (new_wm, None, None)
             else:
                 states[head.source] = (watermark, none_if_nan(kept_pages[-1].next_cursor), run_high)
-        after = states.get(head.source, (None, None, None))
+        after = states.get(head.source, left)
         return (
             head.source, head.pipeline_run_id, _int(head.try_number), used, stop_below,
             len(pages), kept, records, reason, _int(kept_pages[-1].seq),
@@ -116,9 +119,9 @@ def _sweep_fold(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield finish(run)
 
 
-def sweeps(pages: DataFrame, facts: DataFrame, sources: DataFrame) -> DataFrame:
-    """Cut and state transition of every cursor run, in run order per source."""
-    summaries = page_summaries(pages, facts, sources)
+def sweeps(pages: DataFrame, facts: DataFrame, sources: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Cut and state transition of every cursor run, in run order per source, from the stored state on."""
+    summaries = page_summaries(pages, facts, sources, stored)
     return ordered_fold(
         summaries, ["source"], ["first_fetched_micros", "pipeline_run_id", "seq"], _sweep_fold, SWEEP_SCHEMA
     )
@@ -152,3 +155,26 @@ def final_sweep_state(sweep: DataFrame, facts: DataFrame) -> DataFrame:
             F.col("s.high_mark_after").alias("high_mark"),
         )
     )
+
+
+def fetch_plan(sources: DataFrame, state: DataFrame, now: Column) -> DataFrame:
+    """The requests that the next run of every enabled feed can send before any reply, from the stored state alone.
+
+    RSS feeds get one request per feed name. Counted feeds send their stored validators, so that an unchanged
+    listing costs one short answer. Cursor feeds start at the saved cursor, or at the newest job, and read back to ``stop_below``.
+    """
+    shape = F.col("shape")
+    feeds = F.when(shape == "rss", F.coalesce("feeds", F.array().cast("array<string>"))).otherwise(F.array(F.lit(None).cast("string")))
+    planned = sources.where("enabled").join(state.select("source", "watermark", "cursor", "etag", "last_modified"), "source", "left")
+    planned = planned.select("*", F.posexplode(feeds).alias("_at", "_feed"))
+    url = F.when(shape == "rss", F.concat(F.regexp_replace("endpoint", "/+$", ""), F.lit("/"), "_feed", F.lit(".rss"))).otherwise(F.col("endpoint"))
+    validators = F.create_map(F.lit("If-Modified-Since"), F.col("last_modified"), F.lit("If-None-Match"), F.col("etag"))
+    headers = F.map_filter(validators, lambda _, value: (shape == "counted_envelope") & value.isNotNull() & (value != ""))
+    cursor_feed = shape == "cursor_json"
+    lookback = F.coalesce("initial_lookback_hours", F.lit(DEFAULT_LOOKBACK_HOURS)) * 3600
+    watermark = F.when(cursor_feed, F.coalesce("watermark", F.unix_seconds(now) - lookback)).cast("bigint")
+    overlap = F.coalesce("overlap_seconds", F.lit(DEFAULT_OVERLAP_SECONDS))
+    return planned.select(
+        "source", (F.col("_at") + 1).alias("seq"), url.alias("url"), headers.alias("headers"),
+        F.when(cursor_feed, F.col("cursor")).alias("cursor"), watermark.alias("watermark"), (watermark - overlap).cast("bigint").alias("stop_below"),
+    )

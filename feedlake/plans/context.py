@@ -7,8 +7,8 @@ decisions and the cursor sweeps. Each is checkpointed to the shared folder
 when first used, so the Python parse runs once per body, later plans stay
 short, and a lost executor does not force a recomputation.
 
-With a lake, parse results are kept there by body content, so a later pass
-parses only bodies that no earlier pass has seen.
+A later pass over a lake starts from the state that earlier ones stored, so its
+frames hold only runs that no earlier pass has taken in.
 """
 
 from __future__ import annotations
@@ -17,54 +17,46 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlake.functions.columns import sha256_hex
 from feedlake.operators import changes, parse, quality, runs, state, sweep
-from feedlake.operators.runs import TRY
+from feedlake.operators.runs import RUN, TRY
 from feedlake.session import materialize
-from feedlake.sources import bronze
 from feedlake.sources.landed import Landed
 
 RECORD_KEEP = ("ingestion_date", "fetched_at", "url", "context", "shape", "required_fields")
 
 
-PARSED_SCHEMA = T.StructType(
-    [T.StructField("parse_key", T.StringType()), T.StructField("gate", T.StringType()), *parse.PAGE_FIELDS]
-)
-
-
-def parsed_once(shaped: DataFrame, lake: str) -> DataFrame:
-    """Gated pages with bodies replaced by their hash; bodies parsed for this lake before are not parsed again.
+class RunHistory:
+    """Per-run frames of the landed tables.
 
-    A result is found by all that it depends on: the body, the feed's shape and ID fields, and the
-    response facts that exempt a body from parsing.
+    ``stored`` is the state of each source after the runs in ``known``, which are left out; ``only`` narrows the rest.
     """
-    spark = shaped.sparkSession
-    basis = F.struct("shape", "id_fields", (F.col("status") == 304).alias("unchanged"), parse.html_content_type().alias("html"), "body_hash")
-    keyed = shaped.withColumn("body_hash", sha256_hex("body")).withColumn("parse_key", F.sha2(F.to_json(basis), 256))
-    known = bronze.read_table(spark, lake, "parsed", PARSED_SCHEMA)
-    unseen = keyed.join(known.select("parse_key"), "parse_key", "left_anti").dropDuplicates(["parse_key"])
-    parse.gate_pages(unseen).select(*PARSED_SCHEMA.names).write.mode("append").parquet(bronze.table_path(lake, "parsed"))
-    return keyed.drop("body").join(bronze.read_table(spark, lake, "parsed", PARSED_SCHEMA), "parse_key").drop("parse_key")
 
-
-class RunHistory:
-    def __init__(self, landed: Landed, lake: str | None = None):
+    def __init__(self, landed: Landed, stored: DataFrame | None = None, known: DataFrame | None = None, only: DataFrame | None = None):
         self.landed = landed
-        self.lake = lake
+        self.stored = stored
+        self.known = known
+        self.only = only
+
+    def new_responses(self) -> DataFrame:
+        """Landed responses of the runs that these frames are about, repeats included."""
+        responses = self.landed.responses
+        if self.known is not None:
+            responses = responses.join(self.known.select(*RUN), RUN, "left_anti")
+        if self.only is not None:
+            responses = responses.join(self.only.select(*RUN).distinct(), RUN, "left_semi")
+        return responses
 
     @cached_property
     def distinct(self) -> DataFrame:
-        return runs.distinct_responses(self.landed.responses)
+        return runs.distinct_responses(self.new_responses())
 
     @cached_property
     def pages(self) -> DataFrame:
         """Gated pages of each run's effective try; the body is kept only as its hash."""
         effective = runs.effective_responses(self.distinct)
         shaped = parse.with_shape(effective, self.landed.sources)
-        if self.lake is not None:
-            return materialize(parsed_once(shaped, self.lake))
         gated = parse.gate_pages(shaped)
         return materialize(gated.withColumn("body_hash", sha256_hex("body")).drop("body"))
 
@@ -84,11 +76,11 @@ class RunHistory:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return materialize(changes.decisions(self.pages, self.facts))
+        return materialize(changes.decisions(self.pages, self.facts, self.stored))
 
     @cached_property
     def sweeps(self) -> DataFrame:
-        s = sweep.sweeps(self.pages, self.facts, self.landed.sources)
+        s = sweep.sweeps(self.pages, self.facts, self.landed.sources, self.stored)
         return materialize(s)
 
     @cached_property

@@ -6,9 +6,11 @@ Layout under one lake folder::
     archive/src=<source>/day=<date>/run=<slug>/try=<n>/    gzip JSON Lines response archive
     quarantine/source=<source>/ingestion_date=<date>/      unusable responses, bytes kept
     manifests/                                              one row per committed run
-    parsed/                                                 parse results by body content
+    job_ids/                                                distinct job IDs of each run that a pass took in
     outcomes/                                               what each pass decided, before it commits anything
-    state/                                                  version and watermark of a source after each pass
+    state/                                                  version and incremental state of a source after each pass
+    taken/                                                  runs whose effect the stored state holds
+    passes/                                                 passes that ended
     ingest_log/                                             one row per processed run (outcome, state version)
     metrics/                                                one row per processed run
 
@@ -53,10 +55,20 @@ STATE_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("last_run_id", T.StringType()),
         T.StructField("watermark", T.LongType()),
+        T.StructField("cursor", T.StringType()),
+        T.StructField("high_mark", T.LongType()),
+        T.StructField("etag", T.StringType()),
+        T.StructField("last_modified", T.StringType()),
+        T.StructField("content_sha256", T.StringType()),
+        T.StructField("feed_sha256", T.MapType(T.StringType(), T.StringType())),
         T.StructField("pass_id", T.StringType()),
     ]
 )
 
+JOB_IDS_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("source", "pipeline_run_id", "source_job_id", "pass_id")])
+TAKEN_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("source", "pipeline_run_id", "pass_id")])
+PASSES_SCHEMA = T.StructType([T.StructField("pass_id", T.StringType())])
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -147,11 +159,17 @@ def _is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_written(spark: SparkSession, lake: str) -> DataFrame:
-    """Lineage columns and record text of every bronze record written under the lake."""
+def read_written(spark: SparkSession, lake: str, runs: DataFrame | None = None) -> DataFrame:
+    """Lineage columns and record text of every bronze record written under the lake, or of the given runs only.
+
+    ``runs`` needs ``source``, ``ingestion_date`` and ``pipeline_run_id``, and each must have been written; no other run's folder is opened.
+    """
     schema = lineage_schema().add(RECORD_TEXT, T.StringType())
+    folders = [bronze_path(lake)] if runs is None else run_folders(runs, lake)
+    if not folders:
+        return spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(bronze_path(lake)).select(*schema.names)
+        return spark.read.schema(schema).option("basePath", bronze_path(lake)).parquet(*folders).select(*schema.names)
     except AnalysisException as error:
         if not _is_missing(error):
             raise
@@ -270,12 +288,16 @@ def committed_paths(spark: SparkSession, lake: str, source: str | None = None) -
     manifests = read_table(spark, lake, "manifests", MANIFEST_SCHEMA)
     if source is not None:
         manifests = manifests.where(F.col("source") == source)
-    base = bronze_path(lake)
+    return run_folders(manifests, lake)
+
+
+def run_folders(runs: DataFrame, lake: str) -> list[str]:
+    """Folders that hold the records of the given runs."""
     folder = F.concat(
-        F.lit(base + "/source="), F.col("source"), F.lit("/ingestion_date="),
+        F.lit(bronze_path(lake) + "/source="), F.col("source"), F.lit("/ingestion_date="),
         F.date_format("ingestion_date", "yyyy-MM-dd"), F.lit("/run_id="), run_slug("pipeline_run_id"),
     )
-    return [r[0] for r in manifests.select(folder.alias("p")).distinct().collect()]
+    return [r[0] for r in runs.select(folder.alias("p")).distinct().collect()]
 
 
 def read_committed(spark: SparkSession, lake: str, source: str | None = None) -> DataFrame:

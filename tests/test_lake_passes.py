@@ -29,13 +29,14 @@ def test_later_passes_keep_what_earlier_ones_committed(spark, tmp_path):
     lake = str(tmp_path / "lake")
     first = [job_page("run:1", 100)]
     ingest.incremental_pass(spark, tables(spark, first), lake)
-    parsed = spark.read.parquet(f"{lake}/parsed").count()
     # The same slug as the first run, and a field that turned from number to text.
     second = [*first, job_page("run+1", 5, hours=1, ids=("c",)), job_page("run2", "high", hours=2)]
+    # Only the runs that the lake hasn't taken in are read.
+    new = ingest.next_runs(spark, tables(spark, second), lake, ingest.source_state(spark, lake))
+    assert {row["pipeline_run_id"] for row in new.distinct.collect()} == {"run+1", "run2"}
     pass_id = ingest.incremental_pass(spark, tables(spark, second), lake)
     outcomes = {r["pipeline_run_id"]: r["outcome"] for r in ingest.pass_outcomes(spark, lake, pass_id).collect()}
     assert outcomes == {"run+1": "rejected", "run2": "loaded"}
-    assert (parsed, spark.read.parquet(f"{lake}/parsed").count()) == (1, 3)
 
     rows = bronze.read_bronze_source(spark, lake, "counted_feed").select("_pipeline_run_id", "id", "pay", "source").collect()
     assert sorted(map(tuple, rows)) == [
