@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.columns import LINEAGE_COLUMNS
-from feedlake.operators import changes, lake, metrics, parse, quality, runs, schema, state, sweep
+from feedlake.operators import changes, lake, metrics, parse, postings, quality, runs, schema, state, sweep
 from feedlake.plans import ingest, sql
 from feedlake.streaming import jobs
 from feedlake.plans.context import RunHistory
@@ -163,6 +163,35 @@ def posting_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return lake.posting_lifetimes(_committed(landed), landed.run_manifests)
 
 
+def unified_postings(spark: SparkSession, base: str) -> DataFrame:
+    """The latest version of every posting of every feed in common fields; also written as a table.
+
+    Committed runs are kept in a lake with typed provider columns, which the postings are read from.
+    """
+    landed = _landed(spark, base)
+    path = _lake(spark, "postings")
+    bronze.write_bronze(spark, materialize(_committed(landed)), landed.sources, path)
+    found = postings.unified_postings(spark, path, landed.sources, landed.run_manifests)
+    found.write.parquet(bronze.table_path(path, "postings"))
+    return spark.read.schema(found.schema).parquet(bronze.table_path(path, "postings"))
+
+
+def cross_feed_jobs(spark: SparkSession, base: str) -> DataFrame:
+    """Jobs that several feeds offer by the same company and title, with the posting to show."""
+    return postings.cross_feed_jobs(unified_postings(spark, base))
+
+
+def posting_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each posting with the time it was valid; also written as a table."""
+    landed = _landed(spark, base)
+    pages = materialize(lake.committed_pages(landed.responses, landed.run_manifests, landed.sources).drop("body"))
+    listings = postings.complete_listings(pages, landed.sources, landed.run_manifests)
+    found = postings.posting_history(lake.page_records(pages), listings)
+    path = bronze.table_path(_lake(spark, "history"), "posting_history")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def source_freshness(spark: SparkSession, base: str) -> DataFrame:
     """Per configured feed: last commit, runs waiting for one, hours since the last commit."""
     landed = _landed(spark, base)
@@ -467,14 +496,15 @@ def bronze_build(spark: SparkSession, base: str) -> DataFrame:
     """Bronze records of every loadable run; also written as typed tables per source."""
     h = _history(_landed(spark, base))
     records = materialize(ingest.bronze_build(h))
-    bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, _lake(spark, "bronze-build"))
+    written = ingest.with_own_folder(h, records.select(*lake.RECORD_COLUMNS))
+    bronze.write_bronze(spark, written, h.landed.sources, _lake(spark, "bronze-build"))
     return records.select(*lake.RECORD_COLUMNS)
 
 
 def bronze_write(spark: SparkSession, base: str) -> DataFrame:
     """Write loadable runs as zstd Parquet per source, date and run slug; list what was written."""
     h = _history(_landed(spark, base))
-    records = materialize(ingest.bronze_build(h))
+    records = materialize(ingest.with_own_folder(h, ingest.bronze_build(h)))
     path = _lake(spark, "bronze-write")
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
     per_run = records.groupBy(
@@ -488,7 +518,7 @@ def bronze_write(spark: SparkSession, base: str) -> DataFrame:
 def write_verify(spark: SparkSession, base: str) -> DataFrame:
     """Write loadable runs, read them back and compare row counts and digests."""
     h = _history(_landed(spark, base))
-    records = materialize(ingest.bronze_build(h))
+    records = materialize(ingest.with_own_folder(h, ingest.bronze_build(h)))
     path = _lake(spark, "write-verify")
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), h.landed.sources, path)
     return bronze.verify(records.select(*lake.RECORD_COLUMNS), bronze.read_written(spark, path))
@@ -516,7 +546,7 @@ def idempotent_load(spark: SparkSession, base: str) -> DataFrame:
     h = _history(landed)
     actions = ingest.load_actions(h, ingest.extraction_summary(h, metrics.request_stats(landed.attempts))).persist()
     to_load = actions.where(F.col("action") == "load").select(*runs.TRY)
-    records = ingest.bronze_build(h, to_load)
+    records = ingest.with_own_folder(h, ingest.bronze_build(h, to_load))
     bronze.write_bronze(spark, records.select(*lake.RECORD_COLUMNS), landed.sources, _lake(spark, "load"))
     return actions
 

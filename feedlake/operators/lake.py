@@ -20,7 +20,7 @@ from feedlake.session import materialize
 RECORD_COLUMNS = list(LINEAGE_COLUMNS) + ["record"]
 
 
-def committed_records(
+def committed_pages(
     responses: DataFrame,
     manifests: DataFrame,
     sources: DataFrame,
@@ -28,7 +28,7 @@ def committed_records(
     day: dt.date | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Lineage rows and record text of every committed run.
+    """Gated pages of every committed run, of the try that was committed.
 
     ``source``, ``day`` (ingestion date) and ``run_id`` narrow the runs; they
     are applied to both tables before anything else, so they reach the
@@ -41,9 +41,17 @@ def committed_records(
             responses = responses.where(F.col(column) == F.lit(value))
     committed = committed.select(*TRY).distinct()
     landed = responses.join(committed, TRY, "left_semi")
-    pages = parse.gate_pages(parse.with_shape(runs.distinct_responses(landed), sources))
-    records = parse.explode_records(pages, "ingestion_date", "fetched_at", "url", "context")
-    return parse.lineage(records).select(*RECORD_COLUMNS)
+    return parse.gate_pages(parse.with_shape(runs.distinct_responses(landed), sources))
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """Lineage rows and record text of gated pages."""
+    return parse.lineage(parse.explode_records(pages, "ingestion_date", "fetched_at", "url", "context")).select(*RECORD_COLUMNS)
+
+
+def committed_records(responses: DataFrame, manifests: DataFrame, sources: DataFrame, source: str | None = None, **narrow) -> DataFrame:
+    """Lineage rows and record text of every committed run, narrowed like ``committed_pages``."""
+    return page_records(committed_pages(responses, manifests, sources, source, **narrow))
 
 
 def bronze_all(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ Layout under one lake folder::
     job_ids/                                                distinct job IDs of each run that a pass took in
     outcomes/                                               what each pass decided, before it commits anything
     state/                                                  version and incremental state of a source after each pass
+    schemas/                                                column types that each run was written in
     taken/                                                  runs whose effect the stored state holds
     passes/                                                 passes that ended
     ingest_log/                                             one row per processed run (outcome, state version)
@@ -22,6 +23,8 @@ the records read back intact.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +70,15 @@ STATE_SCHEMA = T.StructType(
 
 JOB_IDS_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("source", "pipeline_run_id", "source_job_id", "pass_id")])
 TAKEN_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in ("source", "pipeline_run_id", "pass_id")])
+SCHEMAS_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("ingestion_date", T.DateType()),
+        T.StructField("pipeline_run_id", T.StringType()),
+        T.StructField("schema", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
 PASSES_SCHEMA = T.StructType([T.StructField("pass_id", T.StringType())])
 
 LOG_SCHEMA = T.StructType(
@@ -136,6 +148,9 @@ def write_bronze(spark: SparkSession, records: DataFrame, shapes: DataFrame, lak
     for shape in sorted(schemas):
         rows = keyed.where(F.col("shape") == shape)
         wide = schema_ops.widen(rows.withColumn(RECORD_TEXT, F.col("record")), schemas[shape], [*LINEAGE_COLUMNS, RECORD_TEXT])
+        runs = rows.select(F.col("_source").alias("source"), F.col("_ingestion_date").alias("ingestion_date"), F.col("_pipeline_run_id").alias("pipeline_run_id")).distinct()
+        runs = runs.withColumns({"schema": F.lit(wide.schema.json()), "written_at": F.current_timestamp()})
+        runs.write.mode("append").parquet(table_path(lake, "schemas"))
         wide = wide.withColumns(
             {
                 "source": F.col("_source"),
@@ -176,6 +191,22 @@ def read_written(spark: SparkSession, lake: str, runs: DataFrame | None = None)
         return spark.createDataFrame([], schema)
 
 
+def typed_parts(spark: SparkSession, lake: str, sources: list[str]) -> list[DataFrame]:
+    """Bronze records of some sources in their typed columns, one frame for each schema that runs were written in.
+
+    Files are grouped by the schema stored for their run, so a field whose type has changed between passes reads back
+    without parsing any record again.
+    """
+    written = read_table(spark, lake, "schemas", SCHEMAS_SCHEMA).where(F.col("source").isin(sources))
+    latest = written.groupBy("source", "ingestion_date", "pipeline_run_id").agg(F.max_by("schema", "written_at").alias("schema"))
+    parts = []
+    for row in latest.select("schema").distinct().collect():
+        folders = run_folders(latest.where(F.col("schema") == row["schema"]), lake)
+        schema = T.StructType.fromJson(json.loads(row["schema"]))
+        parts.append(spark.read.schema(schema).option("basePath", bronze_path(lake)).parquet(*folders).select(*schema.names))
+    return parts
+
+
 def read_bronze_lineage(spark: SparkSession, lake: str) -> DataFrame:
     """Lineage columns of every bronze record written under the lake."""
     return read_written(spark, lake).select(*LINEAGE_COLUMNS)
