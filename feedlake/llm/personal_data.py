@@ -188,12 +188,20 @@ def spans_as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def merged_spans(spans: str) -> str:
+    """SQL for an array of spans in which each chain of overlapping ones is one span, of the first one's kind."""
+    last = "try_element_at(done, -1)"
+    longer = f"named_struct('start', {last}.start, 'kind', {last}.kind, 'end', greatest({last}.end, c.end))"
+    joined = f"concat(slice(done, 1, size(done) - 1), array({longer}))"
+    return f"aggregate(array_sort({spans}), {NO_SPANS}, (done, c) -> CASE WHEN {last}.end > c.start THEN {joined} ELSE concat(done, array(c)) END)"
+
+
 def find_personal_data(docs: DataFrame, text_col: str, into: str, model: SpanModel | None) -> DataFrame:
     """Add the personal data of every text as a struct ``into`` of ``verified`` and ``spans``.
 
     Both are arrays of start, kind (its number in ``KINDS``) and end in code points, sorted. ``verified`` has the
     emails, IP addresses, card numbers (Luhn) and phone numbers that their formats confirm. ``spans`` also has
-    the candidates that the model accepts and no verified span overlaps; of overlapping ones the first stays. Every
+    the candidates that the model accepts and no verified span overlaps; a chain of overlapping ones becomes one. Every
     text is read whole where it lies. Null counts as empty, and repeated rows give equal results.
     """
     text, verified, caught = (unused_name(docs, name) for name in ("whole_text", "verified_spans", "caught_spans"))
@@ -205,6 +213,6 @@ def find_personal_data(docs: DataFrame, text_col: str, into: str, model: SpanMod
         apart = f"NOT exists(`{verified}`, v -> v.start < c.end AND c.start < v.end)"
         accepted = f"filter(`{caught}`, c -> {apart} AND {model.probability} >= CASE c.kind {least} ELSE 2D END)"
         found = found.withColumn(caught, F.expr(f"transform({accepted}, c -> named_struct('start', c.start, 'kind', c.kind, 'end', c.end))"))
-        extra = f"filter(`{caught}`, c -> NOT exists(`{caught}`, o -> o.start < c.start AND c.start < o.end))"
+        extra = merged_spans(f"`{caught}`")
     spans = F.array_sort(F.array_distinct(F.concat(F.col(verified), F.expr(extra))))
     return found.withColumn(into, F.struct(F.col(verified).alias("verified"), spans.alias("spans"))).drop(text, verified, caught)

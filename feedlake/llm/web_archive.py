@@ -29,6 +29,8 @@ PAGE_URN = "urn:x-page:"
 RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, intact boolean"
 # Records of one archive file that a task reads together.
 READ_BYTES = 64 << 20
+# Captures that a search hands on together, give or take one index block.
+MOST_FOUND = 10_000
 
 
 def url_key(url: str | None) -> str:
@@ -189,8 +191,8 @@ def _capture_finder(folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, where = fs.FileSystem.from_uri(folder)
         name, source, directory, first_keys, number, lines, keys = None, None, [], [], None, [], []
+        columns, found = ["key", "file", "offset", "length"], []
         for batch in batches:
-            found = []
             for index_file, key in zip(batch["index_file"], batch["key"]):
                 if index_file != name:
                     name, number = index_file, None
@@ -207,7 +209,11 @@ def _capture_finder(folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[
                         number, keys = at, [line[0] for line in lines]
                     found += lines[bisect.bisect_left(keys, key) : bisect.bisect_right(keys, key)]
                     at += 1
-            yield pd.DataFrame(found, columns=["key", "file", "offset", "length"])
+                    # A URL may have any number of captures.
+                    if len(found) >= MOST_FOUND:
+                        yield pd.DataFrame(found, columns=columns)
+                        found = []
+        yield pd.DataFrame(found, columns=columns)
 
     return find
 

@@ -141,6 +141,13 @@ def test_trees_add_spans_that_no_format_verifies(spark):
     assert personal_data.train(docs.limit(0), "text") is None
 
 
+def test_chains_of_overlapping_spans_become_one(spark):
+    spans = [(20, 1, 25), (0, 2, 5), (4, 0, 9), (8, 1, 12), (12, 3, 15), (21, 0, 23)]
+    frame = spark.createDataFrame([(spans,), ([],)], "spans array<struct<start:int,kind:int,end:int>>")
+    found = [[tuple(span) for span in row[0]] for row in frame.selectExpr(personal_data.merged_spans("spans")).collect()]
+    assert found == [[(0, 2, 12), (12, 3, 15), (20, 1, 25)], []]
+
+
 def test_repeated_lines_stay_once(spark):
     rows = [(2, "Posted by Anna on the web at 99\nother line of that sort\nab"), (1, "Posted by Anna on the web at 12\nunique line of this one\nab"), (3, None), (4, ""), (2, "x y z 2"), (None, "x y z 1")]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"), "doc_id", "text", "o").collect()
