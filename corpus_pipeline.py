@@ -23,10 +23,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group; those without an id stay."""
-    repeats = saved(near_duplicates(docs, "doc_id", "text").where("doc_id <> component_id").select("doc_id").distinct())
-    others = docs.join(repeats, "doc_id", "left_anti")
-    return others.select(*docs.columns)
+    """Keep one document of each SimHash group: the one with the smallest id, or of the smallest text hash without ids.
+
+    Documents are known by id and text, so others that share an id stay. Of repeated rows one stays.
+    """
+    copy = unused_name(docs, "copy")
+    # Those without an id come last.
+    key = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"), F.xxhash64(docs["doc_id"], docs["text"]).alias("hash"))
+    named = docs.withColumn(copy, key)
+    found = near_duplicates(named, copy, "text").groupBy(copy).agg(F.min("component_id").alias("kept"), F.count("*").alias("rows"))
+    found = saved(found.where((F.col(copy) != F.col("kept")) | (F.col("rows") > 1)))
+    single = named.join(found, copy, "left_anti")
+    repeated = named.join(found.where(F.col(copy) == F.col("kept")), copy, "left_semi").dropDuplicates([copy])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
