@@ -14,7 +14,9 @@ from feedlake.llm.tables import saved
 from feedlake.session import ship_package
 
 CODE_BITS = 64
-TABLE_BITS = 16
+TABLE_WIDTHS = (4, 8, 12, 16, 20, 24, 28, 32)
+# Moving a row to a bucket costs about as much as comparing this many pairs of codes there.
+MOVE_COST = 100
 
 
 def learn_rotation(vectors: np.ndarray, rounds: int = 50, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -25,7 +27,8 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 50, seed: int = 7) -> tupl
     dimensions get several rotations side by side, each from a random start.
     """
     rng = np.random.default_rng(seed)
-    centre = vectors.mean(axis=0)
+    # Drawn towards zero for small samples: two vectors would otherwise lie opposite each other about their mean.
+    centre = vectors.sum(axis=0) / (len(vectors) + 100)
     centred = vectors - centre
     dimensions = vectors.shape[1]
     axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :CODE_BITS]
@@ -67,6 +70,10 @@ def unit_vector(vector: np.ndarray | None) -> np.ndarray | None:
     return values / np.linalg.norm(values)
 
 
+def _dot_products(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([float(x @ y) for x, y in zip(left, right)], dtype=float)
+
+
 def _unit_vectors(batch: pd.Series) -> pd.Series:
     return pd.Series([unit_vector(vector) for vector in batch], dtype=object)
 
@@ -89,25 +96,33 @@ def bits_that_differ(sample: np.ndarray, centre: np.ndarray, projection: np.ndar
     return (own @ projection >= 0) != (turned @ projection >= 0)
 
 
-def choose_tables(differ: np.ndarray, most_bits: int, recall: float = 0.95, most_tables: int = 128, seed: int = 7) -> tuple[list[list[int]], int]:
+def choose_tables(differ: np.ndarray, apart: np.ndarray, rows: int, recall: float = 0.95, seed: int = 7) -> tuple[list[list[int]], int]:
     """The code bits of each Hamming table, and the most bits in which a pair may differ.
 
-    Four tables share out the code; others of random bits are added until ``recall`` of the given pairs meet. Where
-    ``most_tables`` are too few, the codes tell nothing and one table without bits pairs all vectors.
+    ``differ`` has the differing bits of pairs to be found, ``apart`` those of any pairs. For each table width, tables are added until
+    ``recall`` of the former meet; the width that costs least for ``rows`` vectors is taken. Wide tables keep the buckets of a
+    large table of vectors small; narrow ones find pairs whose codes differ much, as with a large common part.
     """
-    rng = np.random.default_rng(seed)
-    tables = [list(range(start, start + TABLE_BITS)) for start in range(0, CODE_BITS, TABLE_BITS)]
     if not len(differ):
-        return tables, most_bits
-    most_bits = max(most_bits, math.ceil(np.quantile(differ.sum(axis=1), 0.999)))
+        return [list(range(CODE_BITS // 4))], CODE_BITS
+    most_bits = math.ceil(np.quantile(differ.sum(axis=1), 0.999))
     near = differ.sum(axis=1) <= most_bits
-    met = np.any([differ[:, bits].sum(axis=1) <= 2 for bits in tables], axis=0)
-    while (met & near).mean() < recall:
-        if len(tables) == most_tables:
-            return [[]], CODE_BITS
-        tables.append(sorted(rng.choice(CODE_BITS, TABLE_BITS, replace=False).tolist()))
-        met |= differ[:, tables[-1]].sum(axis=1) <= 2
-    return tables, most_bits
+    best, least = [], math.inf
+    for width in TABLE_WIDTHS:
+        rng = np.random.default_rng(seed)
+        tables, met, cost = [], np.zeros(len(differ), dtype=bool), 0.0
+        chance = (1 + width + math.comb(width, 2)) / 2**width
+        while (met & near).mean() < recall and cost < least:
+            # Tables share out the code before any bit is used again.
+            start = len(tables) % (CODE_BITS // width) * width
+            order = rng.permutation(CODE_BITS) if start == 0 else order
+            tables.append(sorted(order[start : start + width].tolist()))
+            met |= differ[:, tables[-1]].sum(axis=1) <= 2
+            meeting = max(chance, (apart[:, tables[-1]].sum(axis=1) <= 2).mean())
+            cost += MOVE_COST * rows * (width + 1) + meeting * rows**2 / 2
+        if cost < least:
+            best, least = tables, cost
+    return best, most_bits
 
 
 def _candidate_pairs(classes: DataFrame, tables: list[list[int]], most_bits: int) -> DataFrame:
@@ -163,17 +178,17 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str, vector_col: str, thr
     centre, projection = learn_rotation(sample)
     coded = saved(classes.select("class", F.size("unit").alias("dimensions"), binary_codes(F.col("unit"), centre, projection).alias("code")))
 
-    # Each bit of a pair at the threshold differs with this probability if the centre is small; four deviations more are let through.
-    flip = math.acos(threshold) / math.pi
-    most_bits = math.ceil(CODE_BITS * flip + 4 * math.sqrt(CODE_BITS * flip * (1 - flip)))
-    # A large common component widens the angle between centred vectors, so the tables are chosen by measured pairs.
-    tables, most_bits = choose_tables(bits_that_differ(sample, centre, projection, threshold), most_bits)
-    cosine = F.aggregate(F.zip_with("unit_a", "unit_b", lambda x, y: x * y), F.lit(0.0), lambda sum_, x: sum_ + x)
+    # A large common part widens the angle between centred vectors, so the tables are chosen by measured pairs.
+    differ = bits_that_differ(sample, centre, projection, threshold)
+    signs = (sample - centre) @ projection >= 0
+    one, other = np.random.default_rng(7).integers(len(sample), size=(2, 5000))
+    tables, most_bits = choose_tables(differ, signs[one] != signs[other], total)
+    cosine = F.pandas_udf(_dot_products, "double")
     links = saved(
         _candidate_pairs(coded, tables, most_bits)
         .join(classes.select(F.col("class").alias("a"), F.col("unit").alias("unit_a"), F.col("copies").alias("copies_a")), "a")
         .join(classes.select(F.col("class").alias("b"), F.col("unit").alias("unit_b"), F.col("copies").alias("copies_b")), "b")
-        .where(cosine >= threshold)
+        .where(cosine("unit_a", "unit_b") >= threshold)
         .select("a", "b", "copies_a", "copies_b")
     )
     linked = (

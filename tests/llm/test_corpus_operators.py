@@ -93,19 +93,28 @@ def test_vectors_match_exact_cosines(spark):
     }
 
 
-def test_vectors_with_a_large_common_part_are_linked(spark):
+@pytest.mark.parametrize("common", [0.5, 0.8, 0.9])
+def test_vectors_with_a_large_common_part_are_linked(spark, common):
     draw = np.random.default_rng(3)
     own = draw.standard_normal((300, 64))
     own[:, 0] = 0
     own /= np.linalg.norm(own, axis=1, keepdims=True)
-    # Each second vector has a cosine of 0.55 with the first outside the common part, which makes 0.91 with it.
+    # Each second vector has a cosine with the first outside the common part that makes 0.91 with it.
+    near = (0.91 - common) / (1 - common)
     away = own[1::2] - (own[1::2] * own[::2]).sum(axis=1, keepdims=True) * own[::2]
-    own[1::2] = 0.55 * own[::2] + math.sqrt(1 - 0.55**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
-    vectors = math.sqrt(0.2) * own
-    vectors[:, 0] = math.sqrt(0.8)
+    own[1::2] = near * own[::2] + math.sqrt(1 - near**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    vectors = math.sqrt(1 - common) * own
+    vectors[:, 0] = math.sqrt(common)
     want = int(((vectors @ vectors.T) >= 0.9).sum()) - len(vectors)
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>")
-    assert near_duplicate_vectors(table, "vec_id", "v").agg(F.sum("n_links")).first()[0] >= 0.93 * want
+    assert 0.93 * want <= near_duplicate_vectors(table, "vec_id", "v").agg(F.sum("n_links")).first()[0] <= want
+
+
+def test_two_vectors_alone_are_linked(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0, 0.2]), (2, [1.0, 0.1, 0.0]), (3, None)], "vec_id long, v array<double>")
+    found = near_duplicate_vectors(table, "vec_id", "v").collect()
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in found} == {(1, 1, 1), (2, 1, 1), (3, 0, 3)}
+    assert near_duplicate_vectors(table.where("vec_id > 3"), "vec_id", "v").isEmpty()
 
 
 def test_verified_spans_match_plain_search(spark):
