@@ -537,7 +537,7 @@ def manifest_build(spark: SparkSession, base: str) -> DataFrame:
     landed = _landed(spark, base)
     path = _lake(spark, "lake")
     ingest.incremental_pass(spark, landed, path, history=_history(landed))
-    return bronze.read_table(spark, path, "manifests", bronze.MANIFEST_SCHEMA).drop("pass_id")
+    return bronze.read_table(spark, path, "manifests", bronze.MANIFEST_SCHEMA).drop("files", "state_version_before", "state_after", "pass_id")
 
 
 def idempotent_load(spark: SparkSession, base: str) -> DataFrame:

@@ -1,68 +1,78 @@
 """Provider field types: per-run inference, drift across runs, and typed (wide) records.
 
-Each record's top-level values are typed once (in Arrow batches) into small
-type signatures; Spark groups the distinct signatures per run and field and a
-tiny merge turns each group into one Spark type. Conflicts, 64-bit overflow
+Each record's top-level values are typed once (in Arrow batches). Types merge in
+any order, first within each partition and then per run and field. Conflicts, 64-bit overflow
 and empty objects fall back to JSON text, and all-null parts become STRING.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from feedlake.functions.columns import LINEAGE_COLUMNS
-from feedlake.functions.payload import merged_field_type, record_field_types
+from feedlake.functions.payload import merge_encoded, merged_field_type, record_field_types
 from feedlake.operators.parse import readable
 
-_FIELD_TYPES = T.StructType(
-    [T.StructField("fields", T.ArrayType(T.StringType())), T.StructField("types", T.ArrayType(T.StringType()))]
-)
-_MERGED = T.StructType([T.StructField("spark_type", T.StringType()), T.StructField("as_text", T.BooleanType())])
-
-
-def _field_types_batch(record: pd.Series) -> pd.DataFrame:
-    fields, types = [], []
-    for text in record:
-        pairs = record_field_types(text) if text is not None else []
-        fields.append([p[0] for p in pairs])
-        types.append([p[1] for p in pairs])
-    return pd.DataFrame({"fields": fields, "types": types})
-
-
-field_types = pandas_udf(_field_types_batch, _FIELD_TYPES).asNondeterministic()
-
-
-@pandas_udf(_MERGED)
-def merge_field_types(observed: pd.Series) -> pd.DataFrame:
-    out = [merged_field_type(list(v) if v is not None else []) for v in observed]
-    return pd.DataFrame(out, columns=["spark_type", "as_text"])
-
-
-def field_signatures(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct (keys, field, type signature) over the records' top-level keys."""
-    typed = records.select(*keys, field_types("record").alias("_t"))
-    return (
-        typed.select(*keys, F.explode(F.arrays_zip(F.col("_t.fields").alias("field"), F.col("_t.types").alias("sig"))).alias("_f"))
-        .select(*keys, "_f.field", "_f.sig")
-        .distinct()
-    )
-
-
-def merged_types(signatures: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = signatures.groupBy(*keys, "field").agg(F.collect_set("sig").alias("_sigs"))
-    return grouped.select(*keys, "field", merge_field_types("_sigs").alias("_m")).select(
-        *keys, "field", "_m.spark_type", "_m.as_text"
-    )
+# Fields of this many runs are held at once while a partition's records are typed.
+HELD_FIELDS = 10_000
+
+
+def _record_types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One type per field and run for the records of a partition, the record being the last column."""
+    merged: dict[tuple, str] = {}
+    names = []
+    for batch in batches:
+        names = [*batch.columns[:-1], "field", "type"]
+        for *keys, record in batch.itertuples(index=False, name=None):
+            for field, seen in record_field_types(record) if record is not None else ():
+                key = (*keys, field)
+                merged[key] = merge_encoded(merged[key], seen) if key in merged else seen
+        if len(merged) > HELD_FIELDS:
+            yield pd.DataFrame([(*key, seen) for key, seen in merged.items()], columns=names)
+            merged.clear()
+    if merged:
+        yield pd.DataFrame([(*key, seen) for key, seen in merged.items()], columns=names)
+
+
+def _merge_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The Spark type of each field, from rows in order of their keys; only one field's type is held at a time."""
+    key, merged, names = None, "", []
+    for batch in batches:
+        names = [*batch.columns[:-1], "spark_type", "as_text"]
+        done = []
+        for *own, seen in batch.itertuples(index=False, name=None):
+            if own == key:
+                merged = merge_encoded(merged, seen)
+                continue
+            if key is not None:
+                done.append((*key, *merged_field_type([merged])))
+            key, merged = own, seen
+        yield pd.DataFrame(done, columns=names)
+    if key is not None:
+        yield pd.DataFrame([(*key, *merged_field_type([merged]))], columns=names)
+
+
+def merged_types(records: DataFrame, keys: list[str]) -> DataFrame:
+    """One type per (keys, field) over the records' top-level keys.
+
+    Types are merged where the records lie, then once more per field, so that no
+    task holds more than the merged types, however much the records differ.
+    """
+    by = ", ".join(f"{key} string" for key in [*keys, "field"])
+    partial = records.select(*keys, "record").mapInPandas(_record_types, f"{by}, type string")
+    together = partial.repartition(*keys, "field").sortWithinPartitions(*keys, "field")
+    return together.mapInPandas(_merge_sorted, f"{by}, spark_type string, as_text boolean")
 
 
 def stabilize_types(records: DataFrame) -> DataFrame:
     """One inferred Spark type per (source, pipeline_run_id, field)."""
     keys = ["source", "pipeline_run_id"]
-    types = merged_types(field_signatures(records, keys), keys)
+    types = merged_types(records, keys)
     lineage = F.array(*[F.lit(c) for c in LINEAGE_COLUMNS])
     same_name = Window.partitionBy(*keys, F.lower("field"))
     collision = F.array_contains(lineage, F.col("field")) | (F.count(F.lit(1)).over(same_name) > 1)
@@ -85,7 +95,7 @@ def schema_drift_report(types: DataFrame, run_order: DataFrame) -> DataFrame:
 
 def source_field_types(records: DataFrame) -> DataFrame:
     """One common type per (source, field) across all of the source's runs."""
-    return merged_types(field_signatures(records, ["source"]), ["source"])
+    return merged_types(records, ["source"])
 
 
 def source_schemas(spark: SparkSession, field_types_df: DataFrame, reserved: tuple[str, ...] = ()) -> dict[str, T.StructType]:

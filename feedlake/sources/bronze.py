@@ -33,6 +33,23 @@ from pyspark.sql.utils import AnalysisException
 from feedlake.functions.columns import LINEAGE_COLUMNS, run_slug
 from feedlake.operators import schema as schema_ops
 
+# A written file as it reads back; its key is relative to the lake.
+FILE = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("sha256", T.StringType()),
+    ]
+)
+STATE_AFTER = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("watermark", T.LongType()),
+        T.StructField("cursor", T.StringType()),
+        T.StructField("high_mark", T.LongType()),
+    ]
+)
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -48,6 +65,9 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("previously_seen_records", T.LongType()),
         T.StructField("records_key", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("files", T.ArrayType(FILE)),
+        T.StructField("state_version_before", T.LongType()),
+        T.StructField("state_after", STATE_AFTER),
         T.StructField("pass_id", T.StringType()),
     ]
 )
@@ -100,6 +120,8 @@ LOG_SCHEMA = T.StructType(
 # Folder columns of a written run, and the column that holds each record in full.
 PARTITION_COLUMNS = ("source", "ingestion_date", "run_id")
 RECORD_TEXT = "_record"
+# Keeps files small enough to be hashed whole.
+ROWS_PER_FILE = 100_000
 
 
 def records_key() -> F.Column:
@@ -163,6 +185,7 @@ def write_bronze(spark: SparkSession, records: DataFrame, shapes: DataFrame, lak
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
+            .option("maxRecordsPerFile", ROWS_PER_FILE)
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(bronze_path(lake))
         )
@@ -191,6 +214,20 @@ def read_written(spark: SparkSession, lake: str, runs: DataFrame | None = None)
         return spark.createDataFrame([], schema)
 
 
+def written_files(spark: SparkSession, lake: str, runs: DataFrame) -> DataFrame:
+    """The files of each given run with their sizes, rows and SHA-256, all read back from storage."""
+    folders = run_folders(runs, lake)
+    if not folders:
+        return spark.createDataFrame([], MANIFEST_SCHEMA).select("source", "pipeline_run_id", "files")
+    path = F.col("_metadata.file_path").alias("path")
+    held = spark.read.schema(lineage_schema()).parquet(*folders).select(F.col("_source").alias("source"), F.col("_pipeline_run_id").alias("pipeline_run_id"), path)
+    held = held.groupBy("source", "pipeline_run_id", "path").agg(F.count(F.lit(1)).alias("rows"))
+    content = spark.read.format("binaryFile").load(folders).select(path, F.col("length").alias("bytes"), F.sha2("content", 256).alias("sha256"))
+    key = F.concat(F.lit("bronze/source="), F.substring_index("path", "/bronze/source=", -1)).alias("key")
+    files = F.array_sort(F.collect_list(F.struct(key, "bytes", "rows", "sha256")))
+    return held.join(content, "path").groupBy("source", "pipeline_run_id").agg(files.alias("files"))
+
+
 def typed_parts(spark: SparkSession, lake: str, sources: list[str]) -> list[DataFrame]:
     """Bronze records of some sources in their typed columns, one frame for each schema that runs were written in.
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import hashlib
 import json
 
 import pytest
 from conftest import T0, Tables, accepted_attempts, response
 from pyspark.sql import functions as F
 
-from feedlake.operators import metrics, runs
+from feedlake.operators import metrics, runs, schema
 from feedlake.plans import ingest
 from feedlake.sources import archive, bronze
+from feedlake.streaming import jobs
 
 
 def job_page(run, pay, hours=0, ids=("a", "b")):
@@ -47,6 +49,47 @@ def test_later_passes_keep_what_earlier_ones_committed(spark, tmp_path):
     assert [(r["source"], r["version"], r["last_run_id"]) for r in state] == [("counted_feed", 2, "run2")]
 
 
+def test_manifests_name_their_files_and_the_state_they_lead_to(spark, tmp_path):
+    lake = tmp_path / "lake"
+    page = {"jobs": [{"guid": "g1", "pubDate": 1_790_300_000, "title": "t"}], "nextCursor": None}
+    landed = tables(spark, [job_page("r1", 1), job_page("r2", 2, hours=1, ids=("c",)), response("cursor_feed", "c1", json.dumps(page))])
+    ingest.incremental_pass(spark, landed, str(lake))
+    found = {r["pipeline_run_id"]: r for r in bronze.read_table(spark, str(lake), "manifests", bronze.MANIFEST_SCHEMA).collect()}
+    assert found.keys() == {"r1", "r2", "c1"}
+    for row in found.values():
+        assert sum(file["rows"] for file in row["files"]) == row["records_written"]
+        for file in row["files"]:
+            content = (lake / file["key"]).read_bytes()
+            assert (file["bytes"], file["sha256"]) == (len(content), hashlib.sha256(content).hexdigest())
+    assert [(found[run]["state_version_before"], found[run]["state_after"]["version"]) for run in ("r1", "r2", "c1")] == [(0, 1), (1, 2), (0, 1)]
+    assert found["c1"]["state_after"]["watermark"] == 1_790_300_000 and found["r1"]["state_after"]["watermark"] is None
+
+
+def test_a_run_that_never_completes_stops_holding_back_its_source(spark, tmp_path):
+    rows = [job_page("r1", 1), job_page("r2", 2, hours=1), job_page("r3", 3, hours=6)]
+    lost = response("counted_feed", "r1", "{}", seq=2)
+    requests = [(run, "counted_feed", T0.date(), 1, "scheduled", T0 + dt.timedelta(hours=at), T0, False, None) for run, at in (("r1", 0), ("r2", 1), ("r3", 6))]
+    landed = Tables(spark, rows, attempts=accepted_attempts([*rows, lost]), run_requests=requests)
+    ready = lambda hours: {r["pipeline_run_id"] for r in jobs.ready_runs(landed, hours and dt.timedelta(hours=hours)).collect()}
+    assert ready(None) == ready(8) == set()
+    assert ready(3) == {"r1", "r2", "r3"}
+    lake = str(tmp_path / "lake")
+    pass_id = ingest.incremental_pass(spark, landed, lake, runs_filter=jobs.ready_runs(landed, dt.timedelta(hours=3)))
+    outcomes = {r["pipeline_run_id"]: r["outcome"] for r in ingest.pass_outcomes(spark, lake, pass_id).collect()}
+    assert outcomes == {"r1": "rejected", "r2": "loaded", "r3": "loaded"}
+
+
+def test_types_merge_alike_however_records_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(schema, "HELD_FIELDS", 3)
+    # Each record brings a key of its own inside "extra".
+    records = [{"pay": i if i % 2 else i / 4, "note": None if i < 90 else "n", "mixed": "x" if i == 50 else i, "extra": {f"k{i:02}": i}} for i in range(100)]
+    rows = spark.createDataFrame([("s", json.dumps(r)) for r in records] + [("s", None), (None, '{"a": []}')], "source string, record string")
+    struct = "STRUCT<" + ", ".join(f"`k{i:02}`: BIGINT" for i in range(100)) + ">"
+    want = {("s", "pay", "DOUBLE", False), ("s", "note", "STRING", False), ("s", "mixed", "STRING", True), ("s", "extra", struct, False), (None, "a", "ARRAY<STRING>", False)}
+    for parts in (1, 7):
+        assert set(map(tuple, schema.source_field_types(rows.repartition(parts)).collect())) == want
+
+
 def test_a_pass_stopped_before_any_last_step_is_made_good(spark, tmp_path, monkeypatch):
     landed = tables(spark, [job_page("r1", 1), job_page("r2", 2, hours=1, ids=("b", "c")), response("notice_feed", "n1", "[]")])
     whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
@@ -68,7 +111,7 @@ def test_a_pass_stopped_before_any_last_step_is_made_good(spark, tmp_path, monke
     def contents(lake):
         kept = {}
         for name in ("manifests", "ingest_log", "metrics"):
-            kept[name] = sorted(map(repr, spark.read.parquet(f"{lake}/{name}").drop("pass_id", "committed_at").collect()))
+            kept[name] = sorted(map(repr, spark.read.parquet(f"{lake}/{name}").drop("pass_id", "committed_at", "files").collect()))
         kept["records"] = sorted(map(repr, bronze.read_written(spark, lake).collect()))
         kept["state"] = sorted(map(repr, ingest.source_state(spark, lake).collect()))
         return kept
