@@ -701,7 +701,7 @@ def streaming_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def lake_sql(spark: SparkSession, base: str, query: str = sql.DEFAULT_SQL) -> DataFrame:
     """Register the lake's views and run SQL over them (default: records per source)."""
-    return sql.lake_sql(spark, _landed(spark, base), query)
+    return sql.lake_sql(spark, _landed(spark, base), _lake(spark, "sql"), query)
 
 
 def ops_views(spark: SparkSession, base: str) -> DataFrame:

@@ -8,9 +8,10 @@ and empty objects fall back to JSON text, and all-null parts become STRING.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,6 +124,56 @@ def source_schemas(spark: SparkSession, field_types_df: DataFrame, reserved: tup
     return schemas
 
 
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds the values of both columns; STRING where only text can."""
+    if a == b:
+        return a
+    if {type(a), type(b)} == {T.LongType, T.DoubleType}:
+        return T.DoubleType()
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(common_type(a.elementType, b.elementType))
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        fields = {field.name: field.dataType for field in a}
+        for field in b:
+            fields[field.name] = common_type(fields.get(field.name, field.dataType), field.dataType)
+        return T.StructType([T.StructField(name, kind) for name, kind in sorted(fields.items())])
+    return T.StringType()
+
+
+def as_type(value: Column, own: T.DataType, target: T.DataType) -> Column:
+    """A column in the common type that ``common_type`` found for it; fields that it lacks are null."""
+    if own == target:
+        return value
+    if isinstance(own, T.ArrayType) and isinstance(target, T.ArrayType):
+        return F.transform(value, lambda item: as_type(item, own.elementType, target.elementType))
+    if isinstance(own, T.StructType) and isinstance(target, T.StructType):
+        kinds = {field.name: field.dataType for field in own}
+        fields = [
+            (as_type(value.getField(f.name), kinds[f.name], f.dataType) if f.name in kinds else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.to_json(value) if isinstance(own, (T.ArrayType, T.StructType)) else value.cast(target)
+
+
+def union_typed(parts: list[DataFrame]) -> DataFrame:
+    """All rows of frames whose columns may differ in type, or be missing; names that differ only in case are one column."""
+    common: dict[str, tuple[str, T.DataType]] = {}
+    for part in parts:
+        for field in part.schema:
+            name, kind = common.get(field.name.lower(), (field.name, field.dataType))
+            common[field.name.lower()] = name, common_type(kind, field.dataType)
+    aligned = []
+    for part in parts:
+        own = {field.name.lower(): field for field in part.schema}
+        columns = []
+        for key, (name, kind) in common.items():
+            value = as_type(part[f"`{own[key].name}`"], own[key].dataType, kind) if key in own else F.lit(None).cast(kind)
+            columns.append(value.alias(name))
+        aligned.append(part.select(*columns))
+    return reduce(DataFrame.union, aligned)
+
+
 def widen(records: DataFrame, schema: T.StructType, lineage: list[str] | None = None) -> DataFrame:
     """Lineage columns plus one typed column per provider field, null where absent."""
     cols = lineage if lineage is not None else list(LINEAGE_COLUMNS)

@@ -10,20 +10,24 @@ Views registered (temporary, per session):
 * ``ingestion_runs``: one summary row per run ID across its sources;
 * ``ingestion_state``: the current state of every configured source.
 
-Views are snapshots of the inputs when registered; register again to refresh.
+Record views read the lake's typed files when queried. They show the runs committed when
+they were registered; register again to refresh.
 Every view has its full schema even when it holds no rows.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedlake.operators import lake, metrics, schema, state
+from feedlake.functions.columns import LINEAGE_COLUMNS
+from feedlake.operators import lake as lake_ops
+from feedlake.operators import metrics, state
 from feedlake.plans.context import RunHistory
 from feedlake.session import materialize
+from feedlake.sources import bronze
 from feedlake.sources.landed import Landed
 
 DEFAULT_SQL = (
@@ -48,29 +52,35 @@ def ops_frames(landed: Landed) -> dict[str, DataFrame]:
     }
 
 
-def register_views(spark: SparkSession, landed: Landed) -> list[str]:
-    committed = lake.committed_records(landed.responses, landed.run_manifests, landed.sources)
-    committed = materialize(committed)
-    committed.select(*lake.RECORD_COLUMNS).createOrReplaceTempView("bronze_records")
-    lake.bronze_all(committed).createOrReplaceTempView("bronze_all")
-    names = ["bronze_all"]
-    types = schema.source_field_types(committed.select(F.col("_source").alias("source"), "record"))
-    structs = schema.source_schemas(spark, types)
-    for row in landed.sources.select("source").collect():
-        source = row["source"]
-        rows = committed.where(F.col("_source") == source)
-        struct = structs.get(source)
-        view = schema.widen(rows, struct) if struct is not None else lake.bronze_all(rows)
-        view.createOrReplaceTempView(view_name(source))
-        names.append(view_name(source))
+def register_lake_views(spark: SparkSession, lake: str, sources: list[str], manifests: DataFrame | None = None) -> list[str]:
+    """Register views over the written files of a lake, and return their names.
+
+    Nothing is copied: a query opens only files of the committed runs of the sources it names. ``manifests`` names these
+    runs, if not the lake's own do.
+    """
+    typed = bronze.read_typed_sources(spark, lake, sources, manifests)
+    for source, rows in typed.items():
+        rows.createOrReplaceTempView(view_name(source))
+    lineage = [rows.select(*LINEAGE_COLUMNS) for rows in typed.values()]
+    everything = reduce(DataFrame.union, lineage) if lineage else spark.createDataFrame([], bronze.lineage_schema())
+    everything.createOrReplaceTempView("bronze_all")
+    return ["bronze_all", *map(view_name, typed)]
+
+
+def register_views(spark: SparkSession, landed: Landed, lake: str) -> list[str]:
+    """Write the committed runs of the landed tables to a new lake folder and register all views."""
+    committed = lake_ops.committed_records(landed.responses, landed.run_manifests, landed.sources)
+    bronze.write_bronze(spark, materialize(committed).select(*lake_ops.RECORD_COLUMNS), landed.sources, lake)
+    sources = [row["source"] for row in landed.sources.select("source").where("source IS NOT NULL").distinct().collect()]
+    names = register_lake_views(spark, lake, sources, landed.run_manifests)
     for name, frame in ops_frames(landed).items():
         frame.createOrReplaceTempView(name)
         names.append(name)
     return names
 
 
-def lake_sql(spark: SparkSession, landed: Landed, sql: str = DEFAULT_SQL) -> DataFrame:
-    register_views(spark, landed)
+def lake_sql(spark: SparkSession, landed: Landed, lake: str, sql: str = DEFAULT_SQL) -> DataFrame:
+    register_views(spark, landed, lake)
     return spark.sql(sql)
 
 

@@ -228,20 +228,44 @@ def written_files(spark: SparkSession, lake: str, runs: DataFrame) -> DataFrame:
     return held.join(content, "path").groupBy("source", "pipeline_run_id").agg(files.alias("files"))
 
 
+def _stored_schemas(spark: SparkSession, lake: str, sources: list[str], runs: DataFrame | None = None) -> DataFrame:
+    """The folder and stored schema of each written run of some sources; ``runs`` narrows them to the runs it names."""
+    written = read_table(spark, lake, "schemas", SCHEMAS_SCHEMA).where(F.col("source").isin(sources))
+    latest = written.groupBy("source", "ingestion_date", "pipeline_run_id").agg(F.max_by("schema", "written_at").alias("schema"))
+    if runs is not None:
+        latest = latest.join(runs, ["source", "pipeline_run_id"], "left_semi")
+    return latest.select("source", "schema", run_folder(lake).alias("folder"))
+
+
+def _read_as(spark: SparkSession, lake: str, schema_json: str, folders: list[str]) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(schema_json))
+    return spark.read.schema(schema).option("basePath", bronze_path(lake)).parquet(*folders).select(*schema.names)
+
+
 def typed_parts(spark: SparkSession, lake: str, sources: list[str]) -> list[DataFrame]:
     """Bronze records of some sources in their typed columns, one frame for each schema that runs were written in.
 
     Files are grouped by the schema stored for their run, so a field whose type has changed between passes reads back
     without parsing any record again.
     """
-    written = read_table(spark, lake, "schemas", SCHEMAS_SCHEMA).where(F.col("source").isin(sources))
-    latest = written.groupBy("source", "ingestion_date", "pipeline_run_id").agg(F.max_by("schema", "written_at").alias("schema"))
-    parts = []
-    for row in latest.select("schema").distinct().collect():
-        folders = run_folders(latest.where(F.col("schema") == row["schema"]), lake)
-        schema = T.StructType.fromJson(json.loads(row["schema"]))
-        parts.append(spark.read.schema(schema).option("basePath", bronze_path(lake)).parquet(*folders).select(*schema.names))
-    return parts
+    groups = _stored_schemas(spark, lake, sources).groupBy("schema").agg(F.collect_set("folder").alias("folders"))
+    return [_read_as(spark, lake, row["schema"], row["folders"]) for row in groups.collect()]
+
+
+def read_typed_sources(spark: SparkSession, lake: str, sources: list[str], manifests: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Committed records of each source in typed columns, each in one type that holds all its runs.
+
+    A field that has been a number and text is text, and one that only some runs have is null in the others. Only files of
+    a source's own committed runs are opened, and of them only the columns that a query uses. ``manifests`` names the committed
+    runs, if not the lake's own do.
+    """
+    committed = read_table(spark, lake, "manifests", MANIFEST_SCHEMA) if manifests is None else manifests
+    groups = _stored_schemas(spark, lake, sources, committed).groupBy("source", "schema").agg(F.collect_set("folder").alias("folders"))
+    parts: dict[str, list[DataFrame]] = {source: [] for source in sources}
+    for row in groups.collect():
+        parts[row["source"]].append(_read_as(spark, lake, row["schema"], row["folders"]))
+    nothing = spark.createDataFrame([], lineage_schema().add(RECORD_TEXT, T.StringType()))
+    return {source: schema_ops.union_typed(own) if own else nothing for source, own in parts.items()}
 
 
 def read_bronze_lineage(spark: SparkSession, lake: str) -> DataFrame:
@@ -359,13 +383,16 @@ def committed_paths(spark: SparkSession, lake: str, source: str | None = None) -
     return run_folders(manifests, lake)
 
 
-def run_folders(runs: DataFrame, lake: str) -> list[str]:
-    """Folders that hold the records of the given runs."""
-    folder = F.concat(
+def run_folder(lake: str) -> F.Column:
+    """Folder that holds the records of a run."""
+    return F.concat(
         F.lit(bronze_path(lake) + "/source="), F.col("source"), F.lit("/ingestion_date="),
         F.date_format("ingestion_date", "yyyy-MM-dd"), F.lit("/run_id="), run_slug("pipeline_run_id"),
     )
-    return [r[0] for r in runs.select(folder.alias("p")).distinct().collect()]
+
+
+def run_folders(runs: DataFrame, lake: str) -> list[str]:
+    return [r[0] for r in runs.select(run_folder(lake).alias("p")).distinct().collect()]
 
 
 def read_committed(spark: SparkSession, lake: str, source: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from conftest import T0, Tables, accepted_attempts, response
 from pyspark.sql import functions as F
 
 from feedlake.operators import metrics, runs, schema
-from feedlake.plans import ingest
+from feedlake.plans import ingest, sql
 from feedlake.sources import archive, bronze
 from feedlake.streaming import jobs
 
@@ -45,6 +45,12 @@ def test_later_passes_keep_what_earlier_ones_committed(spark, tmp_path):
         ("run2", "a", "high", "partner"), ("run2", "b", "high", "partner"),
         ("run:1", "a", "100", "partner"), ("run:1", "b", "100", "partner"),
     ]
+    # The views read typed columns; the field that turned into text is text in all runs.
+    assert sql.register_lake_views(spark, lake, ["counted_feed", "rss_feed"]) == ["bronze_all", "bronze_counted_feed", "bronze_rss_feed"]
+    seen = spark.sql("SELECT _pipeline_run_id, id, pay FROM bronze_counted_feed")
+    assert sorted(map(tuple, seen.collect())) == [("run2", "a", "high"), ("run2", "b", "high"), ("run:1", "a", "100"), ("run:1", "b", "100")]
+    assert all("source=counted_feed" in path for path in seen.inputFiles())
+    assert spark.table("bronze_all").count() == 4 and spark.table("bronze_rss_feed").isEmpty()
     state = ingest.source_state(spark, lake).collect()
     assert [(r["source"], r["version"], r["last_run_id"]) for r in state] == [("counted_feed", 2, "run2")]
 
@@ -90,6 +96,17 @@ def test_types_merge_alike_however_records_are_spread(spark, monkeypatch):
         assert set(map(tuple, schema.source_field_types(rows.repartition(parts)).collect())) == want
 
 
+def test_columns_of_different_types_are_read_as_one(spark):
+    old = spark.sql("SELECT 1L AS n, named_struct('a', 1L) AS s, array(named_struct('x', 1L)) AS l, array(1L) AS t, true AS b")
+    new = spark.sql("SELECT 0.5D AS N, named_struct('a', 2.5D, 'b', 'new') AS s, array(named_struct('y', 2L)) AS l, 'text' AS t")
+    rows = schema.union_typed([old, new, old.select("n", F.lit(None).cast("struct<a:bigint>").alias("s"))])
+    assert [row.asDict(recursive=True) for row in rows.collect()] == [
+        {"n": 1.0, "s": {"a": 1.0, "b": None}, "l": [{"x": 1, "y": None}], "t": "[1]", "b": True},
+        {"n": 0.5, "s": {"a": 2.5, "b": "new"}, "l": [{"x": None, "y": 2}], "t": "text", "b": None},
+        {"n": 1.0, "s": None, "l": None, "t": None, "b": None},
+    ]
+
+
 def test_a_pass_stopped_before_any_last_step_is_made_good(spark, tmp_path, monkeypatch):
     landed = tables(spark, [job_page("r1", 1), job_page("r2", 2, hours=1, ids=("b", "c")), response("notice_feed", "n1", "[]")])
     whole, broken = str(tmp_path / "whole"), str(tmp_path / "broken")
