@@ -87,7 +87,8 @@ def _grid_links(points: DataFrame, max_bits: int) -> DataFrame:
     left = cells.select("cell", F.col("fingerprint").alias("a"), F.col("counts").alias("counts_a"), F.col("dense").alias("dense_a"))
     right = cells.select("cell", F.col("fingerprint").alias("b"), F.col("counts").alias("counts_b"), F.col("dense").alias("dense_b"))
     near = F.expr(f"a < b AND dense_a <> dense_b AND bit_count(counts_a ^ counts_b) <= {max_bits} AND bit_count(a ^ b) <= {max_bits}")
-    return left.join(right, (left["cell"] == right["cell"]) & near).select("a", "b")
+    # The optimizer takes the cells for as small as the points; a broadcast would gather them all on the driver.
+    return left.join(right.hint("merge"), (left["cell"] == right["cell"]) & near).select("a", "b")
 
 
 def _dense_links(points: DataFrame, max_bits: int) -> DataFrame:

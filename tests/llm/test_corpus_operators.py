@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.llm import compression_quality, decontamination, personal_data, web_archive
+from feedlake.llm import compression_quality, decontamination, embedding_codes, personal_data, simhash, web_archive
 from feedlake.llm.components import connected_components
 from feedlake.llm.embedding_codes import near_duplicate_vectors
 from feedlake.llm.license_scan import find_licenses
@@ -321,3 +321,12 @@ def test_a_url_spread_over_many_blocks_is_found_whole(spark, tmp_path):
     asked = spark.createDataFrame([("https://www.a.example",), ("http://missing.example/",)], "url string")
     found = web_archive.read_captures(asked, "url", index_files, folder)
     assert sorted(r["page_id"] for r in found.collect()) == [i for i in range(60) if i % 3]
+
+
+def joins_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_of_few_fingerprints_are_not_broadcast(spark):
+    points = spark.range(50).select(F.col("id").alias("fingerprint"), F.col("id").alias("dense"))
+    assert "Broadcast" not in joins_of(simhash._grid_links(points, 4))
