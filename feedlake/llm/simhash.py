@@ -102,7 +102,7 @@ def _dense_links(points: DataFrame, max_bits: int) -> DataFrame:
     rest = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(~mask)) for mask in signed])
     grouped = points.select("fingerprint", F.posexplode(rest).alias("run", "rest"))
     leaders = grouped.groupBy("run", "rest").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("last")).where("a <> last")
-    return grouped.join(leaders, ["run", "rest"]).select("a", F.col("fingerprint").alias("b"))
+    return grouped.join(leaders.hint("merge"), ["run", "rest"]).select("a", F.col("fingerprint").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

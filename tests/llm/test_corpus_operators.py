@@ -330,3 +330,7 @@ def joins_of(frame) -> str:
 def test_cells_of_few_fingerprints_are_not_broadcast(spark):
     points = spark.range(50).select(F.col("id").alias("fingerprint"), F.col("id").alias("dense"))
     assert "Broadcast" not in joins_of(simhash._grid_links(points, 4))
+
+
+def test_runs_of_few_fingerprints_are_not_broadcast(spark):
+    assert "Broadcast" not in joins_of(simhash._dense_links(spark.range(50).select(F.col("id").alias("fingerprint")), 4))
