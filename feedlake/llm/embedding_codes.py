@@ -141,7 +141,8 @@ def _candidate_pairs(classes: DataFrame, tables: list[list[int]], most_bits: int
     right = buckets.select("bucket", "dimensions", F.col("class").alias("b"), F.col("code").alias("code_b"))
     near = F.expr(f"a < b AND bit_count(code_a ^ code_b) <= {most_bits}")
     same = (left["bucket"] == right["bucket"]) & (left["dimensions"] == right["dimensions"])
-    return left.join(right, same & near).select("a", "b").distinct()
+    # The optimizer takes the buckets for as small as the codes; a broadcast would gather them all on the driver.
+    return left.join(right.hint("merge"), same & near).select("a", "b").distinct()
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str, vector_col: str, threshold: float = 0.9, sample_rows: int = 20_000) -> DataFrame:

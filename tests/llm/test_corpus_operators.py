@@ -334,3 +334,8 @@ def test_cells_of_few_fingerprints_are_not_broadcast(spark):
 
 def test_runs_of_few_fingerprints_are_not_broadcast(spark):
     assert "Broadcast" not in joins_of(simhash._dense_links(spark.range(50).select(F.col("id").alias("fingerprint")), 4))
+
+
+def test_buckets_of_few_codes_are_not_broadcast(spark):
+    codes = spark.range(50).select(F.col("id").alias("class"), F.col("id").alias("code"), F.lit(64).alias("dimensions"))
+    assert "Broadcast" not in joins_of(embedding_codes._candidate_pairs(codes, [[0, 1, 2, 3]], 8))
