@@ -60,9 +60,9 @@ def test_stream_equals_batch_across_a_restart(spark, split_tables, tmp_path):
     expected = rows(ingest.pass_outcomes(spark, batch_lake, pass_id))
     stream_lake = str(tmp_path / "stream")
     checkpoint = str(tmp_path / "checkpoint")
-    jobs.stream_ingest(spark, landed, stream_lake, checkpoint)
+    jobs.stream_ingest(spark, landed, stream_lake, checkpoint, files_per_batch=1)
     # a restart from the same checkpoint finds nothing new and loads nothing twice
-    again = jobs.stream_ingest(spark, landed, stream_lake, checkpoint)
+    again = jobs.stream_ingest(spark, landed, stream_lake, checkpoint, files_per_batch=1)
     assert rows(again) == expected
     m = bronze.read_table(spark, stream_lake, "manifests", bronze.MANIFEST_SCHEMA)
     assert m.count() == m.select("source", "pipeline_run_id").distinct().count()
@@ -77,10 +77,10 @@ def test_archive_rebuild_matches_responses(spark, split_tables):
 def test_stream_metrics_match_batch_across_a_restart(spark, split_tables, tmp_path):
     landed = Landed(spark, split_tables)
     folder, checkpoint = str(tmp_path / "m"), str(tmp_path / "m-cp")
-    streamed = jobs.stream_metrics(spark, landed, folder, checkpoint)
+    streamed = jobs.stream_metrics(spark, landed, folder, checkpoint, files_per_batch=1)
     batch = catalog.source_run_metrics(spark, split_tables).select(*streamed.columns)
     assert rows(streamed) == rows(batch)
-    again = jobs.stream_metrics(spark, landed, folder, checkpoint)
+    again = jobs.stream_metrics(spark, landed, folder, checkpoint, files_per_batch=1)
     assert rows(again) == rows(batch)
 
 
@@ -125,7 +125,7 @@ def test_rate_limit_windows_equal_batch_counts_across_a_restart(spark, split_tab
 
     landed = Landed(spark, split_tables)
     out, checkpoint = str(tmp_path / "w"), str(tmp_path / "w-cp")
-    streamed = jobs.rate_limit_windows(spark, landed, out, checkpoint)
+    streamed = jobs.rate_limit_windows(spark, landed, out, checkpoint, files_per_batch=1)
     outcomes = catalog.request_outcomes(spark, split_tables).join(
         landed.attempts.select("attempt_id", "requested_at"), "attempt_id"
     )
@@ -134,5 +134,5 @@ def test_rate_limit_windows_equal_batch_counts_across_a_restart(spark, split_tab
         *[F.count_if(F.col("outcome") == o).alias(o) for o in jobs.OUTCOMES],
     )
     assert rows(streamed) == rows(batch.select(*streamed.columns))
-    again = jobs.rate_limit_windows(spark, landed, out, checkpoint)
+    again = jobs.rate_limit_windows(spark, landed, out, checkpoint, files_per_batch=1)
     assert rows(again) == rows(batch.select(*streamed.columns))
