@@ -136,3 +136,11 @@ def test_rate_limit_windows_equal_batch_counts_across_a_restart(spark, split_tab
     assert rows(streamed) == rows(batch.select(*streamed.columns))
     again = jobs.rate_limit_windows(spark, landed, out, checkpoint, files_per_batch=1)
     assert rows(again) == rows(batch.select(*streamed.columns))
+
+
+def test_small_files_share_a_stream_batch(spark, split_tables, tmp_path):
+    landed = Landed(spark, split_tables)
+    assert len(os.listdir(f"{split_tables}/attempts.parquet")) > 1
+    jobs.rate_limit_windows(spark, landed, str(tmp_path / "w"), str(tmp_path / "w-cp"))
+    for checkpoint in ("w-cp",):
+        assert [name for name in os.listdir(tmp_path / checkpoint / "commits") if name.isdigit()] == ["0"]
