@@ -142,5 +142,6 @@ def test_small_files_share_a_stream_batch(spark, split_tables, tmp_path):
     landed = Landed(spark, split_tables)
     assert len(os.listdir(f"{split_tables}/attempts.parquet")) > 1
     jobs.rate_limit_windows(spark, landed, str(tmp_path / "w"), str(tmp_path / "w-cp"))
-    for checkpoint in ("w-cp",):
+    jobs.stream_metrics(spark, landed, str(tmp_path / "m"), str(tmp_path / "m-cp"))
+    for checkpoint in ("w-cp", "m-cp"):
         assert [name for name in os.listdir(tmp_path / checkpoint / "commits") if name.isdigit()] == ["0"]
