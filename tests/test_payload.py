@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pandas as pd
+
 from feedlake.functions import payload as p
 
 
@@ -139,3 +141,14 @@ def test_malformed_xml_comes_before_its_entities():
     declared = b'<!DOCTYPE r [<!ENTITY e "x">]><rss><channel><item><title>&e;</title></item>'
     assert p.parse_rss_page(declared, [])["reason"] == "invalid_xml"
     assert p.parse_rss_page(declared + b"</channel></rss>", [])["reason"] == "xml_entities"
+
+
+def test_python_gets_few_large_bodies_at_once(spark):
+    from pyspark.sql import functions as F
+
+    @F.pandas_udf("int")
+    def together(bodies: pd.Series) -> pd.Series:
+        return pd.Series([len(bodies)] * len(bodies))
+
+    bodies = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("body"))
+    assert bodies.select(together("body").alias("n")).agg(F.max("n")).first()[0] < 10
