@@ -34,6 +34,8 @@ GENERATORS = {
 # A character without which a format can't match, where there is one.
 NEEDED = {"email": "@", "phone": "+"}
 CONTEXT = 24
+# Thresholds are multiples of one part in this many.
+SCORE_STEPS = 10_000
 
 # Measures of a candidate ``c``: its form and the text around it.
 FEATURES = {
@@ -152,18 +154,17 @@ class SpanModel:
     thresholds: dict[int, float]
 
 
-def train(docs: DataFrame, text_col: str, sample_docs: int = 20_000, precision: float = 0.95, trees: int = 10) -> SpanModel | None:
+def train(docs: DataFrame, text_col: str, precision: float = 0.95, trees: int = 10) -> SpanModel | None:
     """Learn which candidates look and stand like verified spans.
 
-    About ``sample_docs`` texts are drawn by hash. A candidate counts as right if a verified span of any kind overlaps it.
+    Every text takes part. A candidate counts as right if a verified span of any kind overlaps it.
     The trees see only its form and context, not the check. They learn from half of the texts; on the other half each kind
     gets the least threshold, 0.5 or more, from which at least ``precision`` of the candidates are right. A kind that never gets there
-    accepts nothing. Returns None if the sample has no right or no wrong candidates.
+    accepts nothing. Returns None if the texts to learn from have no right or no wrong candidates.
     """
-    total = docs.count()
     text = F.col("text")
-    drawn = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(max(1, total))) < sample_docs)
-    found = drawn.withColumn("verified", verified_spans(text)).withColumn("caught", candidates(text))
+    texts = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    found = texts.withColumn("verified", verified_spans(text)).withColumn("caught", candidates(text))
     found = found.select((F.xxhash64(F.lit(1), text) % 2 == 0).alias("learning"), "verified", F.explode("caught").alias("c"))
     right = F.exists("verified", lambda span: _overlaps(F.col("c"), span))
     measures = [F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
@@ -175,9 +176,11 @@ def train(docs: DataFrame, text_col: str, sample_docs: int = 20_000, precision:
     model = GBTClassifier(maxIter=trees, maxDepth=4, stepSize=0.3, seed=5, cacheNodeIds=False).fit(vectors.select("features", "label"))
     probability = trees_as_sql(model.toDebugString)
 
+    # Counted by score first, so that no task holds all candidates of a kind.
+    step = F.floor(F.expr(probability) * SCORE_STEPS) / SCORE_STEPS
+    held = rows.where("NOT learning").groupBy(F.col("c.kind").alias("kind"), step.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("all"))
     downwards = Window.partitionBy("kind").orderBy(F.desc("score"))
-    held = rows.where("NOT learning").select(F.col("c.kind").alias("kind"), "label", F.expr(probability).alias("score"))
-    reliable = held.withColumn("precision", F.avg("label").over(downwards)).where(F.col("precision") >= precision)
+    reliable = held.withColumn("precision", F.sum("right").over(downwards) / F.sum("all").over(downwards)).where(F.col("precision") >= precision)
     limits = reliable.groupBy("kind").agg(F.min("score").alias("least")).collect()
     return SpanModel(probability, {row["kind"]: max(row["least"], 0.5) for row in limits})
 

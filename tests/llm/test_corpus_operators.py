@@ -339,3 +339,11 @@ def test_runs_of_few_fingerprints_are_not_broadcast(spark):
 def test_buckets_of_few_codes_are_not_broadcast(spark):
     codes = spark.range(50).select(F.col("id").alias("class"), F.col("id").alias("code"), F.lit(64).alias("dimensions"))
     assert "Broadcast" not in joins_of(embedding_codes._candidate_pairs(codes, [[0, 1, 2, 3]], 8))
+
+
+def test_every_text_teaches_the_trees(spark):
+    plain = spark.range(40_000).select(F.concat(F.lit("plain text "), F.col("id").cast("string")).alias("text"))
+    telling = spark.range(400).select(F.expr("if(id % 2 = 0, concat('write to name', id, '@example.com'), concat('ref ', 100000000 + id))").alias("text"))
+    # Texts that a draw of half of them by hash would miss, all on the side that the trees learn from.
+    missed = telling.where("pmod(xxhash64(text), 40020) >= 20000 AND xxhash64(1, text) % 2 = 0").orderBy(F.xxhash64("text")).limit(20)
+    assert personal_data.train(plain.union(missed), "text", trees=1) is not None
