@@ -9,6 +9,7 @@ import json
 
 import pytest
 from conftest import T0, Tables, accepted_attempts, response
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedlake.operators import metrics, runs, schema
@@ -160,3 +161,21 @@ def test_every_http_date_form_gives_seconds(spark):
     df = spark.createDataFrame([(f, at) for f in forms], "value string, at timestamp")
     seconds = df.select(metrics.retry_after_seconds(F.col("value"), F.col("at"))).collect()
     assert [r[0] for r in seconds] == [30.0] * 3
+
+
+def written_modes(monkeypatch):
+    """Records how folders are written from now on: added, or replaced one after another."""
+    modes, mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, how: (modes.append(how) if how else None) or mode(self, how))
+    return modes
+
+
+def test_archive_replaces_only_what_a_path_may_hold(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "archive")
+    modes = written_modes(monkeypatch)
+    rows = [job_page("run1", 1), job_page("run2", 1, hours=1)]
+    for kept in (rows, rows[:1], rows[:1]):
+        archive.write_archive(archive.archive_lines(tables(spark, kept).responses), path)
+    assert modes == ["append", "overwrite", "overwrite"]
+    lines = archive.archive_scan(archive.read_archive(spark, path)).where("checksum_ok AND length_ok")
+    assert sorted(r["pipeline_run_id"] for r in lines.collect()) == ["run1", "run2"]
