@@ -13,7 +13,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedlake.operators import metrics, runs, schema
+from feedlake.operators.lake import RECORD_COLUMNS
 from feedlake.plans import ingest, sql
+from feedlake.plans.context import RunHistory
 from feedlake.sources import archive, bronze
 from feedlake.streaming import jobs
 
@@ -179,3 +181,16 @@ def test_archive_replaces_only_what_a_path_may_hold(spark, tmp_path, monkeypatch
     assert modes == ["append", "overwrite", "overwrite"]
     lines = archive.archive_scan(archive.read_archive(spark, path)).where("checksum_ok AND length_ok")
     assert sorted(r["pipeline_run_id"] for r in lines.collect()) == ["run1", "run2"]
+
+
+def test_records_replace_only_what_a_lake_may_hold(spark, tmp_path, monkeypatch):
+    lake = str(tmp_path / "lake")
+    landed = tables(spark, [job_page("run1", 1), response("notice_feed", "run1", json.dumps([{"id": "n", "epoch": 1, "position": "p"}]))])
+    records = ingest.bronze_build(RunHistory(landed)).select(*RECORD_COLUMNS)
+    for expected in ("append", "overwrite"):
+        modes = written_modes(monkeypatch)
+        bronze.write_bronze(spark, records, landed.sources, lake)
+        # The other appends are those of the stored schemas.
+        assert modes == ["append", expected] * 2
+        monkeypatch.undo()
+        assert bronze.read_written(spark, lake).count() == 3
