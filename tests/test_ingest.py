@@ -145,3 +145,9 @@ def test_small_files_share_a_stream_batch(spark, split_tables, tmp_path):
     jobs.stream_metrics(spark, landed, str(tmp_path / "m"), str(tmp_path / "m-cp"))
     for checkpoint in ("w-cp", "m-cp"):
         assert [name for name in os.listdir(tmp_path / checkpoint / "commits") if name.isdigit()] == ["0"]
+
+
+def test_a_stream_batch_writes_one_file_for_each_source_and_date(spark, split_tables, tmp_path):
+    jobs.stream_metrics(spark, Landed(spark, split_tables), str(tmp_path / "m"), str(tmp_path / "m-cp"))
+    folders = list((tmp_path / "m" / "events").glob("source=*/ingestion_date=*"))
+    assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
