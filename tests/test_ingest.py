@@ -151,3 +151,10 @@ def test_a_stream_batch_writes_one_file_for_each_source_and_date(spark, split_ta
     jobs.stream_metrics(spark, Landed(spark, split_tables), str(tmp_path / "m"), str(tmp_path / "m-cp"))
     folders = list((tmp_path / "m" / "events").glob("source=*/ingestion_date=*"))
     assert folders and all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+
+
+def test_quarantine_parses_no_bodies_into_a_cache(spark, split_tables):
+    """Python workers take several times the memory when they parse bodies for a cache."""
+    found = catalog.response_quarantine(spark, split_tables)
+    assert not found.is_cached
+    assert set(found.columns) == set(ingest.QUARANTINE_SCHEMA.names) and found.where("reason IS NULL").isEmpty()
