@@ -194,3 +194,15 @@ def test_records_replace_only_what_a_lake_may_hold(spark, tmp_path, monkeypatch)
         assert modes == ["append", expected] * 2
         monkeypatch.undo()
         assert bronze.read_written(spark, lake).count() == 3
+
+
+def test_first_pass_reads_its_records_back_without_naming_every_run(spark, tmp_path, monkeypatch):
+    lake, named, run_folders = str(tmp_path / "lake"), [], bronze.run_folders
+    monkeypatch.setattr(bronze, "run_folders", lambda *given: named.append(run_folders(*given)) or named[-1])
+    rows = [job_page("run1", 1), job_page("run2", 2, hours=1)]
+    ingest.incremental_pass(spark, tables(spark, rows[:1]), lake)
+    assert named == []
+    ingest.incremental_pass(spark, tables(spark, rows), lake)
+    assert named and all(len(folders) == 1 and folders[0].endswith("run_id=run2") for folders in named)
+    manifests = bronze.read_table(spark, lake, "manifests", bronze.MANIFEST_SCHEMA).collect()
+    assert {m["pipeline_run_id"]: [f["rows"] for f in m["files"]] for m in manifests} == {"run1": [2], "run2": [2]}
