@@ -206,3 +206,11 @@ def test_first_pass_reads_its_records_back_without_naming_every_run(spark, tmp_p
     assert named and all(len(folders) == 1 and folders[0].endswith("run_id=run2") for folders in named)
     manifests = bronze.read_table(spark, lake, "manifests", bronze.MANIFEST_SCHEMA).collect()
     assert {m["pipeline_run_id"]: [f["rows"] for f in m["files"]] for m in manifests} == {"run1": [2], "run2": [2]}
+
+
+def test_archive_makes_one_file_for_each_try_and_none_beside_it(spark, tmp_path):
+    path = tmp_path / "archive"
+    rows = [response("counted_feed", run, "{}", seq=seq, try_number=n) for run in ("r1", "r2") for n in (1, 2) for seq in (1, 2)]
+    archive.write_archive(archive.archive_lines(tables(spark, rows).responses), str(path))
+    files = [file.name for file in path.rglob("*") if file.is_file() and "_SUCCESS" not in file.name]
+    assert len(files) == 4 and all(name.endswith(".json.gz") for name in files)
