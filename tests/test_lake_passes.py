@@ -214,3 +214,28 @@ def test_archive_makes_one_file_for_each_try_and_none_beside_it(spark, tmp_path)
     archive.write_archive(archive.archive_lines(tables(spark, rows).responses), str(path))
     files = [file.name for file in path.rglob("*") if file.is_file() and "_SUCCESS" not in file.name]
     assert len(files) == 4 and all(name.endswith(".json.gz") for name in files)
+
+
+def test_runs_of_one_schema_are_read_by_their_common_folder(spark, tmp_path):
+    lake = str(tmp_path / "lake")
+
+    def write(*pages):
+        landed = tables(spark, list(pages))
+        bronze.write_bronze(spark, ingest.bronze_build(RunHistory(landed)).select(*RECORD_COLUMNS), landed.sources, lake)
+
+    def read(*names):
+        wanted = spark.createDataFrame([("counted_feed", name) for name in names], "source string, pipeline_run_id string") if names else None
+        rows = bronze._stored_schemas(spark, lake, ["counted_feed"], wanted)
+        found = sorted(folder.split("/bronze/")[1] for row in rows for folder in row["folders"])
+        parts = [bronze._read_as(spark, row["schema"], row["folders"]) for row in rows]
+        assert {r[0] for part in parts for r in part.select("_pipeline_run_id").collect()} == set(names or ("r1", "r2", "r3"))
+        return found
+
+    source, day = "source=counted_feed", "source=counted_feed/ingestion_date=2026-09-25"
+    write(job_page("r1", 1), job_page("r2", 2, hours=1), job_page("r3", 3, hours=24))
+    assert read() == read("r1", "r2", "r3") == [source]
+    assert read("r1", "r2") == [day]
+    assert read("r1", "r3") == [f"{day}/run_id=r1", f"{source}/ingestion_date=2026-09-26"]
+    # The field has turned into text in one run of the first day.
+    write(job_page("r2", "high", hours=1))
+    assert read() == [f"{day}/run_id=r1", f"{day}/run_id=r2", f"{source}/ingestion_date=2026-09-26"]
