@@ -239,3 +239,10 @@ def test_runs_of_one_schema_are_read_by_their_common_folder(spark, tmp_path):
     # The field has turned into text in one run of the first day.
     write(job_page("r2", "high", hours=1))
     assert read() == [f"{day}/run_id=r1", f"{day}/run_id=r2", f"{source}/ingestion_date=2026-09-26"]
+
+
+def test_rows_kept_by_day_make_one_file_for_each_day(spark, tmp_path):
+    rows = spark.range(60, numPartitions=6).selectExpr("'s' AS source", "string(id) AS id", "date_add(DATE'2026-09-01', int(id % 3)) AS ingestion_date")
+    for _ in range(2):
+        bronze.append_new(rows, str(tmp_path), "kept", rows.schema, ["id"], ["source", "ingestion_date"])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3 and spark.read.parquet(str(tmp_path / "kept")).count() == 60
