@@ -70,7 +70,7 @@ def register_lake_views(spark: SparkSession, lake: str, sources: list[str], mani
 def register_views(spark: SparkSession, landed: Landed, lake: str) -> list[str]:
     """Write the committed runs of the landed tables to a new lake folder and register all views."""
     committed = lake_ops.committed_records(landed.responses, landed.run_manifests, landed.sources)
-    bronze.write_bronze(spark, materialize(committed).select(*lake_ops.RECORD_COLUMNS), landed.sources, lake)
+    bronze.write_bronze(spark, materialize(committed).select(*lake_ops.RECORD_COLUMNS), landed.sources, lake, by_run=False)
     sources = [row["source"] for row in landed.sources.select("source").where("source IS NOT NULL").distinct().collect()]
     names = register_lake_views(spark, lake, sources, landed.run_manifests)
     for name, frame in ops_frames(landed).items():

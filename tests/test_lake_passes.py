@@ -246,3 +246,12 @@ def test_rows_kept_by_day_make_one_file_for_each_day(spark, tmp_path):
     for _ in range(2):
         bronze.append_new(rows, str(tmp_path), "kept", rows.schema, ["id"], ["source", "ingestion_date"])
     assert len(list(tmp_path.rglob("*.parquet"))) == 3 and spark.read.parquet(str(tmp_path / "kept")).count() == 60
+
+
+def test_sql_views_of_committed_runs_need_no_folder_for_each_run(spark, tmp_path):
+    rows = [job_page(f"run{n}", n, hours=24 * n) for n in range(1, 4)]
+    manifests = [("k", row[0], row[1], row[2], row[3], 1, "snapshot", row[11] + dt.timedelta(hours=1), "r") for row in rows]
+    sql.register_views(spark, Tables(spark, rows, manifests=manifests), str(tmp_path))
+    assert {file.parent.name for file in (tmp_path / "bronze").rglob("*.parquet")} == {"source=counted_feed"}
+    seen = spark.sql("SELECT DISTINCT _pipeline_run_id, _ingestion_date FROM bronze_counted_feed").collect()
+    assert {(row[0], row[1].day) for row in seen} == {("run1", 26), ("run2", 27), ("run3", 28)}
